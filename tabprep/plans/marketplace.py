@@ -58,6 +58,17 @@ COST_BANDS = {
     "very_low_orders": lambda c: c < 700,
 }
 
+# Column types of the five input tables, as streams must declare them.
+INPUT_SCHEMAS = {
+    "ecom_users": "buyer_id STRING, user_id STRING, region STRING",
+    "ecom_orders": "order_id STRING, buyer_id STRING, order_status STRING, order_purchase_ts TIMESTAMP_NTZ",
+    "order_items": ("order_id STRING, order_item_id INT, seller_id STRING, price DECIMAL(18,2), "
+                    "delivery_cost DECIMAL(18,2)"),
+    "order_payments": ("order_id STRING, payment_sequential INT, payment_type STRING, "
+                       "payment_installments INT"),
+    "order_reviews": "order_id STRING, review_score INT",
+}
+
 MART_COLUMNS = [
     "user_id", "region", "first_order_ts", "last_order_ts", "lifetime", "total_orders",
     "avg_order_rating", "num_orders_with_rating", "num_canceled_orders", "canceled_orders_ratio",
@@ -176,11 +187,19 @@ def mart_aggregates() -> list[Column]:
 
 
 def build_user_features(users: DataFrame, orders: DataFrame, items: DataFrame,
-                        payments: DataFrame, reviews: DataFrame, k_regions: int = 3) -> DataFrame:
+                        payments: DataFrame, reviews: DataFrame, k_regions: int = 3,
+                        regions: DataFrame | None = None) -> DataFrame:
     """The customer feature mart: one row per (user_id, region) over closed orders
-    in the ``k_regions`` busiest regions."""
+    in the ``k_regions`` busiest regions.
+
+    ``regions`` (one ``region`` column, a handful of rows) overrides the
+    choice of regions; incremental refreshes pass the regions chosen over the
+    complete tables while they rebuild only some users' rows.
+    """
     base = closed_orders_with_users(users, orders)
-    top = rank_regions(base, k_regions).select("region").where(F.col("region").isNotNull())
+    if regions is None:
+        regions = rank_regions(base, k_regions).select("region")
+    top = regions.select("region").where(F.col("region").isNotNull())
     scoped = (base.where(F.col("user_id").isNotNull())
               .join(F.broadcast(top), "region", "left_semi"))
     rows = attach_order_features(scoped, items, payments, reviews)
