@@ -13,5 +13,5 @@ c AS (SELECT price, quantile_cont(filled_bill, 0.5) AS med FROM f
       WHERE price IS NOT NULL AND filled_bill IS NOT NULL GROUP BY price)
 SELECT f.id, f.parsed_bill, f.filled_bill,
        COALESCE(f.price, CASE WHEN f.filled_bill IS NOT NULL THEN
-         (SELECT c.price FROM c ORDER BY abs(f.filled_bill - c.med), c.price DESC LIMIT 1) END) AS filled_price
+         (SELECT c.price FROM c ORDER BY abs(f.filled_bill - c.med), c.price LIMIT 1) END) AS filled_price
 FROM f
