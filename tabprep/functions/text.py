@@ -70,17 +70,23 @@ def keyword_class(col: Column, rules: Sequence[tuple[Sequence[str], object]],
 def tokens(col: Column) -> Column:
     """Non-empty pieces of the text between runs of Unicode white space.
 
-    Null text gives an empty list.
+    Null text gives an empty list. One regex scan extracts the runs of
+    non-space characters, which is the same list as splitting on white-space
+    runs and dropping empty pieces.
     """
-    pieces = F.split(F.coalesce(col, F.lit("")), UNICODE_SPACE_RUN)
-    return F.filter(pieces, lambda t: t != F.lit(""))
+    return F.regexp_extract_all(F.coalesce(col, F.lit("")), F.lit(r"(?U)\S+"), 0)
 
 
 def split_tokens(col: Column) -> tuple[Column, Column]:
-    """(all-digit tokens, other tokens), each in text order with repeats."""
-    toks = tokens(col)
-    return (F.filter(toks, lambda t: t.rlike(r"^[0-9]+$")),
-            F.filter(toks, lambda t: ~t.rlike(r"^[0-9]+$")))
+    """(all-digit tokens, other tokens), each in text order with repeats.
+
+    Two regex scans over the text: tokens made only of ASCII digits, and all
+    other tokens; no per-token function calls.
+    """
+    text = F.coalesce(col, F.lit(""))
+    digits = F.regexp_extract_all(text, F.lit(r"(?U)(?<!\S)[0-9]+(?!\S)"), 0)
+    words = F.regexp_extract_all(text, F.lit(r"(?U)(?<!\S)(?![0-9]+(?!\S))\S+"), 0)
+    return digits, words
 
 
 def word_set(col: Column) -> Column:

@@ -17,6 +17,7 @@ inversion runs in a vectorised pandas UDF.
 from __future__ import annotations
 
 import itertools
+import sys
 from collections.abc import Sequence
 
 import numpy as np
@@ -25,6 +26,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
+from pyspark import cloudpickle
+
+# The inversion runs in Python workers; shipping this module's functions by
+# value lets workers run it without the package being installed on them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 GRID_EDGE = 5.0
 _QUAD_POINTS = 2000

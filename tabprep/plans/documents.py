@@ -1,10 +1,9 @@
 """Text columns: token splitting and word-set comparison of neighbouring documents.
 
-Both jobs are single projections over ``documents`` with built-in array
-functions, so they run inside generated code with no Python. Pairing each
-document with the next larger id is a ``lead`` over a range-partitioned sort
-of the ids only, joined back to the word sets; no document text crosses a
-single task.
+Both jobs are projections over ``documents`` with built-in regex and array
+functions, with no Python. Pairing each document with the next larger id is a
+``lead`` within range partitions of the ids, so no single task sees all
+documents.
 """
 
 from __future__ import annotations
@@ -23,37 +22,32 @@ def document_token_split(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", digits.alias("digits"), words.alias("words"))
 
 
-def next_id_pairs(docs: DataFrame) -> DataFrame:
-    """(doc_id_a, doc_id_b): each id with the next larger id.
+def neighbour_word_sets(docs: DataFrame) -> DataFrame:
+    """Each document's word set beside the word set of the next larger id.
 
-    A global ``lead`` needs one ordered pass over the ids; the ids are
-    range-partitioned first, each partition computes its own neighbours and
-    the last id of each partition is paired with the first id of the next one
-    through a small per-partition summary.
+    The word sets are computed once, range-partitioned by id and written as a
+    checkpoint (the partition number is read twice below, so both reads must
+    see the same rows). Within a partition ``lead`` pairs neighbours; the last
+    id of a partition is paired with the first id of the next partition
+    through a one-row-per-partition summary.
     """
-    ids = docs.select("doc_id").where(F.col("doc_id").isNotNull()).distinct()
     checkpoint_root(docs.sparkSession)
-    # The partition number is read twice below, so the ranged ids are written
-    # once (a reliable checkpoint) and both reads see the same partitioning.
-    ranged = ids.repartitionByRange("doc_id").withColumn("__p", F.spark_partition_id()).checkpoint()
+    sets = (docs.where(F.col("doc_id").isNotNull())
+            .select("doc_id", word_set(F.col("text")).alias("__w"))
+            .repartitionByRange("doc_id").withColumn("__p", F.spark_partition_id())
+            .checkpoint())
     w = Window.partitionBy("__p").orderBy("doc_id")
-    local = ranged.withColumn("doc_id_b", F.lead("doc_id").over(w))
-    bounds = ranged.groupBy("__p").agg(F.min("doc_id").alias("__first"))
-    nxt = Window.orderBy("__p")
-    bounds = bounds.withColumn("__next_first", F.lead("__first").over(nxt)).select("__p", "__next_first")
-    out = local.join(F.broadcast(bounds), "__p", "left")
-    return out.select(F.col("doc_id").alias("doc_id_a"),
-                      F.coalesce(F.col("doc_id_b"), F.col("__next_first")).alias("doc_id_b")).where(
-        F.col("doc_id_b").isNotNull())
-
-
-def neighbour_word_sets(docs: DataFrame) -> DataFrame:
-    sets = docs.select("doc_id", word_set(F.col("text")).alias("__w"))
-    pairs = next_id_pairs(docs)
-    a = sets.select(F.col("doc_id").alias("doc_id_a"), F.col("__w").alias("__a"))
-    b = sets.select(F.col("doc_id").alias("doc_id_b"), F.col("__w").alias("__b"))
-    joined = pairs.join(a, "doc_id_a").join(b, "doc_id_b")
-    return joined.select(
+    local = sets.select("__p", "doc_id", "__w",
+                        F.lead("doc_id").over(w).alias("__nid"), F.lead("__w").over(w).alias("__nw"))
+    firsts = sets.groupBy("__p").agg(F.min_by(F.struct("doc_id", "__w"), "doc_id").alias("__f"))
+    order = Window.orderBy("__p")
+    nxt = firsts.select("__p", F.lead("__f").over(order).alias("__next"))
+    joined = local.join(F.broadcast(nxt), "__p", "left")
+    b_id = F.coalesce(F.col("__nid"), F.col("__next.doc_id"))
+    b_w = F.when(F.col("__nid").isNotNull(), F.col("__nw")).otherwise(F.col("__next.__w"))
+    pairs = joined.select(F.col("doc_id").alias("doc_id_a"), b_id.alias("doc_id_b"),
+                          F.col("__w").alias("__a"), b_w.alias("__b")).where(F.col("doc_id_b").isNotNull())
+    return pairs.select(
         "doc_id_a", "doc_id_b",
         F.array_sort(F.array_intersect("__a", "__b")).alias("common"),
         F.array_sort(F.array_union("__a", "__b")).alias("all_words"),
