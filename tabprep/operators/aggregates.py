@@ -94,13 +94,13 @@ def category_means(df: DataFrame, by: str, value: str, label_col: str,
 
 def frequency_report(df: DataFrame, col: str) -> DataFrame:
     """Mean, median, mode, max and min of the per-value row counts (null is a value)."""
-    counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("c"))
+    counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("__n"))
     return counts.agg(
-        F.avg("c").alias("mean_count"),
-        F.median("c").cast("double").alias("median_count"),
-        F.mode("c", True).alias("mode_count"),
-        F.max("c").alias("max_count"),
-        F.min("c").alias("min_count"))
+        F.avg("__n").alias("mean_count"),
+        F.median("__n").cast("double").alias("median_count"),
+        F.mode("__n", True).alias("mode_count"),
+        F.max("__n").alias("max_count"),
+        F.min("__n").alias("min_count"))
 
 
 def group_mode(col: str | Column, default=None) -> Column:

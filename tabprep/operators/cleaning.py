@@ -83,7 +83,8 @@ def impute_nearest_class(df: DataFrame, label: str, value: str, signed: bool = F
 
     Class medians are one row per class, so they are collected into an array
     column on a one-row table and cross-joined (a broadcast of one row). With
-    ``signed=True`` the distance is ``value - median`` without ``abs``.
+    ``signed=True`` the distance is ``median - value`` without ``abs``, which
+    always picks the class with the lowest median.
     """
     out_col = out_col or label
     medians = (df.where(F.col(label).isNotNull() & F.col(value).isNotNull())
@@ -91,7 +92,7 @@ def impute_nearest_class(df: DataFrame, label: str, value: str, signed: bool = F
                .agg(F.collect_list(F.struct(F.col("m"), F.col(label).alias("l"))).alias("__classes")))
     joined = df.crossJoin(F.broadcast(medians))
     v = F.col(value)
-    dist = (lambda s: v - s["m"]) if signed else (lambda s: F.abs(v - s["m"]))
+    dist = (lambda s: s["m"] - v) if signed else (lambda s: F.abs(v - s["m"]))
     scored = F.transform(F.col("__classes"), lambda s: F.struct(dist(s).alias("d"), s["l"].alias("l")))
     nearest = F.array_min(scored)["l"]
     fill = F.when(v.isNotNull() & (F.size(F.col("__classes")) > 0), nearest)
