@@ -198,3 +198,9 @@ def churn_phik_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def churn_target_association(spark: SparkSession, base_dir: str) -> DataFrame:
     return target_association(stored_churn(spark, base_dir), "churn", PHIK_FEATURES)
+
+
+def churn_score_histograms(spark: SparkSession, base_dir: str, bins: int = 20) -> DataFrame:
+    """Equal-width histogram of credit scores per churn group, each over the group's own range."""
+    df = stored_churn(spark, base_dir).withColumn("churn", F.col("churn").cast("int"))
+    return histogram(df, "score", bins, ["churn"])

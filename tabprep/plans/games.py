@@ -199,3 +199,16 @@ def games_platform_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def games_best_platform(spark: SparkSession, base_dir: str) -> DataFrame:
     return best_platform(stored_clean_games(spark, base_dir))
+
+
+def value_profile(games: DataFrame, col: str, limit: int = 150) -> DataFrame:
+    """Values of ``col`` in sort order (null last) with rows and percent of all rows."""
+    from tabprep.operators.profiling import column_profile
+
+    return column_profile(games, col, limit).withColumnRenamed(col, "value").select(
+        F.col("value").cast("string").alias("value"), "rows", "percent")
+
+
+def games_rating_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every rating code of the parsed raw catalogue with its rows and percent, null included."""
+    return value_profile(parse_games(load_raw(spark, base_dir)), "rating")

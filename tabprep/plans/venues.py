@@ -419,3 +419,16 @@ def venue_phik_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
 def venue_rating_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
     return target_association(stored_venues(spark, base_dir), "rating", PHIK_COLUMNS,
                               interval_cols=["seats"])
+
+
+def price_distance_crosstab(v: DataFrame) -> DataFrame:
+    """Share of each price class among the priced venues of each distance class."""
+    from tabprep.operators.aggregates import crosstab
+
+    names = ["low", "medium", "above_medium", "high"]
+    priced = v.where(F.col("price").isNotNull() & F.col("distance").isNotNull())
+    return crosstab(priced, "distance", "price", list(PRICE_ORDER), names, normalize=True)
+
+
+def venue_price_distance_crosstab(spark: SparkSession, base_dir: str) -> DataFrame:
+    return price_distance_crosstab(stored_venues(spark, base_dir))
