@@ -3,7 +3,7 @@
 Both jobs are projections over ``documents`` with built-in regex and array
 functions, with no Python. Pairing each document with the next larger id is a
 ``lead`` within range partitions of the ids, so no single task sees all
-documents.
+documents; the word sets are computed once and stored for both sides.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from pyspark.sql.window import Window
 
 from tabprep.functions.text import split_tokens, word_set
 from tabprep.session import checkpoint_root
-from tabprep.sources.tables import read_table
+from tabprep.sources.sinks import materialize
+from tabprep.sources.tables import read_table, spread_for_cpu
 
 
 def document_token_split(docs: DataFrame) -> DataFrame:
@@ -22,32 +23,41 @@ def document_token_split(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", digits.alias("digits"), words.alias("words"))
 
 
-def neighbour_word_sets(docs: DataFrame) -> DataFrame:
-    """Each document's word set beside the word set of the next larger id.
+def next_id_pairs(docs: DataFrame) -> DataFrame:
+    """(doc_id_a, doc_id_b): each id with the next larger id.
 
-    The word sets are computed once, range-partitioned by id and written as a
-    checkpoint (the partition number is read twice below, so both reads must
-    see the same rows). Within a partition ``lead`` pairs neighbours; the last
-    id of a partition is paired with the first id of the next partition
-    through a one-row-per-partition summary.
+    The ids alone are range-partitioned and written as a checkpoint (the
+    partition number is read twice below, so both reads must see the same
+    rows). Within a partition ``lead`` pairs neighbours; the last id of a
+    partition is paired with the first id of the next partition through a
+    one-row-per-partition summary.
     """
     checkpoint_root(docs.sparkSession)
-    sets = (docs.where(F.col("doc_id").isNotNull())
-            .select("doc_id", word_set(F.col("text")).alias("__w"))
-            .repartitionByRange("doc_id").withColumn("__p", F.spark_partition_id())
-            .checkpoint())
+    ids = (docs.select("doc_id").where(F.col("doc_id").isNotNull())
+           .repartitionByRange("doc_id").withColumn("__p", F.spark_partition_id()).checkpoint())
     w = Window.partitionBy("__p").orderBy("doc_id")
-    local = sets.select("__p", "doc_id", "__w",
-                        F.lead("doc_id").over(w).alias("__nid"), F.lead("__w").over(w).alias("__nw"))
-    firsts = sets.groupBy("__p").agg(F.min_by(F.struct("doc_id", "__w"), "doc_id").alias("__f"))
-    order = Window.orderBy("__p")
-    nxt = firsts.select("__p", F.lead("__f").over(order).alias("__next"))
-    joined = local.join(F.broadcast(nxt), "__p", "left")
-    b_id = F.coalesce(F.col("__nid"), F.col("__next.doc_id"))
-    b_w = F.when(F.col("__nid").isNotNull(), F.col("__nw")).otherwise(F.col("__next.__w"))
-    pairs = joined.select(F.col("doc_id").alias("doc_id_a"), b_id.alias("doc_id_b"),
-                          F.col("__w").alias("__a"), b_w.alias("__b")).where(F.col("doc_id_b").isNotNull())
-    return pairs.select(
+    local = ids.withColumn("__next", F.lead("doc_id").over(w))
+    firsts = ids.groupBy("__p").agg(F.min("doc_id").alias("__first"))
+    nxt = firsts.select("__p", F.lead("__first").over(Window.orderBy("__p")).alias("__next_first"))
+    pairs = local.join(F.broadcast(nxt), "__p", "left")
+    return pairs.select(F.col("doc_id").alias("doc_id_a"),
+                        F.coalesce(F.col("__next"), F.col("__next_first")).alias("doc_id_b")).where(
+        F.col("doc_id_b").isNotNull())
+
+
+def neighbour_word_sets(docs: DataFrame) -> DataFrame:
+    """Each document's word set beside the word set of the next larger id.
+
+    Word sets are computed once and stored as a table, which both sides of
+    the pairing read.
+    """
+    sets = materialize(docs.where(F.col("doc_id").isNotNull())
+                       .select("doc_id", word_set(F.col("text")).alias("__w")), "document_word_sets")
+    pairs = next_id_pairs(docs)
+    a = sets.select(F.col("doc_id").alias("doc_id_a"), F.col("__w").alias("__a"))
+    b = sets.select(F.col("doc_id").alias("doc_id_b"), F.col("__w").alias("__b"))
+    joined = pairs.join(a, "doc_id_a").join(b, "doc_id_b")
+    return joined.select(
         "doc_id_a", "doc_id_b",
         F.array_sort(F.array_intersect("__a", "__b")).alias("common"),
         F.array_sort(F.array_union("__a", "__b")).alias("all_words"),
@@ -55,8 +65,8 @@ def neighbour_word_sets(docs: DataFrame) -> DataFrame:
 
 
 def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
-    return document_token_split(read_table(spark, base_dir, "documents"))
+    return document_token_split(spread_for_cpu(read_table(spark, base_dir, "documents")))
 
 
 def document_word_sets(spark: SparkSession, base_dir: str) -> DataFrame:
-    return neighbour_word_sets(read_table(spark, base_dir, "documents"))
+    return neighbour_word_sets(spread_for_cpu(read_table(spark, base_dir, "documents")))
