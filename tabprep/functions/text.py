@@ -92,3 +92,9 @@ def split_tokens(col: Column) -> tuple[Column, Column]:
 def word_set(col: Column) -> Column:
     """Distinct lower-cased tokens of the text, sorted."""
     return F.array_sort(F.array_distinct(tokens(F.lower(col))))
+
+
+def word_set_ops(a: Column, b: Column) -> tuple[Column, Column, Column]:
+    """(common, all, only in a) of two sorted word sets, each sorted by code point."""
+    return (F.array_sort(F.array_intersect(a, b)), F.array_sort(F.array_union(a, b)),
+            F.array_sort(F.array_except(a, b)))

@@ -169,3 +169,18 @@ def per_group_sample(df: DataFrame, group: str, n: int, key: str, seed: int = 0)
     """Up to ``n`` rows per group, chosen by a seeded hash of the unique ``key``."""
     w = Window.partitionBy(group).orderBy(F.xxhash64(F.lit(seed), F.col(key)), F.col(key))
     return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") <= n).drop("__rn")
+
+
+def compare_subset_stats(df: DataFrame, keys: Sequence[str], aggs: dict, subset: Column,
+                         suffix: str = "_subset") -> DataFrame:
+    """Group statistics over all rows beside the same statistics over a subset.
+
+    ``aggs`` maps output names to (column, aggregate function) pairs, such as
+    ``{"seats_med": ("seats", F.median)}``; ``subset`` is a predicate, and the
+    subset statistics come from the same single aggregate pass.
+    """
+    out = []
+    for name, (col, fn) in aggs.items():
+        out.append(fn(F.col(col)).alias(name))
+        out.append(fn(F.when(subset, F.col(col))).alias(f"{name}{suffix}"))
+    return df.groupBy(*keys).agg(*out)

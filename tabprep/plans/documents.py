@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tabprep.functions.text import split_tokens, word_set
+from tabprep.functions.text import split_tokens, word_set, word_set_ops
 from tabprep.session import checkpoint_root
 from tabprep.sources.sinks import materialize
 from tabprep.sources.tables import read_table, spread_for_cpu
@@ -57,11 +57,9 @@ def neighbour_word_sets(docs: DataFrame) -> DataFrame:
     a = sets.select(F.col("doc_id").alias("doc_id_a"), F.col("__w").alias("__a"))
     b = sets.select(F.col("doc_id").alias("doc_id_b"), F.col("__w").alias("__b"))
     joined = pairs.join(a, "doc_id_a").join(b, "doc_id_b")
-    return joined.select(
-        "doc_id_a", "doc_id_b",
-        F.array_sort(F.array_intersect("__a", "__b")).alias("common"),
-        F.array_sort(F.array_union("__a", "__b")).alias("all_words"),
-        F.array_sort(F.array_except("__a", "__b")).alias("only_a"))
+    common, all_words, only_a = word_set_ops(F.col("__a"), F.col("__b"))
+    return joined.select("doc_id_a", "doc_id_b", common.alias("common"), all_words.alias("all_words"),
+                         only_a.alias("only_a"))
 
 
 def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:

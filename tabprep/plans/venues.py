@@ -23,7 +23,8 @@ from pyspark.sql.window import Window
 
 from tabprep.functions.numeric import cut
 from tabprep.functions.text import contains_flag, keyword_class, normalize_text, range_midpoint, text_length_score, text_prefix
-from tabprep.operators.aggregates import (band_counts, frequency_report, group_mode, per_group_sample,
+from tabprep.operators.aggregates import (band_counts, compare_subset_stats, frequency_report, group_mode,
+                                          per_group_sample,
                                           sample_rows, share_within_group, union_all)
 from tabprep.operators.association import phik_matrix, target_association
 from tabprep.operators.cleaning import (best_row_key, dedup_audit, dedup_best, dedup_positional,
@@ -166,12 +167,14 @@ def size_classes(v: DataFrame) -> DataFrame:
 
 
 def seat_class_compare(v: DataFrame) -> DataFrame:
-    classed = size_class(v, "seats", "category").where(F.col("category").isNotNull())
-    s = F.col("seats").cast("double")
-    s1 = F.when(F.col("size_class") == 1, s)
-    return classed.groupBy("category").agg(
-        F.median(s).alias("seats_med_all"), F.mode(s, True).alias("seats_mode_all"),
-        F.median(s1).alias("seats_med_type1"), F.mode(s1, True).alias("seats_mode_type1"))
+    classed = (size_class(v, "seats", "category").where(F.col("category").isNotNull())
+               .withColumn("seats", F.col("seats").cast("double")))
+    stats = compare_subset_stats(classed, ["category"],
+                                 {"seats_med": ("seats", F.median),
+                                  "seats_mode": ("seats", lambda c: F.mode(c, True))},
+                                 F.col("size_class") == 1, suffix="_type1")
+    return stats.select("category", F.col("seats_med").alias("seats_med_all"),
+                        F.col("seats_mode").alias("seats_mode_all"), "seats_med_type1", "seats_mode_type1")
 
 
 def seat_impute(v: DataFrame) -> DataFrame:

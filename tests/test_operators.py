@@ -190,3 +190,22 @@ def test_mart_does_not_depend_on_partitioning(spark, sf0001, partitions):
                                t["order_reviews"])
     assert mart.groupBy("user_id", "region").count().where("count > 1").count() == 0
     assert mart.count() == build_user_features(*load_tables(spark, sf0001).values()).count()
+
+
+def test_filters_ranking_and_subset_stats(spark):
+    from tabprep.operators.aggregates import compare_subset_stats
+    from tabprep.operators.filters import (distinct_values, filter_null_pattern, filter_range, partition_count,
+                                           rank_rows, top_k)
+    df = spark.createDataFrame([("a", 1.0, None), ("a", None, 2), ("b", 3.0, 3), (None, 3.0, 4)],
+                               "k string, x double, y int")
+    assert filter_null_pattern(df, missing=["y"], present=["x"]).count() == 1
+    assert filter_range(df, "x", 1.0, 3.0, closed=False).count() == 1
+    assert [r.k for r in distinct_values(df, "k").collect()] == ["a", "b", None]
+    top = top_k(df, [F.col("x").desc_nulls_last()], 2, tiebreak=["y"]).collect()
+    assert [r.y for r in top] == [3, 4]
+    ranked = rank_rows(df.where(F.col("x").isNotNull()), [F.col("x").desc()]).orderBy("rank", "y").collect()
+    assert [r["rank"] for r in ranked] == [1, 1, 3]
+    counts = {r.y: r["count"] for r in partition_count(df, ["k"]).collect()}
+    assert counts == {None: 2, 2: 2, 3: 1, 4: 1}
+    sub = compare_subset_stats(df, ["k"], {"x_max": ("x", F.max)}, F.col("y") > 2).where("k = 'b'").first()
+    assert (sub.x_max, sub.x_max_subset) == (3.0, 3.0)
