@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 
 def _keep_nonnull(df: DataFrame, *cols: str) -> DataFrame:
@@ -24,9 +25,13 @@ def _keep_nonnull(df: DataFrame, *cols: str) -> DataFrame:
     return df.where(cond)
 
 
-def quantiles(df: DataFrame, col: str, ps: Sequence[float], by: Sequence[str] = (),
-              p_col: str = "p", value_col: str = "value") -> DataFrame:
-    """Exact, linearly interpolated quantiles in long form: one row per group and p."""
+def quantiles_in_memory(df: DataFrame, col: str, ps: Sequence[float], by: Sequence[str] = (),
+                        p_col: str = "p", value_col: str = "value") -> DataFrame:
+    """Exact, linearly interpolated quantiles in long form: one row per group and p.
+
+    Spark's ``percentile`` holds each group's distinct values in one task;
+    use it for groups of bounded size, :func:`quantiles` otherwise.
+    """
     arr = F.percentile(F.col(col).cast("double"), F.array(*[F.lit(float(p)) for p in ps]))
     agg = _keep_nonnull(df, col).groupBy(*by).agg(arr.alias("__q"))
     out = agg.select(*by, F.posexplode("__q").alias("__i", value_col))
@@ -50,18 +55,20 @@ def approx_quantiles(df: DataFrame, col: str, ps: Sequence[float], accuracy: int
 
 
 def describe_aggs(col: str) -> list[Column]:
-    """count, mean, sample std, min, quartiles, max, iqr over non-null values."""
+    """count, mean, sample std, min and max over non-null values."""
     x = F.col(col).cast("double")
-    q = F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
     return [F.count(x).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"),
-            F.min(x).alias("min"), q.alias("__q"), F.max(x).alias("max")]
+            F.min(x).alias("min"), F.max(x).alias("max")]
 
 
-def _finish_describe(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return df.select(*keys, "count", "mean", "std", "min",
-                     F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("median"),
-                     F.col("__q")[2].alias("q3"), "max",
-                     (F.col("__q")[2] - F.col("__q")[0]).alias("iqr"))
+def _describe(df: DataFrame, col: str, keys: Sequence[str]) -> DataFrame:
+    """describe statistics of ``col`` per group of ``keys`` (rows with a null key dropped)."""
+    src = _keep_nonnull(df, col, *keys)
+    moments = src.groupBy(*keys).agg(*describe_aggs(col))
+    q = quartiles(src, col, keys)
+    out = moments.crossJoin(q) if not keys else moments.join(q, list(keys), "left")
+    return out.select(*keys, "count", "mean", "std", "min", "q1", "median", "q3", "max",
+                      (F.col("q3") - F.col("q1")).alias("iqr"))
 
 
 def describe_numeric(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (),
@@ -72,15 +79,13 @@ def describe_numeric(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (),
     summarised by one aggregate with one shuffle.
     """
     long = df.select(*by, *[F.col(c).cast("double").alias(c) for c in cols])
-    long = long.unpivot(list(by), list(cols), name_col, "__v") if cols else long
-    agg = long.groupBy(*by, name_col).agg(*describe_aggs("__v"))
-    return _finish_describe(agg, [*by, name_col])
+    long = long.unpivot(list(by), list(cols), name_col, "__v")
+    return _describe(long, "__v", [*by, name_col])
 
 
 def describe_by(df: DataFrame, col: str, by: Sequence[str]) -> DataFrame:
     """The describe statistics of one column per group of ``by`` (null groups dropped)."""
-    src = _keep_nonnull(df, *by)
-    return _finish_describe(src.groupBy(*by).agg(*describe_aggs(col)), list(by))
+    return _describe(df, col, list(by))
 
 
 def describe_text(df: DataFrame, cols: Sequence[str], name_col: str = "column_name") -> DataFrame:
@@ -101,10 +106,11 @@ def iqr_fences(df: DataFrame, col: str, by: Sequence[str] = (), coeff: float = 1
     With ``clamp`` the fences are limited to the observed min and max.
     """
     x = F.col(col).cast("double")
-    agg = (_keep_nonnull(df, col, *by).groupBy(*by)
-           .agg(F.percentile(x, F.array(F.lit(0.25), F.lit(0.75))).alias("__q"),
-                F.min(x).alias("__min"), F.max(x).alias("__max")))
-    q1, q3 = F.col("__q")[0], F.col("__q")[1]
+    src = _keep_nonnull(df, col, *by)
+    rng = src.groupBy(*by).agg(F.min(x).alias("__min"), F.max(x).alias("__max"))
+    q = quartiles(src, col, by)
+    agg = rng.crossJoin(q) if not by else rng.join(q, list(by), "inner")
+    q1, q3 = F.col("q1"), F.col("q3")
     lo, hi = q1 - coeff * (q3 - q1), q3 + coeff * (q3 - q1)
     if clamp:
         lo, hi = F.greatest(lo, F.col("__min")), F.least(hi, F.col("__max"))
@@ -130,11 +136,7 @@ def box_stats(df: DataFrame, col: str, by: Sequence[str] = (), coeff: float = 1.
     """
     x = F.col(col).cast("double")
     src = _keep_nonnull(df, col, *by).select(*by, x.alias("__x"))
-    q = (src.groupBy(*by).agg(F.percentile(F.col("__x"),
-                                           F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("__q")))
-    q = q.select(*by, F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("median"),
-                 F.col("__q")[2].alias("q3"))
-    q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
+    q = quartiles(src, "__x", by).withColumn("iqr", F.col("q3") - F.col("q1"))
     joined = src.crossJoin(q) if not by else src.join(q, list(by), "inner")
     lo = F.col("q1") - coeff * F.col("iqr")
     hi = F.col("q3") + coeff * F.col("iqr")
@@ -285,3 +287,94 @@ def linear_fit(df: DataFrame, x: str, y: str) -> DataFrame:
     return agg.select("n", F.when(ok, F.col("__b")).alias("slope"),
                       F.when(ok, F.col("__a")).alias("intercept"),
                       F.when(ok & (F.col("__sy") > 0), F.col("__r")).alias("r"))
+
+
+def bounded_quantiles(df: DataFrame, col: str, ps: Sequence[float], by: Sequence[str] = (),
+                      accuracy: int = 100_000, p_col: str = "p", value_col: str = "value") -> DataFrame:
+    """Exact, linearly interpolated quantiles with memory bounded by ``accuracy``.
+
+    Spark's exact ``percentile`` keeps every distinct value of a group in one
+    task; for a continuous column over a large table that does not fit.
+    Groups with fewer than ``accuracy`` rows still use it (at most
+    ``accuracy`` values each); one small job finds the largest group first,
+    so inputs made only of small groups take that path alone. Larger groups
+    take two passes:
+
+    1. a mergeable sketch (``percentile_approx``, rank error at most
+       n/accuracy) brackets each wanted rank between two values;
+    2. one pass counts, per group and p, the rows below the bracket and the
+       rows per distinct value inside it (about 8n/accuracy values at most);
+       a running count over those finds the values at ranks floor(p(n-1))
+       and the next one, which are interpolated.
+
+    Ties collapse to one (value, count) row, so a value held by a third of
+    the rows costs one row. A bracket that misses its rank (the sketch bound
+    rules this out) fails the job instead of returning a wrong value.
+    """
+    by = list(by)
+    eps = 4.0 / accuracy
+    x = F.col(col).cast("double")
+    src = _keep_nonnull(df, col, *by).select(*by, x.alias("__x"))
+    counts = src.groupBy(*by).agg(F.count(F.lit(1)).alias("__n"))
+    largest = counts.agg(F.max("__n")).first()[0]
+    if largest is None or largest < accuracy:
+        return quantiles_in_memory(src, "__x", ps, by, p_col, value_col)
+
+    def attach(frame: DataFrame, groups: DataFrame) -> DataFrame:
+        return frame.crossJoin(groups) if not by else frame.join(groups, by, "inner")
+
+    small = attach(src, counts.where(F.col("__n") < accuracy).select(*by) if by else
+                   counts.where(F.col("__n") < accuracy).select(F.lit(1).alias("__one")))
+    if not by:
+        small = small.drop("__one")
+    exact = quantiles_in_memory(small, "__x", ps, by, p_col, value_col)
+
+    big = attach(src, counts.where(F.col("__n") >= accuracy))
+    bounds = []
+    for p in ps:
+        bounds += [max(0.0, p - eps), min(1.0, p + eps)]
+    sk = big.groupBy(*by, "__n").agg(
+        F.percentile_approx("__x", F.array(*[F.lit(b) for b in bounds]), accuracy).alias("__b"))
+    ps_arr = F.array(*[F.lit(float(p)) for p in ps])
+    sk = sk.select(*by, "__n", F.posexplode(F.arrays_zip(
+        ps_arr.alias("p"),
+        F.array(*[F.col("__b")[2 * i] for i in range(len(ps))]).alias("lo"),
+        F.array(*[F.col("__b")[2 * i + 1] for i in range(len(ps))]).alias("hi"))).alias("__i", "__s"))
+    sk = sk.select(*by, "__n", "__i", F.col("__s.p").alias(p_col), F.col("__s.lo").alias("__lo"),
+                   F.col("__s.hi").alias("__hi"))
+    joined = attach(big.drop("__n"), sk)
+    keys = [*by, "__i", p_col, "__n", "__lo", "__hi"]
+    below = joined.groupBy(*keys).agg(F.count_if(F.col("__x") < F.col("__lo")).alias("__below"))
+    inside = (joined.where((F.col("__x") >= F.col("__lo")) & (F.col("__x") <= F.col("__hi")))
+              .groupBy(*by, "__i", "__x").agg(F.count(F.lit(1)).alias("__c")))
+    w = Window.partitionBy(*by, "__i").orderBy("__x").rowsBetween(Window.unboundedPreceding, 0)
+    inside = inside.withColumn("__cum", F.sum("__c").over(w))
+    cand = below.join(inside, [*by, "__i"], "left")
+    k = F.col(p_col) * (F.col("__n") - 1)
+    f = F.floor(k)
+    rank_hi = F.least(f + 1, F.col("__n") - 1)
+    reach = F.col("__below") + F.col("__cum")
+    picked = cand.groupBy(*keys, "__below").agg(
+        F.min(F.when(reach > f, F.col("__x"))).alias("__vf"),
+        F.min(F.when(reach > rank_hi, F.col("__x"))).alias("__vc"),
+        F.max("__cum").alias("__in"))
+    ok = (F.col("__below") <= f) & (F.col("__below") + F.coalesce(F.col("__in"), F.lit(0)) > rank_hi)
+    value = F.col("__vf") + (k - f) * (F.col("__vc") - F.col("__vf"))
+    checked = F.when(ok, value).otherwise(
+        F.raise_error(F.lit("bounded_quantiles: sketch bracket missed its rank")).cast("double"))
+    return exact.unionByName(picked.select(*by, p_col, checked.alias(value_col)))
+
+
+def quantiles(df: DataFrame, col: str, ps: Sequence[float], by: Sequence[str] = (),
+              p_col: str = "p", value_col: str = "value") -> DataFrame:
+    """Exact, linearly interpolated quantiles in long form, with bounded memory."""
+    return bounded_quantiles(df, col, ps, by, p_col=p_col, value_col=value_col)
+
+
+def quartiles(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
+    """q1, median and q3 per group as columns."""
+    long = quantiles(df, col, [0.25, 0.5, 0.75], by, p_col="__qp", value_col="__qv")
+    return long.groupBy(*by).agg(
+        F.max(F.when(F.col("__qp") == 0.25, F.col("__qv"))).alias("q1"),
+        F.max(F.when(F.col("__qp") == 0.5, F.col("__qv"))).alias("median"),
+        F.max(F.when(F.col("__qp") == 0.75, F.col("__qv"))).alias("q3"))

@@ -338,10 +338,11 @@ def build_order_cost_audit(orders: DataFrame, items: DataFrame) -> DataFrame:
     costs = closed_order_costs(orders, items)
     c = F.col("cost")
     aggs = [F.count(F.lit(1)).alias("orders"), F.avg(c.cast("double")).alias("avg_cost"),
-            F.median(c.cast("double")).alias("median_cost"),
             F.min(c).alias("min_cost"), F.max(c).alias("max_cost")]
     aggs += [F.count_if(rule(c)).alias(name) for name, rule in COST_BANDS.items()]
-    return costs.agg(*aggs)
+    median = quantiles(costs, "cost", [0.5], value_col="median_cost").select("median_cost")
+    out = costs.agg(*aggs).crossJoin(median)
+    return out.select("orders", "avg_cost", "median_cost", "min_cost", "max_cost", *COST_BANDS)
 
 
 def payment_sequence_stats(payments: DataFrame) -> DataFrame:

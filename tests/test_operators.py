@@ -209,3 +209,18 @@ def test_filters_ranking_and_subset_stats(spark):
     assert counts == {None: 2, 2: 2, 3: 1, 4: 1}
     sub = compare_subset_stats(df, ["k"], {"x_max": ("x", F.max)}, F.col("y") > 2).where("k = 'b'").first()
     assert (sub.x_max, sub.x_max_subset) == (3.0, 3.0)
+
+
+def test_bounded_quantiles_take_the_bracket_path_exactly(spark):
+    from tabprep.operators.stats import bounded_quantiles
+    rng = np.random.default_rng(5)
+    n = 30000
+    # a third of the values tie at zero, the rest are continuous
+    pdf = pd.DataFrame({"g": rng.integers(0, 2, n), "x": np.where(rng.random(n) < 0.33, 0.0, rng.gamma(2, 50, n))})
+    ps = [0.0, 0.25, 0.5, 0.75, 0.99, 1.0]
+    got = bounded_quantiles(spark.createDataFrame(pdf), "x", ps, ["g"], accuracy=1000).toPandas()
+    for (g, p), v in got.set_index(["g", "p"])["value"].items():
+        assert math.isclose(v, pdf.loc[pdf.g == g, "x"].quantile(p), rel_tol=1e-12, abs_tol=1e-12)
+    glob = bounded_quantiles(spark.createDataFrame(pdf), "x", ps, accuracy=1000).toPandas()
+    for p, v in zip(glob["p"], glob["value"]):
+        assert math.isclose(v, pdf["x"].quantile(p), rel_tol=1e-12, abs_tol=1e-12)
