@@ -71,6 +71,16 @@ def table_chi2(p: np.ndarray) -> float:
     return float(((p - e) ** 2 / np.where(mask, e, 1.0))[mask].sum())
 
 
+_B_ONE: dict[tuple[int, int], float] = {}
+
+
+def _b_one(rows: int, cols: int) -> float:
+    key = (rows, cols)
+    if key not in _B_ONE:
+        _B_ONE[key] = table_chi2(bivariate_normal_table(1.0, rows, cols))
+    return _B_ONE[key]
+
+
 def phik_from_chi2(chi2: float, n: float, rows: int, cols: int) -> float | None:
     """Invert a contingency table's chi-square to phi_k.
 
@@ -86,11 +96,11 @@ def phik_from_chi2(chi2: float, n: float, rows: int, cols: int) -> float | None:
     if chi2 <= pedestal or chi2_max <= pedestal:
         return 0.0
     target = min((chi2 - pedestal) / (chi2_max - pedestal), 1.0)
-    b_one = table_chi2(bivariate_normal_table(1.0, rows, cols))
+    b_one = _b_one(rows, cols)
     if b_one <= 0:
         return None
     lo, hi = 0.0, 1.0
-    for _ in range(50):
+    for _ in range(34):
         mid = 0.5 * (lo + hi)
         if table_chi2(bivariate_normal_table(mid, rows, cols)) / b_one < target:
             lo = mid
@@ -132,11 +142,14 @@ def categorise(df: DataFrame, cols: Sequence[str], interval_cols: Sequence[str],
 
 
 def pair_statistics(df: DataFrame, cols: Sequence[str], interval_cols: Sequence[str] = (),
-                    bins: int = 10) -> DataFrame:
+                    bins: int = 10, pairs: Sequence[tuple[int, int]] | None = None) -> DataFrame:
     """Per unordered column pair: rows with both present (n), occupied categories
-    on each side (rows, cols) and the Pearson chi-square of their table."""
+    on each side (rows, cols) and the Pearson chi-square of their table.
+
+    ``pairs`` lists the (i, j) column positions to compute, all pairs by default.
+    """
     cats = categorise(df, cols, interval_cols, bins)
-    pairs = list(itertools.combinations(range(len(cols)), 2))
+    pairs = list(pairs) if pairs is not None else list(itertools.combinations(range(len(cols)), 2))
     cells = F.array(*[F.struct(F.lit(i).alias("x"), F.lit(j).alias("y"),
                                F.col(cols[i]).alias("a"), F.col(cols[j]).alias("b"))
                       for i, j in pairs])
@@ -157,6 +170,23 @@ def pair_statistics(df: DataFrame, cols: Sequence[str], interval_cols: Sequence[
         "n", "rows", "cols", (F.col("n") * (F.col("__s") - 1)).alias("chi2"))
 
 
+def _interval_columns(df: DataFrame, cols: Sequence[str], interval_cols: Sequence[str] | None) -> list[str]:
+    """With no list given, numeric columns are intervals."""
+    if interval_cols is not None:
+        return list(interval_cols)
+    numeric = {"tinyint", "smallint", "int", "bigint", "float", "double"}
+    return [c for c in cols if df.schema[c].dataType.simpleString() in numeric
+            or df.schema[c].dataType.simpleString().startswith("decimal")]
+
+
+def pair_phik(df: DataFrame, cols: Sequence[str], interval_cols: Sequence[str] | None = None,
+              bins: int = 10, pairs: Sequence[tuple[int, int]] | None = None) -> DataFrame:
+    """(var_x, var_y, n, rows, cols, chi2, phik) per unordered pair of column positions."""
+    stats = pair_statistics(df, cols, _interval_columns(df, cols, interval_cols), bins, pairs)
+    return stats.withColumn("phik", phik_udf(F.col("chi2"), F.col("n").cast("double"),
+                                             F.col("rows"), F.col("cols")))
+
+
 def phik_matrix(df: DataFrame, cols: Sequence[str], interval_cols: Sequence[str] | None = None,
                 bins: int = 10) -> DataFrame:
     """phi_k for every ordered pair of ``cols`` in long form (var_x, var_y, phik).
@@ -164,13 +194,7 @@ def phik_matrix(df: DataFrame, cols: Sequence[str], interval_cols: Sequence[str]
     With ``interval_cols`` None, numeric columns are treated as intervals.
     The diagonal is 1 for columns with at least two values.
     """
-    if interval_cols is None:
-        numeric = {"tinyint", "smallint", "int", "bigint", "float", "double"}
-        interval_cols = [c for c in cols if df.schema[c].dataType.simpleString() in numeric
-                         or df.schema[c].dataType.simpleString().startswith("decimal")]
-    stats = pair_statistics(df, cols, interval_cols, bins)
-    stats = stats.withColumn("phik", phik_udf(F.col("chi2"), F.col("n").cast("double"),
-                                              F.col("rows"), F.col("cols")))
+    stats = pair_phik(df, cols, interval_cols, bins)
     both = stats.select("var_x", "var_y", "phik", "n").unionByName(
         stats.select(F.col("var_y").alias("var_x"), F.col("var_x").alias("var_y"), "phik", "n"))
     present = df.agg(*[F.count_distinct(c).alias(c) for c in cols])
@@ -183,10 +207,13 @@ def phik_matrix(df: DataFrame, cols: Sequence[str], interval_cols: Sequence[str]
 
 def target_association(df: DataFrame, target: str, cols: Sequence[str],
                        interval_cols: Sequence[str] | None = None, bins: int = 10) -> DataFrame:
-    """Features ranked by phi_k with ``target`` (highest first, rank 1)."""
-    m = phik_matrix(df, [target] + [c for c in cols if c != target], interval_cols, bins)
-    ranked = m.where((F.col("var_y") == target) & (F.col("var_x") != target)).select(
-        F.col("var_x").alias("feature"), "phik", "n")
+    """Features ranked by phi_k with ``target`` (highest first, rank 1).
+
+    Only the target's pairs are computed.
+    """
+    all_cols = [target] + [c for c in cols if c != target]
+    stats = pair_phik(df, all_cols, interval_cols, bins, pairs=[(0, j) for j in range(1, len(all_cols))])
+    ranked = stats.select(F.col("var_y").alias("feature"), "phik", "n")
     from pyspark.sql.window import Window
     w = Window.orderBy(F.col("phik").desc_nulls_last(), F.col("feature"))
     return ranked.withColumn("rank", F.row_number().over(w).cast("int"))
