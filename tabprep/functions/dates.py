@@ -21,8 +21,12 @@ def month_label(ts: Column) -> Column:
 
 
 def seconds_between(first: Column, last: Column) -> Column:
-    """Whole seconds from ``first`` to ``last`` (microseconds kept as a fraction)."""
-    return (F.unix_micros(last.cast("timestamp")) - F.unix_micros(first.cast("timestamp"))) / 1e6
+    """Seconds from ``first`` to ``last``, microseconds kept as a fraction.
+
+    Counted on the wall-clock values, so the session time zone (and its
+    daylight-saving shifts) does not change the result.
+    """
+    return F.timestamp_diff("MICROSECOND", first, last) / 1e6
 
 
 def duration_label(seconds: Column) -> Column:

@@ -42,7 +42,7 @@ def stored_table(spark: SparkSession, name: str, source: str,
     The first call builds and writes it; later calls in the same session read
     the stored copy, as reports read a materialized view.
     """
-    key = (id(spark), name, os.path.abspath(source))
+    key = (id(spark), name, source if "://" in source else os.path.abspath(source))
     with _lock:
         path = _stored.get(key)
     if path is not None:
