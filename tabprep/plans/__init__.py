@@ -13,7 +13,7 @@ import os
 _HERE = os.path.dirname(__file__)
 
 
-def reference_sql(name: str) -> str | None:
+def result_sql(name: str) -> str | None:
     """The SQL statement stored beside job ``name``, if there is one.
 
     A statement that reads the result of another job names it on a line
@@ -31,9 +31,9 @@ def reference_sql(name: str) -> str | None:
             needs += [n.strip() for n in line.split(":", 1)[1].split(",") if n.strip()]
     if not needs:
         return text
-    ctes = ", ".join(f"{n} AS ({reference_sql(n)})" for n in needs)
+    ctes = ", ".join(f"{n} AS ({result_sql(n)})" for n in needs)
     return f"WITH {ctes} SELECT * FROM ({text}) AS result"
 
 
-def reference_sql_names() -> list[str]:
+def result_sql_names() -> list[str]:
     return sorted(f[:-4] for f in os.listdir(_HERE) if f.endswith(".sql"))

@@ -2,13 +2,13 @@
 
 import pytest
 
-from tabprep.plans import reference_sql, reference_sql_names
+from tabprep.plans import result_sql, result_sql_names
 from tests.frames import assert_same_rows, duckdb_result
 from tests.jobs import job
 
 # Statements that only serve as building blocks of others.
 HELPERS = {"games_parsed", "games_before_dedup", "games_clean_scores", "venues_normalised"}
-NAMES = [n for n in reference_sql_names() if n not in HELPERS]
+NAMES = [n for n in result_sql_names() if n not in HELPERS]
 
 
 @pytest.mark.parametrize("name", NAMES)
@@ -16,7 +16,7 @@ NAMES = [n for n in reference_sql_names() if n not in HELPERS]
 def test_job_matches_sql(spark, data_root, name, scale):
     base = f"{data_root}/{scale}"
     actual = job(name)(spark, base).toPandas()
-    expected = duckdb_result(reference_sql(name), base)
+    expected = duckdb_result(result_sql(name), base)
     assert_same_rows(actual, expected)
 
 
@@ -24,5 +24,5 @@ def test_job_matches_sql(spark, data_root, name, scale):
 def test_games_clean_keeps_best_scores(spark, data_root, scale):
     base = f"{data_root}/{scale}"
     actual = job("games_clean")(spark, base).toPandas()
-    expected = duckdb_result(reference_sql("games_clean_scores"), base)
+    expected = duckdb_result(result_sql("games_clean_scores"), base)
     assert_same_rows(actual[list(expected.columns)], expected)

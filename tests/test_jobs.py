@@ -7,7 +7,7 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from tabprep.plans import reference_sql
+from tabprep.plans import result_sql
 from tests.frames import duckdb_result
 from tests.jobs import job
 
@@ -122,4 +122,4 @@ def test_phik_jobs_are_bounded_and_symmetric(spark, sf001, name, target):
 def test_mart_job_is_unique_and_matches_sql_on_smallest_tables(spark, sf0001):
     mart = job("user_features_mart")(spark, sf0001).toPandas()
     assert not mart[["user_id", "region"]].duplicated().any()
-    assert len(mart) == len(duckdb_result(reference_sql("user_features_mart"), sf0001))
+    assert len(mart) == len(duckdb_result(result_sql("user_features_mart"), sf0001))

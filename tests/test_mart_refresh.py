@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tabprep.plans import reference_sql
+from tabprep.plans import result_sql
 from tabprep.streaming.mart_refresh import TABLES, run_refresh
 from tests.frames import assert_same_rows, duckdb_result
 
@@ -55,7 +55,7 @@ def test_refresh_matches_batch_mart(spark, data_root, scale):
     landing = os.path.join(work, "landing")
     state = os.path.join(work, "state")
     sources = {n: (os.path.join(landing, n), "*.parquet") for n in TABLES}
-    expected = duckdb_result(reference_sql("user_features_mart"), base)
+    expected = duckdb_result(result_sql("user_features_mart"), base)
     for r, parts in enumerate(rounds):
         for n, df in parts.items():
             table = pa.Table.from_pandas(df, schema=schemas[n], preserve_index=False)
