@@ -145,22 +145,27 @@ def churn_prepare(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def churn_balance_missingness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Account statistics split by whether the balance is recorded."""
     return balance_missingness(read_table(spark, base_dir, "bank_accounts"))
 
 
 def churn_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Churn rate per value of each client feature beside the overall rate."""
     return churn_by_feature(stored_churn(spark, base_dir))
 
 
 def churn_city_crosstab(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clients who stayed and who left per city, zero-filled."""
     return crosstab(stored_churn(spark, base_dir), "city", "churn", [0, 1], ["stayed", "churned"])
 
 
 def churn_density_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-churn densities of age, balance, salary and score on shared fixed-width bins."""
     return density_profiles(stored_churn(spark, base_dir))
 
 
 def churn_age_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clients, mean and median age per churn group."""
     df = stored_churn(spark, base_dir)
     return df.groupBy(F.col("churn").cast("int").alias("churn")).agg(
         F.count(F.lit(1)).alias("clients"), F.avg("age").alias("mean_age"),
@@ -168,24 +173,29 @@ def churn_age_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def churn_age_kde(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gaussian kernel density of age per churn group on 1000 points."""
     df = stored_churn(spark, base_dir).withColumn("churn", F.col("churn").cast("int"))
     return kde(df, "age", "churn", 1000)
 
 
 def churn_describe(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count, mean, deviation, quartiles, range and IQR of the numeric client columns."""
     return describe_numeric(stored_churn(spark, base_dir), DESCRIBE_COLUMNS)
 
 
 def churn_balance_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Equal-width histogram of balances in 25 bins, empty bins included."""
     return histogram(stored_churn(spark, base_dir), "balance", 25)
 
 
 def churn_balance_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clients whose balance lies outside the box-plot fences."""
     df = stored_churn(spark, base_dir).select("userid", "balance", F.col("churn").cast("int").alias("churn"))
     return outlier_rows(df, "balance")
 
 
 def churn_scatter_points(spark: SparkSession, base_dir: str, n: int = 1000, seed: int = 0) -> DataFrame:
+    """Up to n complete (age, balance) points per churn group, the same on every run."""
     df = stored_churn(spark, base_dir).where(F.col("age").isNotNull() & F.col("balance").isNotNull())
     pts = per_group_sample(df, "churn", n, "userid", seed)
     return pts.select("userid", F.col("churn").cast("int").alias("churn"),
@@ -193,10 +203,12 @@ def churn_scatter_points(spark: SparkSession, base_dir: str, n: int = 1000, seed
 
 
 def churn_phik_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """phi_k between every pair of client features, numeric ones binned as intervals."""
     return phik_matrix(stored_churn(spark, base_dir), PHIK_FEATURES)
 
 
 def churn_target_association(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Client features ranked by phi_k with churn."""
     return target_association(stored_churn(spark, base_dir), "churn", PHIK_FEATURES)
 
 

@@ -63,8 +63,10 @@ def neighbour_word_sets(docs: DataFrame) -> DataFrame:
 
 
 def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document's all-digit tokens and other tokens, in text order."""
     return document_token_split(spread_for_cpu(read_table(spark, base_dir, "documents")))
 
 
 def document_word_sets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Common, all and only-first words of each document and the next one by id."""
     return neighbour_word_sets(spread_for_cpu(read_table(spark, base_dir, "documents")))

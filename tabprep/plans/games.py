@@ -158,46 +158,56 @@ def games_clean(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def games_row_loss(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catalogue rows before and after cleaning, rows removed and percent lost."""
     return row_loss(load_raw(spark, base_dir), stored_clean_games(spark, base_dir))
 
 
 def games_score_bands(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Games of 2000-2013 per user-score and critic-score band, with shares."""
     return score_bands(stored_clean_games(spark, base_dir))
 
 
 def games_top_platforms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The seven platforms with most releases in 2000-2013."""
     return top_platforms(stored_clean_games(spark, base_dir))
 
 
 def games_missing_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Null count and percent per column of the parsed raw catalogue, for columns with nulls."""
     return missing_report(parse_games(load_raw(spark, base_dir)))
 
 
 def games_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every listing that shares name, platform and year with another, before deduplication."""
     rows = before_dedup(load_raw(spark, base_dir))
     return duplicate_rows(rows, RELEASE_KEY).select(
         *RELEASE_KEY, "critic_score", "user_score", "group_rows")
 
 
 def games_missing_sales_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listings with missing EU or JP sales before imputation, to review what it fills."""
     rows = drop_broken(parse_games(load_raw(spark, base_dir)))
     return rows.where(F.col("eu_sales").isNull() | F.col("jp_sales").isNull()).select(
         "name", "platform", "year_of_release", "eu_sales", "jp_sales")
 
 
 def games_genre_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows and percent per genre of the cleaned catalogue, to spot implicit duplicates."""
     return genre_profile(stored_clean_games(spark, base_dir))
 
 
 def games_user_score_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Numeric profile of the raw user-score text and the values that are not numbers."""
     return user_score_profile(load_raw(spark, base_dir))
 
 
 def games_platform_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean, median, mode, maximum and minimum of the per-platform row counts."""
     return frequency_report(stored_clean_games(spark, base_dir), "platform")
 
 
 def games_best_platform(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The platform with the best mean critic score, platforms without scores counting 0."""
     return best_platform(stored_clean_games(spark, base_dir))
 
 

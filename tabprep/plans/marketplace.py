@@ -390,83 +390,100 @@ def user_features_mart(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def top_regions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The three regions with most closed orders, ranked; they scope the feature mart."""
     t = load_tables(spark, base_dir)
     return build_top_regions(t["ecom_users"], t["ecom_orders"])
 
 
 def order_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order-grain features of every closed order: rescaled review score, cost and payment flags."""
     t = load_tables(spark, base_dir)
     return build_order_features(t["ecom_orders"], t["order_items"], t["order_payments"],
                                 t["order_reviews"])
 
 
 def order_count_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mart users by order-count segment: distinct users, mean orders and weighted mean order cost."""
     return build_order_count_segments(stored_user_features(spark, base_dir))
 
 
 def top_spenders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 15 mart rows with the highest mean order cost among users with three or more orders, ranked."""
     return build_top_spenders(stored_user_features(spark, base_dir))
 
 
 def region_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per mart region: users, orders, mean order cost, instalment and promo shares, share of users who cancelled."""
     return build_region_stats(stored_user_features(spark, base_dir))
 
 
 def first_order_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly cohorts of 2023 first orders: size, orders, cost, rating, transfer use and mean lifetime."""
     return build_first_order_cohorts(stored_user_features(spark, base_dir))
 
 
 def order_cost_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact interpolated quartiles and 99th percentile of non-empty closed order costs."""
     t = load_tables(spark, base_dir)
     costs = closed_order_costs(t["ecom_orders"], t["order_items"])
     return quantiles(costs, "cost", [0.25, 0.5, 0.75, 0.99], value_col="cost")
 
 
 def order_cost_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sketch-based quartiles and 99th percentile of closed order costs, for very large tables."""
     t = load_tables(spark, base_dir)
     costs = closed_order_costs(t["ecom_orders"], t["order_items"])
     return approx_quantiles(costs, "cost", [0.25, 0.5, 0.75, 0.99], value_col="cost")
 
 
 def payment_installment_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sum and product of instalment counts over each order's payments; 0 and 0 without values."""
     t = load_tables(spark, base_dir)
     return build_installment_totals(t["ecom_orders"], t["order_payments"])
 
 
 def audit_score_scale(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each distinct raw review score beside its value on the 1-5 scale, with its review count."""
     return build_score_scale_audit(read_table(spark, base_dir, "order_reviews"))
 
 
 def audit_empty_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Closed orders without items, with how many such orders share their status."""
     t = load_tables(spark, base_dir)
     return build_empty_orders_audit(t["ecom_orders"], t["order_items"])
 
 
 def audit_multi_review_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Closed orders with more than one review row and the spread of their raw scores."""
     t = load_tables(spark, base_dir)
     return build_multi_review_audit(t["ecom_orders"], t["order_reviews"])
 
 
 def audit_unreviewed_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders of any status without a review row."""
     t = load_tables(spark, base_dir)
     return build_unreviewed_audit(t["ecom_orders"], t["order_reviews"])
 
 
 def audit_order_costs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cost distribution of non-empty closed orders: mean, median, extremes and counts per cost band."""
     t = load_tables(spark, base_dir)
     return build_order_cost_audit(t["ecom_orders"], t["order_items"])
 
 
 def audit_payment_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Closed orders paid in more than five payment rows, with their sequence range."""
     t = load_tables(spark, base_dir)
     return build_payment_sequence_audit(t["ecom_orders"], t["order_payments"])
 
 
 def audit_late_first_payment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Closed orders whose payment sequence does not start at 1."""
     t = load_tables(spark, base_dir)
     return build_late_first_payment_audit(t["ecom_orders"], t["order_payments"])
 
 
 def audit_unpaid_delivered(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delivered orders without a payment row."""
     t = load_tables(spark, base_dir)
     return build_unpaid_delivered_audit(t["ecom_orders"], t["order_payments"])

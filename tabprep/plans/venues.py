@@ -294,132 +294,163 @@ def venues_clean(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def venue_table_info(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows, and per column the type and non-null count, of the raw venue table."""
     return table_info(read_table(spark, base_dir, "venues"))
 
 
 def venue_missing_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Null count and percent per column of venues joined to prices, most missing first."""
     return missing_report(join_prices(*load(spark, base_dir)))
 
 
 def venue_text_describe(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count, distinct values, most frequent value and its count per text column of the cleaned venues."""
     return describe_text(stored_venues(spark, base_dir),
                          ["name", "category", "address", "district", "hours", "price"])
 
 
 def venue_name_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean, median, mode, maximum and minimum of the per-name row counts."""
     return frequency_report(stored_venues(spark, base_dir), "name")
 
 
 def venue_bill_kinds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bill text kinds by the label before the first colon, with counts."""
     return bill_kinds(stored_venues(spark, base_dir))
 
 
 def venue_sample_rows(spark: SparkSession, base_dir: str, n: int = 10, seed: int = 0) -> DataFrame:
+    """Exactly min(n, rows) venues, the same for the same seed whatever the partitioning."""
     v = stored_venues(spark, base_dir).select("id", "name", "category", "address")
     return sample_rows(v, n, "id", seed)
 
 
 def venue_flag_examples(spark: SparkSession, base_dir: str, n: int = 5, seed: int = 0) -> DataFrame:
+    """Up to five venues per round-the-clock flag value, to spot-check the flag."""
     v = stored_venues(spark, base_dir).select("id", "hours", "is_24_7")
     return per_group_sample(v, "is_24_7", n, "id", seed)
 
 
 def venue_dedup_first(spark: SparkSession, base_dir: str, keep: str = "first") -> DataFrame:
+    """The first or last listing per normalised name and address in stored row order."""
     return positional_dedup(read_table(spark, base_dir, "venues"), keep)
 
 
 def venue_dedup_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Members of duplicate (name, address) groups, marked kept or removed."""
     return dedup_audit_rows(*load(spark, base_dir))
 
 
 def venue_row_loss(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Venue rows before and after cleaning, rows removed and percent lost."""
     return row_loss(join_prices(*load(spark, base_dir)), stored_venues(spark, base_dir))
 
 
 def venue_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Venue counts and shares by category, by district, and by category in the centre."""
     return mix(stored_venues(spark, base_dir))
 
 
 def venue_chain_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Chain and independent shares overall and per category."""
     return chain_share(stored_venues(spark, base_dir))
 
 
 def venue_seat_bands(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per category: unknown, zero, under-five, ordinary and banquet-size seat counts and percents."""
     return seat_bands(stored_venues(spark, base_dir))
 
 
 def venue_seat_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per category: seat median, mode, quartiles and observed whiskers."""
     return seat_stats(stored_venues(spark, base_dir))
 
 
 def venue_size_classes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each venue as take-away, ordinary or large by seats against its category's upper quartile."""
     return size_classes(stored_venues(spark, base_dir))
 
 
 def venue_seat_class_compare(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per category: seat median and mode over all venues and over ordinary-size venues."""
     return seat_class_compare(stored_venues(spark, base_dir))
 
 
 def venue_seat_impute(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Missing seats filled with the rounded (category, district) median, else 0."""
     return seat_impute(stored_venues(spark, base_dir))
 
 
 def venue_rating_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per category: rating count, mean, deviation, quartiles, range and IQR."""
     v = stored_venues(spark, base_dir)
     return describe_by(v.where(F.col("rating").isNotNull()), "rating", ["category"])
 
 
 def venue_rating_by_price(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean rating and venues per price class in price order, unknown price last."""
     return rating_by_price(stored_venues(spark, base_dir))
 
 
 def venue_rating_by_district(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean rating and venues per district, best first, unknown district last."""
     return rating_by_district(stored_venues(spark, base_dir))
 
 
 def venue_rating_bands(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Within each category, the share of venues in each rating band."""
     return rating_bands(stored_venues(spark, base_dir))
 
 
 def venue_top_chains(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 15 largest chains by outlets with rating, modal price class and mean bill."""
     return top_chains(stored_venues(spark, base_dir))
 
 
 def venue_bills_long(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean and median bill by district and by distance from the centre, long form."""
     return bills_long(stored_venues(spark, base_dir))
 
 
 def venue_bill_box_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Box-plot statistics of the mean bill by distance, and by category in the centre."""
     return bill_box_stats(stored_venues(spark, base_dir))
 
 
 def venue_price_repair(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bills parsed from text and filled from the price class; missing classes filled from bills."""
     return price_repair(stored_venues(spark, base_dir))
 
 
 def venue_rating_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pearson correlation of rating with each numeric venue feature."""
     return pearson_with(stored_venues(spark, base_dir), "rating", SEAT_FEATURES)
 
 
 def venue_rating_fit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Least-squares line of rating on seats and on mean bill, with r."""
     return rating_fit(stored_venues(spark, base_dir))
 
 
 def venue_rating_moments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bias-corrected skewness and excess kurtosis of ratings."""
     return shape_moments(stored_venues(spark, base_dir), "rating")
 
 
 def venue_seat_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Venues whose seats lie outside their category's box-plot fences."""
     v = stored_venues(spark, base_dir).where(F.col("category").isNotNull())
     return outlier_rows(v.select("id", "category", F.col("seats").cast("int").alias("seats")),
                         "seats", ["category"]).select("id", "category", "seats")
 
 
 def venue_phik_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """phi_k between venue features, seats the only interval column."""
     return phik_matrix(stored_venues(spark, base_dir), PHIK_COLUMNS, interval_cols=["seats"])
 
 
 def venue_rating_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Venue features ranked by phi_k with rating."""
     return target_association(stored_venues(spark, base_dir), "rating", PHIK_COLUMNS,
                               interval_cols=["seats"])
 
@@ -434,4 +465,5 @@ def price_distance_crosstab(v: DataFrame) -> DataFrame:
 
 
 def venue_price_distance_crosstab(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each price class among priced venues per distance class."""
     return price_distance_crosstab(stored_venues(spark, base_dir))
