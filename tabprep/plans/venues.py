@@ -30,8 +30,8 @@ from tabprep.operators.association import phik_matrix, target_association
 from tabprep.operators.cleaning import (best_row_key, dedup_audit, dedup_best, dedup_positional,
                                         impute_group_median, impute_nearest_class, row_loss, size_class)
 from tabprep.operators.profiling import missing_report, table_info
-from tabprep.operators.stats import (box_stats, describe_by, describe_text, linear_fit, outlier_rows,
-                                     pearson_with, shape_moments)
+from tabprep.operators.stats import (box_stats, describe_by, describe_text, histogram, kde, linear_fit,
+                                     outlier_rows, pearson_with, shape_moments)
 from tabprep.sources.sinks import assert_row_count, assert_unique, stored_table
 from tabprep.sources.tables import read_table
 
@@ -467,3 +467,20 @@ def price_distance_crosstab(v: DataFrame) -> DataFrame:
 def venue_price_distance_crosstab(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of each price class among priced venues per distance class."""
     return price_distance_crosstab(stored_venues(spark, base_dir))
+
+
+def venue_rating_histogram(spark: SparkSession, base_dir: str, bins: int = 40) -> DataFrame:
+    """Equal-width histogram of all venue ratings in 40 bins, the bars under the rating density curve."""
+    return histogram(stored_venues(spark, base_dir), "rating", bins)
+
+
+def venue_rating_kde(spark: SparkSession, base_dir: str, points: int = 1000) -> DataFrame:
+    """Gaussian kernel density of all venue ratings (Scott bandwidth) on evenly spaced points."""
+    v = stored_venues(spark, base_dir).withColumn("__all", F.lit(1))
+    return kde(v, "rating", "__all", points).drop("__all")
+
+
+def venue_seat_histograms(spark: SparkSession, base_dir: str, bins: int = 20) -> DataFrame:
+    """Per category, an equal-width histogram of seats in 20 bins over the category's own range."""
+    v = stored_venues(spark, base_dir).where(F.col("category").isNotNull())
+    return histogram(v, "seats", bins, ["category"])
