@@ -6,7 +6,6 @@ column, all in one job), unpivoted into one row per column afterwards.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

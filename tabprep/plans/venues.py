@@ -27,7 +27,7 @@ from tabprep.operators.aggregates import (band_counts, compare_subset_stats, fre
                                           per_group_sample,
                                           sample_rows, share_within_group, union_all)
 from tabprep.operators.association import phik_matrix, target_association
-from tabprep.operators.cleaning import (best_row_key, dedup_audit, dedup_best, dedup_positional,
+from tabprep.operators.cleaning import (dedup_audit, dedup_best, dedup_positional,
                                         impute_group_median, impute_nearest_class, row_loss, size_class)
 from tabprep.operators.profiling import missing_report, table_info
 from tabprep.operators.stats import (box_stats, describe_by, describe_text, histogram, kde, linear_fit,
