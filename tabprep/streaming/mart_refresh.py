@@ -61,34 +61,90 @@ def completed_versions(spark: SparkSession, path: str) -> list[int]:
     return sorted(out)
 
 
+# Landed copies of the input: (landing name, source table, bucketing key). Buyer
+# accounts are kept twice and orders twice so each lookup below reads only the
+# buckets of its keys; the extra copies are narrow.
+LANDINGS = (
+    ("users_by_buyer", "ecom_users", "buyer_id"),
+    ("users_by_user", "ecom_users", "user_id"),
+    ("orders_by_buyer", "ecom_orders", "buyer_id"),
+    ("orders_by_id", "ecom_orders", "order_id"),
+    ("order_items", "order_items", "order_id"),
+    ("order_payments", "order_payments", "order_id"),
+    ("order_reviews", "order_reviews", "order_id"),
+)
+
+
+def _columns(table: str) -> list[str]:
+    return [c.split()[0] for c in mkt.INPUT_SCHEMAS[table].split(", ")]
+
+
+def _wide_schema() -> str:
+    """Every input column once (shared names have one type), for the landed rows of all tables."""
+    seen, out = set(), []
+    for table in TABLES:
+        for field in mkt.INPUT_SCHEMAS[table].split(", "):
+            name = field.split()[0]
+            if name not in seen:
+                seen.add(name)
+                out.append(field)
+    return ", ".join(out)
+
+
+def bucket_of(col: str, buckets: int):
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+
+
 class MartRefresh:
     """State and per-batch logic of the incremental mart.
 
     ``state_dir`` holds the landed input rows, the region counts and the mart
-    versions; it must be shared storage on a cluster.
+    versions; it must be shared storage on a cluster. Landed rows are stored
+    under ``batch=<id>/landing=<copy>/bucket=<hash of key>``, so a lookup by a set of keys
+    reads only the buckets those keys hash to (partition pruning), and a
+    micro-batch that touches few users reads little of the history.
     """
 
-    def __init__(self, spark: SparkSession, state_dir: str, k_regions: int = 3):
+    def __init__(self, spark: SparkSession, state_dir: str, k_regions: int = 3, buckets: int = 16):
         self.spark = spark
         self.state_dir = state_dir
         self.k = k_regions
+        self.buckets = buckets
+        self.keys = {name: key for name, _, key in LANDINGS}
+        self.sources = {name: table for name, table, _ in LANDINGS}
+        self.history = True
 
     def path(self, *parts: str) -> str:
         return os.path.join(self.state_dir, *parts)
 
     # ---------------------------------------------------------- reads
 
-    def landed(self, table: str, batch_id: int, only_new: bool = False, before: bool = False) -> DataFrame:
-        schema = mkt.INPUT_SCHEMAS[table]
-        df = (self.spark.read.schema(f"{schema}, batch BIGINT")
-              .option("basePath", self.path("landed", table)).parquet(self.path("landed", table)))
+    def landed(self, landing: str, batch_id: int, only_new: bool = False, before: bool = False,
+               keys: DataFrame | None = None) -> DataFrame:
+        """Landed rows up to ``batch_id`` (or only its own, or only earlier ones).
+
+        With ``keys`` (a one-column frame of key values) only their buckets
+        are read and only matching rows are kept.
+        """
+        root = self.path("landed")
+        df = (self.spark.read.schema(f"{_wide_schema()}, batch BIGINT, landing STRING, bucket INT")
+              .option("basePath", root).parquet(root).where(F.col("landing") == landing))
+        df = df.select(*_columns(self.sources[landing]), "batch", "bucket")
         if only_new:
             df = df.where(F.col("batch") == batch_id)
         elif before:
             df = df.where(F.col("batch") < batch_id)
         else:
             df = df.where(F.col("batch") <= batch_id)
-        return df.drop("batch")
+        if keys is not None:
+            key = self.keys[landing]
+            values = keys.select(F.col(keys.columns[0]).alias(key)).where(F.col(key).isNotNull()).distinct()
+            if self.history:
+                # At most ``buckets`` small integers reach the driver.
+                hit = [r[0] for r in values.select(bucket_of(key, self.buckets)).distinct().collect()]
+                df = df.where(F.col("bucket").isin(hit))
+            df = df.join(values, key, "left_semi")
+        return df.drop("batch", "bucket")
 
     def version_before(self, name: str, batch_id: int) -> int | None:
         done = [v for v in completed_versions(self.spark, self.path(name)) if v < batch_id]
@@ -106,18 +162,30 @@ class MartRefresh:
     # ---------------------------------------------------------- one batch
 
     def land(self, batch: DataFrame, batch_id: int) -> None:
-        for table in TABLES:
-            cols = [c.split()[0] for c in mkt.INPUT_SCHEMAS[table].split(", ")]
-            rows = batch.where(F.col(TABLE_TAG) == table).select(*cols)
-            rows.write.mode("overwrite").parquet(self.path("landed", table, f"batch={batch_id}"))
+        """Write the batch's rows of every landing in one job, one file per (landing, bucket)."""
+        parts = [batch.where(F.col(TABLE_TAG) == table)
+                 .select(*_columns(table), F.lit(landing).alias("landing"),
+                         bucket_of(key, self.buckets).alias("bucket"))
+                 for landing, table, key in LANDINGS]
+        rows = parts[0]
+        for p in parts[1:]:
+            rows = rows.unionByName(p, allowMissingColumns=True)
+        (rows.repartition("landing", "bucket").write.mode("overwrite").partitionBy("landing", "bucket")
+         .parquet(self.path("landed", f"batch={batch_id}")))
 
     def region_counts(self, batch_id: int) -> DataFrame:
-        users_all = self.landed("ecom_users", batch_id)
-        users_new = self.landed("ecom_users", batch_id, only_new=True)
-        orders_new = self.landed("ecom_orders", batch_id, only_new=True)
-        orders_old = self.landed("ecom_orders", batch_id, before=True)
-        delta = (mkt.closed_orders_with_users(users_all, orders_new).select("region")
-                 .unionByName(mkt.closed_orders_with_users(users_new, orders_old).select("region"))
+        """Closed orders per region after this batch, from the previous counts and a delta.
+
+        The delta joins new orders to all buyer accounts and earlier orders to
+        new accounts, so every order is counted once, when the later of the
+        order and its account arrives.
+        """
+        users_new = self.landed("users_by_buyer", batch_id, only_new=True)
+        orders_new = self.landed("orders_by_buyer", batch_id, only_new=True)
+        users_for_new = self.landed("users_by_buyer", batch_id, keys=orders_new.select("buyer_id"))
+        orders_for_new = self.landed("orders_by_buyer", batch_id, before=True, keys=users_new.select("buyer_id"))
+        delta = (mkt.closed_orders_with_users(users_for_new, orders_new).select("region")
+                 .unionByName(mkt.closed_orders_with_users(users_new, orders_for_new).select("region"))
                  .groupBy("region").agg(F.count(F.lit(1)).alias("closed_orders")))
         prev = self.version_before("regions", batch_id)
         if prev is not None:
@@ -134,30 +202,33 @@ class MartRefresh:
         return [r["region"] for r in rows]
 
     def affected_users(self, batch_id: int, entering: list) -> DataFrame:
-        users_all = self.landed("ecom_users", batch_id)
-        orders_all = self.landed("ecom_orders", batch_id)
-        keys = [self.landed("ecom_users", batch_id, only_new=True).select("user_id")]
-        new_orders = self.landed("ecom_orders", batch_id, only_new=True).select("buyer_id")
-        keys.append(new_orders.join(users_all, "buyer_id").select("user_id"))
+        """Users whose mart rows can change in this batch, stored for the batch."""
+        keys = [self.landed("users_by_buyer", batch_id, only_new=True).select("user_id")]
+        new_orders = self.landed("orders_by_buyer", batch_id, only_new=True).select("buyer_id")
+        keys.append(self.landed("users_by_buyer", batch_id, keys=new_orders).select("user_id"))
         child_ids = None
         for t in CHILD_TABLES:
             ids = self.landed(t, batch_id, only_new=True).select("order_id")
             child_ids = ids if child_ids is None else child_ids.unionByName(ids)
-        touched = orders_all.join(child_ids.distinct(), "order_id", "left_semi").select("buyer_id")
-        keys.append(touched.join(users_all, "buyer_id").select("user_id"))
+        touched = self.landed("orders_by_id", batch_id, keys=child_ids).select("buyer_id")
+        keys.append(self.landed("users_by_buyer", batch_id, keys=touched).select("user_id"))
         if entering:
-            keys.append(users_all.where(F.col("region").isin(*[r for r in entering if r is not None]))
+            regions = [r for r in entering if r is not None]
+            keys.append(self.landed("users_by_user", batch_id).where(F.col("region").isin(*regions))
                         .select("user_id"))
         out = keys[0]
         for k in keys[1:]:
             out = out.unionByName(k)
-        return out.where(F.col("user_id").isNotNull()).distinct()
+        out = out.where(F.col("user_id").isNotNull()).distinct()
+        out.write.mode("overwrite").parquet(self.path("affected", f"batch={batch_id}"))
+        return self.spark.read.parquet(self.path("affected", f"batch={batch_id}"))
 
     def rebuild(self, batch_id: int, affected: DataFrame, regions: list) -> DataFrame:
-        users = self.landed("ecom_users", batch_id).join(affected, "user_id", "left_semi")
-        orders = self.landed("ecom_orders", batch_id).join(users.select("buyer_id"), "buyer_id", "left_semi")
+        """Mart rows of the affected users, from the buckets their keys hash to."""
+        users = self.landed("users_by_user", batch_id, keys=affected.select("user_id"))
+        orders = self.landed("orders_by_buyer", batch_id, keys=users.select("buyer_id"))
         ids = orders.select("order_id")
-        children = {t: self.landed(t, batch_id).join(ids, "order_id", "left_semi") for t in CHILD_TABLES}
+        children = {t: self.landed(t, batch_id, keys=ids) for t in CHILD_TABLES}
         region_df = self.spark.createDataFrame([(r,) for r in regions], "region STRING")
         return mkt.build_user_features(users, orders, children["order_items"], children["order_payments"],
                                        children["order_reviews"], regions=region_df)
@@ -169,6 +240,9 @@ class MartRefresh:
         finally:
             batch.unpersist()
         prev_regions = self.version_before("regions", batch_id)
+        # Without an earlier version every landed row is this batch's, so
+        # key lookups need no bucket pruning.
+        self.history = prev_regions is not None
         before = self.top(self.read_version("regions", prev_regions) if prev_regions is not None else None)
         now = self.top(self.region_counts(batch_id))
         leaving = [r for r in before if r not in now]
