@@ -208,13 +208,18 @@ def density_histogram(df: DataFrame, col: str, width: float, by: str) -> DataFra
         F.try_divide(F.col("rows").cast("double"), F.col("__in") * F.lit(float(width))).alias("density"))
 
 
-def kde(df: DataFrame, col: str, by: str, points: int = 1000) -> DataFrame:
+def kde(df: DataFrame, col: str, by: str, points: int = 1000, bin_width: float | None = None) -> DataFrame:
     """Gaussian kernel density per group on ``points`` evenly spaced points.
 
     Bandwidth ``s * n^(-1/5)`` (Scott's rule); the grid spans half a range
     beyond each end. Values are first reduced to (value, count) per group, so
     the kernel sum costs distinct values times grid points; the grid and the
     distinct values are joined on the group and summed in parallel.
+
+    For a continuous column with very many distinct values, ``bin_width``
+    snaps values to the nearest multiple of it before counting (the moments
+    and range still come from the exact values), which bounds the distinct
+    values by range / bin_width at a kernel error below bin_width / 2.
     """
     x = F.col(col).cast("double")
     src = df.where(x.isNotNull() & F.col(by).isNotNull()).select(F.col(by), x.alias("__x"))
@@ -228,7 +233,9 @@ def kde(df: DataFrame, col: str, by: str, points: int = 1000) -> DataFrame:
     grid = stats.select(by, "__n", "__h", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point_index"),
                         start.alias("__start"), step.alias("__step"))
     grid = grid.withColumn("x", F.col("__start") + F.col("point_index") * F.col("__step"))
-    values = src.groupBy(by, "__x").agg(F.count(F.lit(1)).alias("__c"))
+    snapped = src if bin_width is None else src.withColumn(
+        "__x", F.round(F.col("__x") / F.lit(float(bin_width))) * F.lit(float(bin_width)))
+    values = snapped.groupBy(by, "__x").agg(F.count(F.lit(1)).alias("__c"))
     pair = grid.join(values, by, "inner")
     z = (F.col("x") - F.col("__x")) / F.col("__h")
     phi = F.exp(-0.5 * z * z) / math.sqrt(2 * math.pi)

@@ -157,6 +157,10 @@ def test_kde_integrates_to_one(spark):
         assert abs(np.trapezoid(grp["density"], grp["x"]) - 1.0) < 0.01
     const = spark.createDataFrame([(0, 5.0), (0, 5.0)], "g int, a double")
     assert kde(const, "a", "g").count() == 0
+    cont = spark.createDataFrame(pd.DataFrame({"g": 0, "a": rng.normal(0, 1, 2000)}))
+    exact = kde(cont, "a", "g", 200).toPandas().sort_values("point_index")
+    snapped = kde(cont, "a", "g", 200, bin_width=0.01).toPandas().sort_values("point_index")
+    assert np.abs(exact["density"].to_numpy() - snapped["density"].to_numpy()).max() < 0.01
 
 
 def test_phik_limits_and_symmetry(spark):
