@@ -15,6 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
+def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Put the columns of a one-row frame (a global aggregate) on every row of ``df``.
+
+    The right side is cut to one row and broadcast, so this is a map-side
+    lookup of a single row: it forms no row pairs and needs no shuffle.
+    """
+    return df.crossJoin(F.broadcast(one_row.limit(1)))
+
+
 def value_counts(df: DataFrame, col: str, dropna: bool = True, normalize: bool = True,
                  count_col: str = "count", share_col: str = "share") -> DataFrame:
     """Rows per value of ``col`` and the value's share of all counted rows."""
@@ -23,7 +32,7 @@ def value_counts(df: DataFrame, col: str, dropna: bool = True, normalize: bool =
     if not normalize:
         return counts
     total = src.agg(F.count(F.lit(1)).alias("__total"))
-    return (counts.crossJoin(total)
+    return (attach_row(counts, total)
             .withColumn(share_col, F.col(count_col) / F.col("__total")).drop("__total"))
 
 
@@ -81,7 +90,7 @@ def metric_vs_overall(df: DataFrame, by: str, value: str, agg: str = "mean",
     overall = df.agg(fn(value).alias(overall_col))
     per = (df.where(F.col(by).isNotNull()).groupBy(by)
            .agg(F.count(F.lit(1)).alias(count_col), fn(value).alias(metric_col)))
-    return per.crossJoin(overall)
+    return attach_row(per, overall)
 
 
 def category_means(df: DataFrame, by: str, value: str, label_col: str,

@@ -28,6 +28,8 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 from pyspark import cloudpickle
 
+from tabprep.operators.aggregates import attach_row
+
 # The inversion runs in Python workers; shipping this module's functions by
 # value lets workers run it without the package being installed on them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -126,7 +128,7 @@ def categorise(df: DataFrame, cols: Sequence[str], interval_cols: Sequence[str],
         return out.select(*[F.col(c).cast("string").alias(c) for c in cols])
     rng = out.agg(*[F.min(F.col(c).cast("double")).alias(f"__lo_{i}") for i, c in enumerate(interval_cols)],
                   *[F.max(F.col(c).cast("double")).alias(f"__hi_{i}") for i, c in enumerate(interval_cols)])
-    out = out.crossJoin(rng)
+    out = attach_row(out, rng)
     exprs = []
     for c in cols:
         if c in interval_cols:

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabprep.operators.aggregates import attach_row
+
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
                    how: str = "inner") -> DataFrame:
@@ -90,7 +92,7 @@ def impute_nearest_class(df: DataFrame, label: str, value: str, signed: bool = F
     medians = (df.where(F.col(label).isNotNull() & F.col(value).isNotNull())
                .groupBy(label).agg(F.median(value).alias("m"))
                .agg(F.collect_list(F.struct(F.col("m"), F.col(label).alias("l"))).alias("__classes")))
-    joined = df.crossJoin(F.broadcast(medians))
+    joined = attach_row(df, medians)
     v = F.col(value)
     dist = (lambda s: s["m"] - v) if signed else (lambda s: F.abs(v - s["m"]))
     scored = F.transform(F.col("__classes"), lambda s: F.struct(dist(s).alias("d"), s["l"].alias("l")))
@@ -181,7 +183,7 @@ def row_loss(before: DataFrame, after: DataFrame) -> DataFrame:
     """One row: rows before, after, removed, and the percent lost (half to even, 2 dp)."""
     b = before.agg(F.count(F.lit(1)).alias("rows_before"))
     a = after.agg(F.count(F.lit(1)).alias("rows_after"))
-    out = b.crossJoin(a)
+    out = attach_row(b, a)
     removed = F.col("rows_before") - F.col("rows_after")
     return out.select(
         "rows_before", "rows_after", removed.alias("rows_removed"),

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tabprep.operators.aggregates import attach_row
+
 
 def _keep_nonnull(df: DataFrame, *cols: str) -> DataFrame:
     cond = None
@@ -66,7 +68,7 @@ def _describe(df: DataFrame, col: str, keys: Sequence[str]) -> DataFrame:
     src = _keep_nonnull(df, col, *keys)
     moments = src.groupBy(*keys).agg(*describe_aggs(col))
     q = quartiles(src, col, keys)
-    out = moments.crossJoin(q) if not keys else moments.join(q, list(keys), "left")
+    out = attach_row(moments, q) if not keys else moments.join(q, list(keys), "left")
     return out.select(*keys, "count", "mean", "std", "min", "q1", "median", "q3", "max",
                       (F.col("q3") - F.col("q1")).alias("iqr"))
 
@@ -109,7 +111,7 @@ def iqr_fences(df: DataFrame, col: str, by: Sequence[str] = (), coeff: float = 1
     src = _keep_nonnull(df, col, *by)
     rng = src.groupBy(*by).agg(F.min(x).alias("__min"), F.max(x).alias("__max"))
     q = quartiles(src, col, by)
-    agg = rng.crossJoin(q) if not by else rng.join(q, list(by), "inner")
+    agg = attach_row(rng, q) if not by else rng.join(q, list(by), "inner")
     q1, q3 = F.col("q1"), F.col("q3")
     lo, hi = q1 - coeff * (q3 - q1), q3 + coeff * (q3 - q1)
     if clamp:
@@ -122,7 +124,7 @@ def outlier_rows(df: DataFrame, col: str, by: Sequence[str] = (), coeff: float =
     """Rows whose ``col`` lies outside their group's fences."""
     fences = iqr_fences(df, col, by, coeff)
     x = F.col(col)
-    src = df.crossJoin(fences) if not by else df.join(fences, list(by), "inner")
+    src = attach_row(df, fences) if not by else df.join(fences, list(by), "inner")
     return (src.where((x < F.col("lower_fence")) | (x > F.col("upper_fence")))
             .drop("q1", "q3", "iqr", "lower_fence", "upper_fence"))
 
@@ -137,7 +139,7 @@ def box_stats(df: DataFrame, col: str, by: Sequence[str] = (), coeff: float = 1.
     x = F.col(col).cast("double")
     src = _keep_nonnull(df, col, *by).select(*by, x.alias("__x"))
     q = quartiles(src, "__x", by).withColumn("iqr", F.col("q3") - F.col("q1"))
-    joined = src.crossJoin(q) if not by else src.join(q, list(by), "inner")
+    joined = attach_row(src, q) if not by else src.join(q, list(by), "inner")
     lo = F.col("q1") - coeff * F.col("iqr")
     hi = F.col("q3") + coeff * F.col("iqr")
     wh = joined.groupBy(*by, "q1", "median", "q3", "iqr").agg(
@@ -155,7 +157,7 @@ def histogram(df: DataFrame, col: str, bins: int, by: Sequence[str] = ()) -> Dat
     src = _keep_nonnull(df, col, *by).select(*by, x.alias("__x"))
     rng = src.groupBy(*by).agg(F.min("__x").alias("__lo"), F.max("__x").alias("__hi"))
     rng = rng.withColumn("__w", (F.col("__hi") - F.col("__lo")) / bins)
-    joined = src.crossJoin(rng) if not by else src.join(rng, list(by), "inner")
+    joined = attach_row(src, rng) if not by else src.join(rng, list(by), "inner")
     idx = F.when(F.col("__w") == 0, F.lit(0)).otherwise(
         F.least(F.floor((F.col("__x") - F.col("__lo")) / F.col("__w")), F.lit(bins - 1))).cast("int")
     counts = joined.groupBy(*by, idx.alias("bin_index")).agg(F.count(F.lit(1)).alias("rows"))
@@ -185,7 +187,7 @@ def density_histogram(df: DataFrame, col: str, width: float, by: str) -> DataFra
     n_edges = F.floor((hi1 - lo) / F.lit(width)).cast("int") + 1
     rng = rng.select(lo.alias("__lo"), n_edges.alias("__ne"))
     rng = rng.withColumn("__nb", F.col("__ne") - 1).where(F.col("__nb") >= 1)
-    joined = src.crossJoin(rng)
+    joined = attach_row(src, rng)
     raw = F.floor((F.col("__x") - F.col("__lo")) / F.lit(width)).cast("int")
     last_edge = F.col("__lo") + F.col("__nb") * F.lit(width)
     idx = (F.when((F.col("__x") < F.col("__lo")) | (F.col("__x") > last_edge), F.lit(None))
@@ -194,7 +196,7 @@ def density_histogram(df: DataFrame, col: str, width: float, by: str) -> DataFra
     counts = (joined.withColumn("bin_index", idx).where(F.col("bin_index").isNotNull())
               .groupBy(by, "bin_index").agg(F.count(F.lit(1)).alias("rows")))
     groups = src.select(by).where(F.col(by).isNotNull()).distinct()
-    grid = groups.crossJoin(rng).select(
+    grid = attach_row(groups, rng).select(
         by, "__lo", F.explode(F.sequence(F.lit(0), F.col("__nb") - 1)).alias("bin_index"))
     out = grid.join(counts, [by, "bin_index"], "left").withColumn(
         "rows", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint"))
@@ -248,7 +250,7 @@ def shape_moments(df: DataFrame, col: str) -> DataFrame:
     """n, bias-corrected sample skewness and excess kurtosis (as pandas computes them)."""
     x = F.col(col).cast("double")
     agg = df.where(x.isNotNull()).agg(F.count(x).alias("n"), F.avg(x).alias("__m"))
-    centred = df.where(x.isNotNull()).crossJoin(agg).select(
+    centred = attach_row(df.where(x.isNotNull()), agg).select(
         "n", (x - F.col("__m")).alias("__d"))
     mom = centred.groupBy("n").agg(F.avg(F.pow("__d", 2)).alias("m2"),
                                    F.avg(F.pow("__d", 3)).alias("m3"),
@@ -328,7 +330,7 @@ def bounded_quantiles(df: DataFrame, col: str, ps: Sequence[float], by: Sequence
         return quantiles_in_memory(src, "__x", ps, by, p_col, value_col)
 
     def attach(frame: DataFrame, groups: DataFrame) -> DataFrame:
-        return frame.crossJoin(groups) if not by else frame.join(groups, by, "inner")
+        return attach_row(frame, groups) if not by else frame.join(groups, by, "inner")
 
     small = attach(src, counts.where(F.col("__n") < accuracy).select(*by) if by else
                    counts.where(F.col("__n") < accuracy).select(F.lit(1).alias("__one")))

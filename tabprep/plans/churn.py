@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabprep.operators.aggregates import crosstab, per_group_sample
+from tabprep.operators.aggregates import attach_row, crosstab, per_group_sample
 from tabprep.operators.association import phik_matrix, target_association
 from tabprep.operators.schema import downcast_integers, integral_bounds, snake_case_columns
 from tabprep.operators.stats import describe_numeric, histogram, kde, outlier_rows
@@ -88,7 +88,7 @@ def churn_by_feature(df: DataFrame, features=SEGMENT_FEATURES) -> DataFrame:
     per = long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("clients"),
                                                F.avg("__c").alias("churn_rate"))
     overall = df.agg(F.avg(F.col("churn").cast("double")).alias("overall_rate"))
-    return per.crossJoin(overall)
+    return attach_row(per, overall)
 
 
 def density_profiles(df: DataFrame, widths=DENSITY_WIDTHS, by: str = "churn") -> DataFrame:
@@ -114,8 +114,8 @@ def density_profiles(df: DataFrame, widths=DENSITY_WIDTHS, by: str = "churn") ->
            .otherwise(F.floor((x - F.col("__lo")) / F.col("__w")).cast("int")))
     counts = (joined.withColumn("bin_index", idx).where(F.col("bin_index").isNotNull())
               .groupBy("feature", by, "bin_index").agg(F.count(F.lit(1)).alias("rows")))
-    groups = long.select(by).where(F.col(by).isNotNull()).distinct()
-    grid = rng.crossJoin(groups).select(
+    groups = long.select("feature", by).where(F.col(by).isNotNull()).distinct()
+    grid = rng.join(groups, "feature", "inner").select(
         "feature", by, "__w", "__lo",
         F.explode(F.sequence(F.lit(0), F.col("__nb") - 1)).alias("bin_index"))
     out = grid.join(counts, ["feature", by, "bin_index"], "left").withColumn(

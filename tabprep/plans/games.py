@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabprep.functions.numeric import cut
-from tabprep.operators.aggregates import frequency_report
+from tabprep.operators.aggregates import attach_row, frequency_report
 from tabprep.operators.cleaning import dedup_best, duplicate_rows, impute_group_mean, row_loss
 from tabprep.operators.profiling import missing_report
 from tabprep.operators.schema import parse_typed_text
@@ -91,7 +91,7 @@ def score_bands(games: DataFrame) -> DataFrame:
         F.struct(F.lit("critic").alias("score_kind"), critic.alias("band")))).alias("s")).select("s.*")
     counts = long.groupBy("score_kind", "band").agg(F.count(F.lit(1)).alias("games"))
     total = period.agg(F.count(F.lit(1)).alias("__n"))
-    return counts.crossJoin(total).select("score_kind", "band", "games",
+    return attach_row(counts, total).select("score_kind", "band", "games",
                                           (F.col("games") / F.col("__n")).alias("share"))
 
 
@@ -104,7 +104,7 @@ def top_platforms(games: DataFrame, k: int = 7) -> DataFrame:
 def genre_profile(games: DataFrame) -> DataFrame:
     counts = games.groupBy("genre").agg(F.count(F.lit(1)).alias("rows"))
     total = games.agg(F.count(F.lit(1)).alias("__n"))
-    return counts.crossJoin(total).select(
+    return attach_row(counts, total).select(
         "genre", "rows", F.bround(100.0 * F.col("rows") / F.col("__n"), 2).alias("percent"))
 
 

@@ -28,7 +28,7 @@ from pyspark.sql.window import Window
 
 from tabprep.functions.dates import date_span, duration_label, month_label, seconds_between
 from tabprep.functions.numeric import case_segment, percent_label, rescale_score, round_half_up, int_div
-from tabprep.operators.aggregates import weighted_mean
+from tabprep.operators.aggregates import attach_row, weighted_mean
 from tabprep.operators.stats import approx_quantiles, quantiles
 from tabprep.sources.sinks import assert_unique, stored_table
 from tabprep.sources.tables import read_table
@@ -341,7 +341,7 @@ def build_order_cost_audit(orders: DataFrame, items: DataFrame) -> DataFrame:
             F.min(c).alias("min_cost"), F.max(c).alias("max_cost")]
     aggs += [F.count_if(rule(c)).alias(name) for name, rule in COST_BANDS.items()]
     median = quantiles(costs, "cost", [0.5], value_col="median_cost").select("median_cost")
-    out = costs.agg(*aggs).crossJoin(median)
+    out = attach_row(costs.agg(*aggs), median)
     return out.select("orders", "avg_cost", "median_cost", "min_cost", "max_cost", *COST_BANDS)
 
 

@@ -23,7 +23,7 @@ from pyspark.sql.window import Window
 
 from tabprep.functions.numeric import cut
 from tabprep.functions.text import contains_flag, keyword_class, normalize_text, range_midpoint, text_length_score, text_prefix
-from tabprep.operators.aggregates import (band_counts, compare_subset_stats, frequency_report, group_mode,
+from tabprep.operators.aggregates import (attach_row, band_counts, compare_subset_stats, frequency_report, group_mode,
                                           per_group_sample,
                                           sample_rows, share_within_group, union_all)
 from tabprep.operators.association import phik_matrix, target_association
@@ -127,7 +127,7 @@ def mix(v: DataFrame) -> DataFrame:
         src = df.where(F.col(col).isNotNull())
         counts = src.groupBy(F.col(col).alias("value")).agg(F.count(F.lit(1)).alias("venues"))
         total = src.agg(F.count(F.lit(1)).alias("__n"))
-        return counts.crossJoin(total).select(F.lit(name).alias("dimension"), "value", "venues",
+        return attach_row(counts, total).select(F.lit(name).alias("dimension"), "value", "venues",
                                               (F.col("venues") / F.col("__n")).alias("share"))
     return union_all([dim(v, "category", "category"), dim(v, "district", "district"),
                       dim(v.where(F.col("distance") == 0), "central_category", "category")])
@@ -208,9 +208,15 @@ def rating_bands(v: DataFrame) -> DataFrame:
         F.col("band").isNotNull())
     counts = banded.where(F.col("category").isNotNull()).groupBy("category", "band").agg(
         F.count(F.lit(1)).alias("__n"))
+    # The bands that occur are a subset of the fixed labels, so at most four values reach the driver.
+    present = [r["band"] for r in banded.select("band").distinct().collect()]
+    labels = [b for b in RATING_LABELS if b in present]
     cats = v.where(F.col("category").isNotNull()).select("category").distinct()
-    bands = banded.select("band").distinct()
-    grid = cats.crossJoin(bands).join(counts, ["category", "band"], "left").withColumn(
+    grid = cats.withColumn("band", F.explode(F.array(*[F.lit(b) for b in labels])) if labels
+                           else F.lit(None).cast("string"))
+    if not labels:
+        grid = grid.where(F.lit(False))
+    grid = grid.join(counts, ["category", "band"], "left").withColumn(
         "__n", F.coalesce(F.col("__n"), F.lit(0)))
     tot = Window.partitionBy("category")
     return grid.select("category", "band", F.coalesce(
