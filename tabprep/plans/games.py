@@ -24,7 +24,6 @@ from tabprep.operators.aggregates import attach_row, frequency_report
 from tabprep.operators.cleaning import dedup_best, duplicate_rows, impute_group_mean, row_loss
 from tabprep.operators.profiling import missing_report
 from tabprep.operators.schema import parse_typed_text
-from tabprep.sources.csv import DEFAULT_NULL_TOKENS
 from tabprep.sources.sinks import stored_table
 from tabprep.sources.tables import read_table
 
@@ -36,8 +35,10 @@ GAME_TYPES = {
     "na_sales": "double", "eu_sales": "double", "jp_sales": "double", "other_sales": "double",
     "critic_score": "bigint", "user_score": "double", "rating": "string",
 }
-# Text the export uses for a missing value, besides the usual defaults.
-GAME_NULL_TOKENS = ("tbd", "none", " ", "unknown")
+# Text the export uses for a missing value (after leading blanks are skipped),
+# and the usual missing markers.
+GAME_NULL_TOKENS = ("", "tbd", "none", "unknown")
+USUAL_NULL_MARKERS = ("NA", "N/A", "NaN", "null", "None")
 RELEASE_KEY = ["name", "platform", "year_of_release"]
 
 # Score bands: user scores on 0-10, critic scores on 0-100; labels low, middle, high.
@@ -49,8 +50,7 @@ PERIOD = (2000, 2013)
 
 def parse_games(raw: DataFrame) -> DataFrame:
     """Typed catalogue: leading blanks skipped, null tokens to null, bad numbers to null."""
-    tokens = tuple(GAME_NULL_TOKENS) + DEFAULT_NULL_TOKENS
-    return parse_typed_text(raw, GAME_TYPES, tokens).select(*GAME_TYPES)
+    return parse_typed_text(raw, GAME_TYPES, GAME_NULL_TOKENS + USUAL_NULL_MARKERS).select(*GAME_TYPES)
 
 
 def drop_broken(games: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 
-from tabprep.plans.games import GAME_NULL_TOKENS, GAME_TYPES, parse_games
+from tabprep.plans.games import GAME_NULL_TOKENS, GAME_TYPES, USUAL_NULL_MARKERS, parse_games
 from tabprep.sources.csv import csv_scan, csv_scan_typed
 from tabprep.sources.sinks import materialize
 
@@ -14,7 +14,8 @@ def test_typed_csv_matches_parsed_table(spark, sf001):
     raw = pq.read_table(os.path.join(sf001, "games_raw.parquet")).to_pandas()
     path = os.path.join(tempfile.mkdtemp(prefix="csv-test-"), "games.csv")
     raw.to_csv(path, index=False)
-    typed = csv_scan_typed(spark, path, GAME_TYPES, na_values=GAME_NULL_TOKENS)
+    typed = csv_scan_typed(spark, path, GAME_TYPES, na_values=GAME_NULL_TOKENS + USUAL_NULL_MARKERS,
+                           keep_default_na=False)
     parsed = parse_games(spark.read.parquet(os.path.join(sf001, "games_raw.parquet")))
     a = sorted(map(tuple, typed.select(*GAME_TYPES).collect()), key=str)
     b = sorted(map(tuple, parsed.collect()), key=str)
