@@ -8,6 +8,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 
@@ -26,7 +27,9 @@ def _norm(v):
         return None
     if isinstance(v, decimal.Decimal):
         return float(v)
-    if hasattr(v, "item") and not isinstance(v, (list, tuple, str)):
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(_norm(x) for x in v)
+    if hasattr(v, "item") and not isinstance(v, str):
         try:
             return _norm(v.item())
         except (ValueError, AttributeError):
