@@ -15,7 +15,9 @@ one checkpoint tracks all source offsets. Each micro-batch (``foreachBatch``):
 5. rebuilds those users' rows from the landed tables (semi-joined to the
    affected keys) and writes a new mart version: the previous version minus
    the affected users and minus regions that left the top three, plus the
-   rebuilt rows.
+   rebuilt rows. The mart is stored by bucket of ``user_id`` and only the
+   buckets holding affected users are rewritten; a small manifest records
+   which version holds each bucket.
 
 Every write goes to a path named by the batch id and is overwritten on
 replay, and every read takes the newest completed version older than the
@@ -95,6 +97,26 @@ def bucket_of(col: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
+MART_SCHEMA = ("user_id STRING, region STRING, first_order_ts TIMESTAMP_NTZ, last_order_ts TIMESTAMP_NTZ, "
+               "lifetime INT, total_orders BIGINT, avg_order_rating DOUBLE, num_orders_with_rating BIGINT, "
+               "num_canceled_orders BIGINT, canceled_orders_ratio DOUBLE, total_order_costs DECIMAL(38,2), "
+               "avg_order_cost DOUBLE, num_installment_orders BIGINT, num_orders_with_promo BIGINT, "
+               "used_money_transfer INT, used_installments INT, used_cancel INT")
+
+
+def written_buckets(spark: SparkSession, path: str) -> list[int]:
+    """Bucket numbers of the ``bucket=<n>`` folders under ``path``."""
+    fs, root, _ = _fs(spark, path)
+    if not fs.exists(root):
+        return []
+    out = []
+    for status in fs.listStatus(root):
+        m = re.fullmatch(r"bucket=(\d+)", status.getPath().getName())
+        if m:
+            out.append(int(m.group(1)))
+    return out
+
+
 class MartRefresh:
     """State and per-batch logic of the incremental mart.
 
@@ -153,11 +175,30 @@ class MartRefresh:
     def read_version(self, name: str, version: int) -> DataFrame:
         return self.spark.read.parquet(self.path(name, f"v={version}"))
 
+    def manifest(self, version: int | None) -> dict[int, int]:
+        """Mart bucket -> the batch whose version holds it (at most ``buckets`` rows)."""
+        if version is None:
+            return {}
+        rows = self.read_version("manifest", version).collect()
+        return {r["bucket"]: r["version"] for r in rows}
+
+    def read_mart(self, manifest: dict[int, int], buckets: set[int] | None = None) -> DataFrame:
+        """The mart rows of ``buckets`` (all by default) as the manifest places them."""
+        frames = [self.spark.read.schema(MART_SCHEMA).parquet(self.path("mart", f"v={v}", f"bucket={b}"))
+                  for b, v in sorted(manifest.items()) if buckets is None or b in buckets]
+        if not frames:
+            return self.spark.createDataFrame([], MART_SCHEMA)
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
+
     def current_mart(self) -> DataFrame:
-        done = completed_versions(self.spark, self.path("mart"))
+        """The newest completed mart."""
+        done = completed_versions(self.spark, self.path("manifest"))
         if not done:
-            raise ValueError(f"no completed mart version under {self.path('mart')}")
-        return self.read_version("mart", done[-1])
+            raise ValueError(f"no completed mart version under {self.path('manifest')}")
+        return self.read_mart(self.manifest(done[-1]))
 
     # ---------------------------------------------------------- one batch
 
@@ -249,15 +290,33 @@ class MartRefresh:
         entering = [r for r in now if r not in before]
         affected = self.affected_users(batch_id, entering)
         rebuilt = self.rebuild(batch_id, affected, now)
-        prev_mart = self.version_before("mart", batch_id)
-        if prev_mart is not None:
-            kept = self.read_version("mart", prev_mart).join(affected, "user_id", "left_anti")
-            if leaving:
-                kept = kept.where(~F.col("region").isin(*[r for r in leaving if r is not None]))
-            mart = kept.unionByName(rebuilt)
-        else:
-            mart = rebuilt
-        mart.write.mode("overwrite").parquet(self.path("mart", f"v={batch_id}"))
+        self.write_mart(batch_id, affected, rebuilt, leaving)
+
+    def write_mart(self, batch_id: int, affected: DataFrame, rebuilt: DataFrame, leaving: list) -> None:
+        """Rewrite only the mart buckets this batch touches, then publish a manifest.
+
+        The mart is stored by bucket of ``user_id``. A bucket is touched when
+        it holds an affected user, or by every batch in which a region leaves
+        the top three. Untouched buckets stay where the previous manifest
+        points; the new manifest is written last, so a reader sees either the
+        old or the new mart, never a half-written one.
+        """
+        prev = self.manifest(self.version_before("manifest", batch_id))
+        touched = {r[0] for r in affected.select(bucket_of("user_id", self.buckets)).distinct().collect()}
+        if leaving:
+            touched |= set(prev)
+        kept = self.read_mart(prev, touched).join(affected, "user_id", "left_anti")
+        if leaving:
+            kept = kept.where(~F.col("region").isin(*[r for r in leaving if r is not None]))
+        rows = kept.unionByName(rebuilt.select(*mkt.MART_COLUMNS))
+        target = self.path("mart", f"v={batch_id}")
+        (rows.withColumn("bucket", bucket_of("user_id", self.buckets)).repartition("bucket")
+         .write.mode("overwrite").partitionBy("bucket").parquet(target))
+        written = set(written_buckets(self.spark, target))
+        manifest = {b: v for b, v in prev.items() if b not in touched}
+        manifest.update({b: batch_id for b in written})
+        (self.spark.createDataFrame(sorted(manifest.items()), "bucket INT, version BIGINT").coalesce(1)
+         .write.mode("overwrite").parquet(self.path("manifest", f"v={batch_id}")))
 
 
 def input_streams(spark: SparkSession, sources: Mapping[str, tuple[str, str]],
