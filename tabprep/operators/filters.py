@@ -62,3 +62,24 @@ def partition_count(df: DataFrame, keys: Sequence[str], col: str = "count") -> D
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(col))
     from tabprep.operators.cleaning import null_safe_join
     return null_safe_join(df, counts, keys)
+
+
+def sort_rows(df: DataFrame, keys: Sequence[str], ascending: Sequence[bool] | bool = True,
+              nulls_last: Sequence[bool] | bool = True) -> DataFrame:
+    """Multi-key sort with the direction and null placement of each key stated.
+
+    Spark's defaults put nulls first ascending and last descending; here
+    every key says where its nulls go, so results read the same in any
+    engine. The sort is a range-partitioned distributed sort.
+    """
+    n = len(keys)
+    asc = [ascending] * n if isinstance(ascending, bool) else list(ascending)
+    last = [nulls_last] * n if isinstance(nulls_last, bool) else list(nulls_last)
+    order = []
+    for k, a, nl in zip(keys, asc, last):
+        c = F.col(k)
+        if a:
+            order.append(c.asc_nulls_last() if nl else c.asc_nulls_first())
+        else:
+            order.append(c.desc_nulls_last() if nl else c.desc_nulls_first())
+    return df.orderBy(*order)

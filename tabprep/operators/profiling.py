@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabprep.operators.aggregates import value_counts
+from tabprep.operators.aggregates import attach_row, value_counts
 
 
 def table_info(df: DataFrame) -> DataFrame:
@@ -70,3 +70,32 @@ def scatter_points(df: DataFrame, x: str, y: str, by: str, n: int, key: str, see
 
     complete = df.where(F.col(x).isNotNull() & F.col(y).isNotNull() & F.col(by).isNotNull())
     return per_group_sample(complete, by, n, key, seed)
+
+
+def numeric_text_profile(df: DataFrame, col: str, coeff: float = 1.5) -> DataFrame:
+    """Numeric profile of a text column: the values that parse as numbers give
+    min, mean (half to even, 2 dp), max, median and the fences
+    ``max(min, q1 - k*iqr)`` and ``min(max, q3 + k*iqr)``; the sorted distinct
+    non-blank texts that do not parse are listed. Leading blanks are skipped.
+
+    The unparsable texts are kept as a set, so their number is that of
+    distinct bad tokens, not of rows.
+    """
+    from tabprep.operators.stats import quartiles
+
+    text = F.ltrim(F.col(col))
+    src = df.select(text.alias("__t"), text.try_cast("double").alias("__v"))
+    ok = F.col("__v").isNotNull() & ~F.isnan("__v")
+    nums = src.where(ok)
+    agg = nums.agg(F.min("__v").alias("min_value"), F.bround(F.avg("__v"), 2).alias("mean_value"),
+                   F.max("__v").alias("max_value"))
+    bad = src.where(F.col("__v").isNull() & (F.col("__t") != "")).agg(
+        F.array_sort(F.collect_set("__t")).alias("unparsable_values"))
+    q = quartiles(nums, "__v")
+    out = attach_row(attach_row(agg, q), bad)
+    iqr = F.col("q3") - F.col("q1")
+    return out.select(
+        "min_value", "mean_value", "max_value", F.col("median").alias("median_value"),
+        F.greatest(F.col("min_value"), F.col("q1") - coeff * iqr).alias("left_fence"),
+        F.least(F.col("max_value"), F.col("q3") + coeff * iqr).alias("right_fence"),
+        "unparsable_values")

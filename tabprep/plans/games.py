@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tabprep.functions.numeric import cut
 from tabprep.operators.aggregates import attach_row, frequency_report
 from tabprep.operators.cleaning import dedup_best, duplicate_rows, impute_group_mean, row_loss
-from tabprep.operators.profiling import missing_report
+from tabprep.operators.profiling import missing_report, numeric_text_profile
 from tabprep.operators.schema import parse_typed_text
 from tabprep.sources.sinks import stored_table
 from tabprep.sources.tables import read_table
@@ -117,23 +117,7 @@ def best_platform(games: DataFrame) -> DataFrame:
 
 def user_score_profile(raw: DataFrame) -> DataFrame:
     """Numeric profile of the raw user-score text and its unparsable values."""
-    text = F.ltrim(F.col("user_score"))
-    num = text.try_cast("double")
-    src = raw.select(text.alias("t"), num.alias("v"))
-    ok = F.col("v").isNotNull() & ~F.isnan("v")
-    v = F.when(ok, F.col("v"))
-    agg = src.agg(
-        F.min(v).alias("min_value"), F.bround(F.avg(v), 2).alias("mean_value"),
-        F.max(v).alias("max_value"), F.median(v).alias("median_value"),
-        F.percentile(v, F.array(F.lit(0.25), F.lit(0.75))).alias("__q"),
-        F.array_sort(F.collect_set(F.when(F.col("v").isNull() & (F.col("t") != ""), F.col("t"))))
-        .alias("unparsable_values"))
-    q1, q3 = F.col("__q")[0], F.col("__q")[1]
-    return agg.select(
-        "min_value", "mean_value", "max_value", "median_value",
-        F.greatest(F.col("min_value"), q1 - 1.5 * (q3 - q1)).alias("left_fence"),
-        F.least(F.col("max_value"), q3 + 1.5 * (q3 - q1)).alias("right_fence"),
-        "unparsable_values")
+    return numeric_text_profile(raw, "user_score")
 
 
 # ---------------------------------------------------------------- jobs: (spark, base_dir) -> DataFrame

@@ -228,3 +228,10 @@ def test_bounded_quantiles_take_the_bracket_path_exactly(spark):
     glob = bounded_quantiles(spark.createDataFrame(pdf), "x", ps, accuracy=1000).toPandas()
     for p, v in zip(glob["p"], glob["value"]):
         assert math.isclose(v, pdf["x"].quantile(p), rel_tol=1e-12, abs_tol=1e-12)
+
+
+def test_sort_rows_states_null_placement(spark):
+    from tabprep.operators.filters import sort_rows
+    df = spark.createDataFrame([(1, None), (2, 5.0), (3, 1.0)], "i int, x double")
+    assert [r.i for r in sort_rows(df, ["x"], ascending=False, nulls_last=False).collect()] == [1, 2, 3]
+    assert [r.i for r in sort_rows(df, ["x"], ascending=True, nulls_last=True).collect()] == [3, 2, 1]
