@@ -61,6 +61,13 @@ def downcast_integers(df: DataFrame, cols: Sequence[str],
     return cast_columns(df, {c: smallest_integral_type(*bounds[c]) for c in cols})
 
 
+def nan_to_null(df: DataFrame, cols: Iterable[str] | None = None) -> DataFrame:
+    """Floating NaN becomes SQL null, so counts, means and casts treat it as missing."""
+    float_cols = [f.name for f in df.schema.fields if f.dataType.simpleString() in ("double", "float")]
+    cols = [c for c in (cols if cols is not None else float_cols) if c in float_cols]
+    return df.withColumns({c: F.when(~F.isnan(c), F.col(c)) for c in cols}) if cols else df
+
+
 def nullify_tokens(df: DataFrame, cols: Iterable[str], tokens: Sequence[str]) -> DataFrame:
     """Values equal to one of ``tokens`` become null."""
     return df.withColumns({c: F.when(~F.col(c).isin(list(tokens)), F.col(c)) for c in cols})

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tabprep.operators.aggregates import attach_row, crosstab, per_group_sample
 from tabprep.operators.association import phik_matrix, target_association
-from tabprep.operators.schema import downcast_integers, integral_bounds, snake_case_columns
+from tabprep.operators.schema import downcast_integers, integral_bounds, nan_to_null, snake_case_columns
 from tabprep.operators.stats import describe_numeric, histogram, kde, outlier_rows
 from tabprep.sources.sinks import assert_unique, stored_table
 from tabprep.sources.tables import read_table
@@ -37,7 +37,7 @@ PHIK_FEATURES = ["objects", "products", "balance", "estimated_salary", "score",
 
 
 def prepare_accounts(accounts: DataFrame) -> DataFrame:
-    acc = snake_case_columns(accounts)
+    acc = nan_to_null(snake_case_columns(accounts))
     acc = downcast_integers(acc, ACCOUNT_INTEGERS, integral_bounds(acc, ACCOUNT_INTEGERS))
     return acc.withColumn("is_balance", F.col("balance").isNotNull().cast("int"))
 

@@ -30,6 +30,7 @@ from tabprep.operators.association import phik_matrix, target_association
 from tabprep.operators.cleaning import (dedup_audit, dedup_best, dedup_positional,
                                         impute_group_median, impute_nearest_class, row_loss, size_class)
 from tabprep.operators.profiling import missing_report, table_info
+from tabprep.operators.schema import nan_to_null
 from tabprep.operators.stats import (box_stats, describe_by, describe_text, histogram, kde, linear_fit,
                                      outlier_rows, pearson_with, shape_moments)
 from tabprep.sources.sinks import assert_row_count, assert_unique, stored_table
@@ -77,7 +78,7 @@ def normalise(joined: DataFrame) -> DataFrame:
 
 
 def normalised_join(venues: DataFrame, prices: DataFrame) -> DataFrame:
-    out = normalise(join_prices(venues, prices))
+    out = nan_to_null(normalise(join_prices(venues, prices)))
     return out.withColumns({c: F.col(c).cast(t) for c, t in CLEAN_TYPES.items()})
 
 

@@ -235,3 +235,9 @@ def test_sort_rows_states_null_placement(spark):
     df = spark.createDataFrame([(1, None), (2, 5.0), (3, 1.0)], "i int, x double")
     assert [r.i for r in sort_rows(df, ["x"], ascending=False, nulls_last=False).collect()] == [1, 2, 3]
     assert [r.i for r in sort_rows(df, ["x"], ascending=True, nulls_last=True).collect()] == [3, 2, 1]
+
+
+def test_nan_becomes_null(spark):
+    from tabprep.operators.schema import nan_to_null
+    df = spark.createDataFrame([(float("nan"), "a"), (1.0, "b")], "x double, s string")
+    assert [r.x for r in nan_to_null(df).collect()] == [None, 1.0]
