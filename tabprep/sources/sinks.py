@@ -35,14 +35,17 @@ def materialize(df: DataFrame, name: str, path: str | None = None,
     return spark.read.parquet(target)
 
 
-def stored_table(spark: SparkSession, name: str, source: str,
+def stored_table(spark: SparkSession, name: str, source: str | None,
                  build: Callable[[], DataFrame]) -> DataFrame:
     """The table ``name`` built from ``source``, stored once per session.
 
     The first call builds and writes it; later calls in the same session read
     the stored copy, as reports read a materialized view.
     """
-    key = (id(spark), name, source if "://" in source else os.path.abspath(source))
+    if source is None or "://" in source:
+        key = (id(spark), name, str(source))
+    else:
+        key = (id(spark), name, os.path.abspath(source))
     with _lock:
         path = _stored.get(key)
     if path is not None:
