@@ -26,6 +26,7 @@ def test_inferred_csv_and_sink_round_trip(spark):
     folder = tempfile.mkdtemp(prefix="sink-test-")
     path = os.path.join(folder, "t.csv")
     with open(path, "w", encoding="utf-8") as fh:
+        # Made-up rows for the test.
         fh.write('id,name,score\n1,"кафе, бар",4.5\n2,пекарня,\n')
     df = csv_scan(spark, path)
     assert [f.dataType.simpleString() for f in df.schema.fields] == ["int", "string", "double"]
