@@ -4,7 +4,9 @@ The five tables are read as Structured Streaming file sources and unioned
 into one stream, so one micro-batch carries the new rows of every table and
 one checkpoint tracks all source offsets. Each micro-batch (``foreachBatch``):
 
-1. lands its new rows per table under ``landed/<table>/batch=<id>``;
+1. lands its new rows under ``landed/batch=<id>/landing=<copy>/bucket=<n>``,
+   each table bucketed by the key it is looked up by (buyer accounts and
+   orders are kept in two copies, one per lookup key);
 2. updates the closed-order count per region: new orders against all users,
    plus earlier orders against new users, so each order is counted once,
    when the later of the order and its buyer account arrives;
@@ -12,8 +14,8 @@ one checkpoint tracks all source offsets. Each micro-batch (``foreachBatch``):
 4. finds the users whose rows can change: buyers of new orders, owners of
    orders that got new items, payments or reviews, new buyer accounts, and
    every user of a region that entered the top three;
-5. rebuilds those users' rows from the landed tables (semi-joined to the
-   affected keys) and writes a new mart version: the previous version minus
+5. rebuilds those users' rows from the landed rows, reading only the buckets
+   their keys hash to, and writes a new mart version: the previous version minus
    the affected users and minus regions that left the top three, plus the
    rebuilt rows. The mart is stored by bucket of ``user_id`` and only the
    buckets holding affected users are rewritten; a small manifest records
