@@ -23,7 +23,7 @@ from tabprep.functions.numeric import cut
 from tabprep.operators.aggregates import attach_row, frequency_report
 from tabprep.operators.cleaning import dedup_best, duplicate_rows, impute_group_mean, row_loss
 from tabprep.operators.profiling import missing_report, numeric_text_profile
-from tabprep.operators.schema import parse_typed_text
+from tabprep.operators.schema import parse_typed_text, snake_case_columns
 from tabprep.sources.sinks import stored_table
 from tabprep.sources.tables import read_table
 
@@ -127,6 +127,21 @@ def load_raw(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "games_raw")
 
 
+def load_raw_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The catalogue export as a header CSV, every column read as text.
+
+    Column names are snake-cased (``Year of Release`` -> ``year_of_release``),
+    so the cleaning steps apply unchanged.
+    """
+    raw = spark.read.option("header", True).option("inferSchema", False).option("escape", '"').csv(path)
+    return snake_case_columns(raw)
+
+
+def clean_games_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The cleaned catalogue straight from a CSV export (not stored)."""
+    return clean_games(load_raw_csv(spark, path))
+
+
 def stored_clean_games(spark: SparkSession, base_dir: str) -> DataFrame:
     """The cleaned catalogue, written once per session and read back."""
     return stored_table(spark, "games_clean", base_dir, lambda: clean_games(load_raw(spark, base_dir)))
