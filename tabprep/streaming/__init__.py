@@ -1,0 +1 @@
+"""Structured Streaming jobs: the incrementally refreshed customer feature mart."""
