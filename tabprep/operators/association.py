@@ -199,10 +199,12 @@ def phik_matrix(df: DataFrame, cols: Sequence[str], interval_cols: Sequence[str]
     stats = pair_phik(df, cols, interval_cols, bins)
     both = stats.select("var_x", "var_y", "phik", "n").unionByName(
         stats.select(F.col("var_y").alias("var_x"), F.col("var_x").alias("var_y"), "phik", "n"))
-    present = df.agg(*[F.count_distinct(c).alias(c) for c in cols])
-    diag = present.select(F.explode(F.array(*[
+    # A column has two or more values exactly when its minimum and maximum
+    # differ: one partial aggregate, no distinct counting.
+    varied = df.agg(*[(F.min(c) != F.max(c)).alias(c) for c in cols])
+    diag = varied.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("var_x"), F.lit(c).alias("var_y"),
-                 F.when(F.col(c) >= 2, F.lit(1.0)).alias("phik"), F.lit(None).cast("bigint").alias("n"))
+                 F.when(F.col(c), F.lit(1.0)).alias("phik"), F.lit(None).cast("bigint").alias("n"))
         for c in cols])).alias("d")).select("d.*")
     return both.unionByName(diag)
 
