@@ -241,3 +241,16 @@ def test_nan_becomes_null(spark):
     from tabprep.operators.schema import nan_to_null
     df = spark.createDataFrame([(float("nan"), "a"), (1.0, "b")], "x double, s string")
     assert [r.x for r in nan_to_null(df).collect()] == [None, 1.0]
+
+
+def test_bounded_quantiles_mix_small_and_large_groups(spark):
+    from tabprep.operators.stats import bounded_quantiles
+    rng = np.random.default_rng(9)
+    small = pd.DataFrame({"g": "small", "x": rng.integers(0, 5, 50).astype(float)})
+    large = pd.DataFrame({"g": "large", "x": np.round(rng.normal(10, 3, 5000), 1)})
+    pdf = pd.concat([small, large], ignore_index=True)
+    ps = [0.1, 0.5, 0.9]
+    got = bounded_quantiles(spark.createDataFrame(pdf), "x", ps, ["g"], accuracy=1000).toPandas()
+    assert len(got) == 6
+    for (g, p), v in got.set_index(["g", "p"])["value"].items():
+        assert math.isclose(v, pdf.loc[pdf.g == g, "x"].quantile(p), rel_tol=1e-12, abs_tol=1e-12)
