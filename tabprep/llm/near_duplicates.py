@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabprep.llm.components import components
+from tabprep.llm.stored import materialize_texts
 from tabprep.llm.words import chunks, mix, run_hashes, signed, words_of
 from tabprep.sources.sinks import materialize
 from tabprep.sources.tables import read_table
@@ -121,7 +122,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
 
     both = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a").join(
         texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-    return materialize(both.select("a", "b", "text_a", "text_b").mapInArrow(overlap, "a long, b long"), "links")
+    return materialize_texts(both.select("a", "b", "text_a", "text_b").mapInArrow(overlap, "a long, b long"), "links")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -129,7 +130,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     ``component_id`` is the smallest id of the group; the document that has it is kept.
     """
-    rows = materialize(sketches(docs, words), "sketches")
+    rows = materialize_texts(sketches(docs, words), "sketches")
     same = ["set_a", "set_b", "n_shingles"]
     classes = materialize(rows.where("n_shingles > 0").groupBy(*same).agg(
         F.min("doc_id").alias("node"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")).where(
