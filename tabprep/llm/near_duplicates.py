@@ -5,16 +5,18 @@ A text is the set of its distinct shingles, runs of ``words`` lower-cased words
 by ``percent`` of the union; a group is all that links reach.
 
 1. Texts with equal sets become one class, so exact copies cost nothing further.
-2. Each class keeps ``BANDS * ROWS`` MinHash samples. Classes that agree on a whole
+2. Each class has ``BANDS * ROWS`` MinHash values. Classes that agree on a whole
    band are candidates; at 80% overlap a pair misses all bands once in 100,000.
-3. The samples are folded into an odd sketch: a bitmap in which each sample flips
-   one bit. The bits in which two sketches differ tell high similarities apart
-   precisely, so few unlike candidates go on.
+3. The ``SAMPLE`` smallest shingle hashes, a MinHash sample, are folded into an odd
+   sketch: a bitmap in which each of them flips one bit. The number of bits in
+   which two sketches differ tells high similarities apart precisely, so few
+   unlike candidates go on.
 4. The remaining pairs are confirmed on the full shingle sets of their texts.
 
-Large bands are not paired up. First every class meets the smallest class of its
-bands, which joins most of a group of copies; only classes that are then still
-in different groups, yet share a band, meet each other.
+Large bands are not paired up. First every class meets the class of each band
+that most others share bands with, which joins nearly all copies of a text; only
+classes that are then still in different groups, yet share a band and have close
+sketches, meet each other.
 
 A null or blank text has an empty set and is linked with nothing. Rows that
 repeat an id count as one document with several texts. Other columns are ignored.
@@ -22,12 +24,11 @@ repeat an id count as one document with several texts. Other columns are ignored
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabprep.llm.components import components
@@ -37,9 +38,9 @@ from tabprep.sources.sinks import materialize
 from tabprep.sources.tables import read_table
 
 BANDS, ROWS = 30, 5
-SAMPLES = BANDS * ROWS
-SKETCH_BITS = 512
-_SALTS = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
+SAMPLE = 1024
+SKETCH_BITS = 2048
+_SALTS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 _BAND_SALTS = mix(np.arange(1000, 1000 + BANDS, dtype=np.uint64))
 _SKETCH = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_a", pa.int64()), ("set_b", pa.int64()),
                      ("bands", pa.list_(pa.int64())), ("sketch", pa.list_(pa.int64()))])
@@ -56,19 +57,39 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
             yield run_hashes(w.hash[a:b], int(b - a)) if b > a else runs[:0]
 
 
-def _samples(shingles: np.ndarray) -> np.ndarray:
-    low = np.full(SAMPLES, ~np.uint64(0))
+def _minima(shingles: np.ndarray) -> np.ndarray:
+    low = np.full(BANDS * ROWS, ~np.uint64(0))
     for i in range(0, len(shingles), 2048):
         np.minimum(low, (shingles[i:i + 2048, None] * _SALTS).min(axis=0), out=low)
     return low
 
 
-def differing_bits(percent: int) -> int:
-    """Sketches of texts with this overlap differ in more bits about once in ten million pairs."""
-    unlike = 1 - percent / 100
-    flips = 2 * (SAMPLES * unlike + 5.2 * math.sqrt(SAMPLES * unlike * (1 - unlike)))
-    mean = SKETCH_BITS / 2 * (1 - math.exp(-2 * flips / SKETCH_BITS))
-    return math.ceil(mean + math.sqrt(mean))
+def _odd_sketch(shingles: np.ndarray) -> np.ndarray:
+    bits = mix(shingles[:SAMPLE]) % np.uint64(SKETCH_BITS)
+    return np.packbits((np.bincount(bits.astype(np.int64), minlength=SKETCH_BITS) & 1).astype(bool)).view(np.int64)
+
+
+def plausible(x: str, y: str, percent: int) -> Column:
+    """Whether set sizes ``n`` and odd sketches of two classes allow the overlap; wrong once in ten million links.
+
+    With this overlap the sets share at least a certain number of shingles, so their samples differ in at most
+    ``flips`` of them, up to chance; that gives the mean and variance of the bits that differ.
+    """
+    n_x, n_y = F.col(f"{x}.n").cast("double"), F.col(f"{y}.n").cast("double")
+    most = F.greatest(n_x, n_y)
+    share = F.least(F.lit(1.0), SAMPLE / most)
+    common = (n_x + n_y) * (percent / (100 + percent)) * share
+    flips = F.greatest(F.lit(0.0), F.least(n_x, F.lit(SAMPLE)) + F.least(n_y, F.lit(SAMPLE)) - 2 * common)
+    kept = F.exp(-2 * flips / SKETCH_BITS)
+    by_chance = SKETCH_BITS / 4 * (1 - kept * kept) - flips * kept * kept
+    by_sample = F.when(share < 1, 4 * common * (1 - common / SAMPLE) + 16).otherwise(F.lit(0.0))
+    limit = SKETCH_BITS / 2 * (1 - kept) + 5.2 * F.sqrt(F.greatest(F.lit(0.0), by_chance) + by_sample) + 2
+    return (100 * F.least(n_x, n_y) >= percent * most) & (differing_bits(x, y) <= limit)
+
+
+def differing_bits(x: str, y: str) -> Column:
+    return F.aggregate(F.zip_with(f"{x}.sketch", f"{y}.sketch", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0),
+                       lambda total, n: total + n)
 
 
 def sketches(docs: DataFrame, words: int) -> DataFrame:
@@ -77,34 +98,20 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
         for chunk in chunks(batches):
             sets = list(shingle_sets(chunk.column("text"), words))
             n = len(sets)
-            low = np.stack([_samples(s) for s in sets])
+            low = np.stack([_minima(s) for s in sets])
             bands = mix(low.reshape(n, BANDS, ROWS) * _SALTS[:ROWS]).sum(axis=2, dtype=np.uint64)
-            bits = (mix(low + _SALTS) % np.uint64(SKETCH_BITS)).astype(np.int64) + np.arange(n)[:, None] * SKETCH_BITS
-            odd = (np.bincount(bits.ravel(), minlength=n * SKETCH_BITS) & 1).astype(bool)
-            packed = np.packbits(odd).view(np.int64).reshape(n, -1)
             ids = [(signed(np.array([mix(s).sum(dtype=np.uint64), np.bitwise_xor.reduce(mix(~s))], dtype=np.uint64)))
                    if len(s) else (0, 0) for s in sets]
             yield pa.RecordBatch.from_arrays([
                 chunk.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([i[0] for i in ids], pa.int64()), pa.array([i[1] for i in ids], pa.int64()),
                 pa.array([signed(mix(b + _BAND_SALTS)) if len(s) else None for b, s in zip(bands, sets)], pa.list_(pa.int64())),
-                pa.array([p if len(s) else None for p, s in zip(packed, sets)], pa.list_(pa.int64()))], schema=_SKETCH)
+                pa.array([_odd_sketch(s) if len(s) else None for s in sets], pa.list_(pa.int64()))], schema=_SKETCH)
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         sketch, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, sketch array<long>")
 
 
-def _alike(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) that set sizes and odd sketches don't rule out, with the differing bits."""
-    a = classes.select(F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("sketch").alias("sketch_a"))
-    b = classes.select(F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("sketch").alias("sketch_b"))
-    differ = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0),
-                         lambda total, x: total + x)
-    return (pairs.join(a, "a").join(b, "b")
-            .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-            .select("a", "b", differ.alias("differ")).where(F.col("differ") <= differing_bits(percent)))
-
-
 def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets overlap enough."""
     pairs = materialize(pairs.select("a", "b"), "candidate_pairs")
@@ -125,6 +132,38 @@ def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
     return materialize_texts(both.select("a", "b", "text_a", "text_b").mapInArrow(overlap, "a long, b long"), "links")
 
 
+def _links(classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Confirmed pairs (a, b) of classes that connect every group."""
+    banded = classes.select("node", F.explode("bands").alias("band"))
+    shared = banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    members = materialize(banded.join(shared, "band"), "band_members")
+    central = members.groupBy("node").agg(F.sum("size").alias("met"))
+    members = materialize(members.join(central, "node").select("band", "node", "met"), "band_members")
+    hubs = members.groupBy("band").agg(F.max(F.struct("met", "node"))["node"].alias("hub"))
+
+    pairs = members.join(hubs, "band").where("node <> hub").select("hub", "node").distinct()
+    x, y = classes.select("node", "n", "sketch").alias("x"), classes.select("node", "n", "sketch").alias("y")
+    near = (pairs.alias("p").join(x, F.col("p.hub") == F.col("x.node")).join(y, F.col("p.node") == F.col("y.node"))
+            .where(plausible("x", "y", percent)).select("hub", "p.node", differing_bits("x", "y").alias("differ")))
+    best = near.groupBy("node").agg(F.min(F.struct("differ", "hub"))["hub"].alias("a")).withColumnRenamed("node", "b")
+    links = confirmed(best, docs, words, percent)
+
+    group = components(links).withColumnRenamed("node", "of")
+    placed = members.join(group, F.col("node") == F.col("of"), "left").select(
+        "band", "node", F.coalesce("component", "node").alias("component"))
+    # Where the members of a band lie in several groups, those outside its first group look for partners.
+    open_bands = placed.groupBy("band").agg(F.min("component").alias("main"), F.max("component").alias("last")).where(
+        "main < last").drop("last")
+    placed = materialize(placed.join(open_bands, "band").join(classes.select("node", "n", "sketch", "bands"), "node"),
+                         "open_bands")
+    first_shared = F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("x.band")
+    met = placed.where("component <> main").alias("x").join(placed.alias("y"), (
+        F.col("x.band") == F.col("y.band")) & (F.col("x.component") != F.col("y.component")) & plausible("x", "y", percent)
+        & first_shared)
+    more = met.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+    return links.unionByName(confirmed(more, docs, words, percent))
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` of every row.
 
@@ -135,27 +174,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     classes = materialize(rows.where("n_shingles > 0").groupBy(*same).agg(
         F.min("doc_id").alias("node"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")).where(
         F.col("node").isNotNull()).withColumnRenamed("n_shingles", "n"), "classes")
-    banded = classes.select("node", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a < last").drop("last")
-    members = materialize(banded.join(shared, "band").select("band", "a", F.col("node").alias("b")), "band_members")
-
-    near = _alike(members.where("a < b").select("a", "b").distinct(), classes, percent)
-    best = near.groupBy("b").agg(F.min(F.struct("differ", "a")).alias("best")).select("best.a", "b")
-    links = confirmed(best, docs, words, percent)
-
-    group = components(links)
-    placed = members.join(group, F.col("b") == F.col("node"), "left").select(
-        "band", "b", F.coalesce("component", "b").alias("component"))
-    # Of a band whose members lie in several groups, only those outside its first group look for partners.
-    open_bands = placed.groupBy("band").agg(F.min("component").alias("main"), F.max("component").alias("last")).where(
-        "main < last").drop("last")
-    placed = materialize(placed.join(open_bands, "band"), "open_bands")
-    x = placed.where("component <> main").select("band", F.col("b").alias("x"), F.col("component").alias("x_in"))
-    y = placed.select("band", F.col("b").alias("y"), F.col("component").alias("y_in"), "main")
-    met = x.join(y, "band").where((F.col("x_in") > F.col("y_in"))).select(
-        F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-    more = confirmed(_alike(met, classes, percent), docs, words, percent)
-    final = components(links.unionByName(more))
+    links = _links(classes, docs, words, percent)
+    final = components(links)
 
     group = classes.select("set_a", "set_b", F.col("n").alias("n_shingles"), "node").join(final, "node", "left").select(
         *same, F.coalesce("component", "node").alias("component_id"))
