@@ -63,14 +63,22 @@ def matches(text: Column, pattern: str, group: int, least: int, kind: str) -> Co
                   ).otherwise(F.array().cast(f"array<{span}>"))
 
 
-def scan(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key``, ``known`` spans found by pattern and ``open`` spans for the models to judge, per row."""
-    content = F.coalesce(F.col(text), F.lit(""))
+def _spans(text: Column) -> Column:
+    """``known`` spans found by pattern, sorted, and ``open`` spans apart from them for the models to judge."""
+    content = F.coalesce(text, F.lit(""))
     known = F.concat(*[matches(content, *PATTERNS[kind], kind) for kind in PATTERNS])
     free = matches(content, CANDIDATE, 0, 16, RANDOM)
-    apart = let(known, lambda k: F.struct(F.sort_array(k).alias("known"), F.filter(free, lambda s: ~F.exists(
+    return let(known, lambda k: F.struct(F.sort_array(k).alias("known"), F.filter(free, lambda s: ~F.exists(
         k, lambda x: (x["start"] < s["end"]) & (s["start"] < x["end"]))).alias("open")))
-    return docs.select(key, apart.alias("s")).select(key, "s.known", "s.open")
+
+
+def scan(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``key``, ``known`` and ``open`` spans of every row."""
+    return docs.select(key, _spans(F.col(text)).alias("s")).select(key, "s.known", "s.open")
+
+
+def _secrets(known: Column, free: Column, ratios: list[float]) -> Column:
+    return F.sort_array(F.concat(known, F.filter(free, lambda s: score(s["value"], ratios) >= MIN_SCORE)))
 
 
 def _index(pair: Column) -> Column:
@@ -123,8 +131,7 @@ def secret_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     """``key`` and ``spans`` (start, kind, end, value) of every row, sorted by start and kind."""
     found = materialize(scan(docs, key, text), "secret_scan")
     ratios = fit(labelled_samples(docs, found, text))
-    unusual = F.filter("open", lambda s: score(s["value"], ratios) >= MIN_SCORE)
-    return found.select(key, F.sort_array(F.concat("known", unusual)).alias("spans"))
+    return found.select(key, _secrets(F.col("known"), F.col("open"), ratios).alias("spans"))
 
 
 def span_list(spans: Column) -> Column:
@@ -147,6 +154,15 @@ def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
         F.array_join(acc["parts"], ""), F.substring(text, acc["at"] + 1, F.length(text))))
 
 
+def redact_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``docs`` with every secret replaced by a mark; texts without one, and all other columns, stay as they are."""
+    found = materialize(docs.select(text, _spans(F.col(text)).alias("s")).select("s.known"), "secret_scan")
+    ratios = fit(labelled_samples(docs, found, text))
+    clean = let(_spans(F.col(text)), lambda s: let(_secrets(s["known"], s["open"], ratios), lambda spans: F.when(
+        F.size(spans) > 0, redact(F.col(text), spans)).otherwise(F.col(text))))
+    return docs.withColumn(text, clean)
+
+
 def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where each document holds secrets, by kind."""
     found = secret_spans(read_table(spark, base_dir, "documents"))
