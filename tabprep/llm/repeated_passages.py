@@ -33,7 +33,7 @@ from tabprep.sources.tables import read_table
 SPAN = 35
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
+def keyed(docs: DataFrame) -> DataFrame:
     """Texts with a key that rows share only if id and text are equal."""
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")).withColumn(
         "key", F.xxhash64("doc_id", "text"))
@@ -44,7 +44,7 @@ def repeated_spans(docs: DataFrame, span: int = SPAN) -> DataFrame:
 
     Spans of one text may adjoin or overlap.
     """
-    texts = _keyed(docs)
+    texts = keyed(docs)
     table = docs.sparkSession.sparkContext.broadcast(repeated_anchors(texts, span))
 
     def paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,7 +116,7 @@ def remove_repeated_passages(docs: DataFrame, span: int = SPAN) -> DataFrame:
                 pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))],
                 names=["doc_id", "text", "n_words", "n_removed", "removed"])
 
-    return _keyed(docs).join(spans, "key", "left").select("doc_id", "text", "starts", "edges").mapInArrow(
+    return keyed(docs).join(spans, "key", "left").select("doc_id", "text", "starts", "edges").mapInArrow(
         cut, "doc_id long, text string, n_words long, n_removed long, removed array<struct<start:long,end:long>>")
 
 
