@@ -48,15 +48,11 @@ def missingness_contrast(df: DataFrame, col: str, aggs: dict, flag_col: str = "i
             .groupBy(flag_col).agg(*[a.alias(n) for n, a in aggs.items()]))
 
 
-def column_profile(df: DataFrame, col: str, limit: int = 150) -> DataFrame:
-    """The first ``limit`` values in sort order with counts and percents, null included.
-
-    ``limit`` is the length of the printed report, not a sample: the counts
-    are over the whole column.
-    """
+def column_profile(df: DataFrame, col: str) -> DataFrame:
+    """Every value in sort order with its count and percent, null included and last."""
     counts = value_counts(df, col, dropna=False, count_col="rows", share_col="share")
     return (counts.withColumn("percent", F.bround(100.0 * F.col("share"), 2)).drop("share")
-            .orderBy(F.col(col).asc_nulls_last()).limit(limit))
+            .orderBy(F.col(col).asc_nulls_last()))
 
 
 def scatter_points(df: DataFrame, x: str, y: str, by: str, n: int, key: str, seed: int = 0) -> DataFrame:
@@ -81,10 +77,11 @@ def numeric_text_profile(df: DataFrame, col: str, coeff: float = 1.5) -> DataFra
     The unparsable texts are kept as a set, so their number is that of
     distinct bad tokens, not of rows.
     """
+    from tabprep.operators.schema import parse_number
     from tabprep.operators.stats import quartiles
 
     text = F.ltrim(F.col(col))
-    src = df.select(text.alias("__t"), text.try_cast("double").alias("__v"))
+    src = df.select(text.alias("__t"), parse_number(text, "double").alias("__v"))
     ok = F.col("__v").isNotNull() & ~F.isnan("__v")
     nums = src.where(ok)
     agg = nums.agg(F.min("__v").alias("min_value"), F.bround(F.avg("__v"), 2).alias("mean_value"),

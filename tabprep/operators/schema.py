@@ -73,13 +73,18 @@ def nullify_tokens(df: DataFrame, cols: Iterable[str], tokens: Sequence[str]) ->
     return df.withColumns({c: F.when(~F.col(c).isin(list(tokens)), F.col(c)) for c in cols})
 
 
+DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def parse_number(col: Column, spark_type: str) -> Column:
     """Text to a number; null when it does not parse.
 
     Integers are parsed through double, so ``2006.0`` reads as 2006; a value
-    with a fraction is not an integer and gives null.
+    with a fraction is not an integer and gives null. Only decimal notation
+    counts: ``nan``, ``inf``, ``7d`` and ``0x1p3`` are texts.
     """
     t = _TYPE_ALIASES.get(spark_type.lower(), spark_type.lower())
+    col = F.when(F.regexp_like(col.cast("string"), F.lit(DECIMAL_TEXT)), col)
     as_double = col.try_cast("double")
     if t in INTEGRAL_TYPES:
         lo, hi = INTEGRAL_RANGES[t]

@@ -210,11 +210,11 @@ def games_best_platform(spark: SparkSession, base_dir: str) -> DataFrame:
     return best_platform(stored_clean_games(spark, base_dir))
 
 
-def value_profile(games: DataFrame, col: str, limit: int = 150) -> DataFrame:
+def value_profile(games: DataFrame, col: str) -> DataFrame:
     """Values of ``col`` in sort order (null last) with rows and percent of all rows."""
     from tabprep.operators.profiling import column_profile
 
-    return column_profile(games, col, limit).withColumnRenamed(col, "value").select(
+    return column_profile(games, col).withColumnRenamed(col, "value").select(
         F.col("value").cast("string").alias("value"), "rows", "percent")
 
 

@@ -35,17 +35,24 @@ def materialize(df: DataFrame, name: str, path: str | None = None,
     return spark.read.parquet(target)
 
 
+def source_state(spark: SparkSession, source: str) -> tuple:
+    """A summary of the names, sizes and change times of all files below ``source``; no file is opened."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source)
+             .select(F.xxhash64("path", "length", "modificationTime").alias("file")))
+    return tuple(files.agg(F.count("*"), F.bit_xor("file")).first())
+
+
 def stored_table(spark: SparkSession, name: str, source: str | None,
                  build: Callable[[], DataFrame]) -> DataFrame:
-    """The table ``name`` built from ``source``, stored once per session.
+    """The table ``name`` built from ``source``, stored until the files of ``source`` change.
 
     The first call builds and writes it; later calls in the same session read
-    the stored copy, as reports read a materialized view.
+    the stored copy, as reports read a materialized view. Without a source
+    folder changes can't be seen, so the table is built anew each time.
     """
-    if source is None or "://" in source:
-        key = (id(spark), name, str(source))
-    else:
-        key = (id(spark), name, os.path.abspath(source))
+    if source is None:
+        return materialize(build(), name)
+    key = (id(spark), name, source if "://" in source else os.path.abspath(source), source_state(spark, source))
     with _lock:
         path = _stored.get(key)
     if path is not None:

@@ -27,16 +27,3 @@ def read_table(spark: SparkSession, base_dir: str | None, name: str) -> DataFram
 def inline_table(spark: SparkSession, rows: list, schema: StructType | str) -> DataFrame:
     """A table from literal rows with a declared schema (nullable integers included)."""
     return spark.createDataFrame(rows, schema)
-
-
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over all cores when the scan yields fewer splits than cores.
-
-    For CPU-heavy per-row work (regex scans of long texts) on a file with few
-    row groups; a large input already has more splits than cores and is
-    returned unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
