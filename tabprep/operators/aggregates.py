@@ -62,18 +62,17 @@ def band_counts(df: DataFrame, by: Sequence[str], bands: dict[str, Column],
 
 def crosstab(df: DataFrame, row: str, col: str, values: Sequence, names: Sequence[str] | None = None,
              normalize: bool = False) -> DataFrame:
-    """Zero-filled counts of ``row`` by ``col``; with ``normalize``, shares within each row.
+    """Zero-filled counts of ``row`` by ``col``; with ``normalize``, shares of all the row's
+    non-null values, listed or not.
 
     The column values are passed explicitly, so the pivot needs no extra pass
     to discover them.
     """
     names = list(names or [str(v) for v in values])
     aggs = [F.count_if(F.col(col) == F.lit(v)).alias(n) for v, n in zip(values, names)]
-    out = df.where(F.col(row).isNotNull()).groupBy(row).agg(*aggs)
     if normalize:
-        total = sum((F.col(n) for n in names), F.lit(0))
-        out = out.withColumns({n: F.col(n) / total for n in names})
-    return out
+        aggs = [F.try_divide(F.count_if(F.col(col) == F.lit(v)), F.count(col)).alias(n) for v, n in zip(values, names)]
+    return df.where(F.col(row).isNotNull()).groupBy(row).agg(*aggs)
 
 
 def melt(df: DataFrame, ids: Sequence[str], values: Sequence[str],

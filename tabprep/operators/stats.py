@@ -1,10 +1,8 @@
 """Distribution statistics: quantiles, summaries, box plots, histograms,
 kernel densities, moments and correlation.
 
-Exact quantiles use Spark's ``percentile``/``median`` aggregates (linear
-interpolation between order statistics). They keep a count per distinct value
-of the group, so their memory grows with the distinct values, not the rows;
-for unbounded continuous columns use :func:`approx_quantiles`.
+Exact quantiles count each group's distinct values, range-partition the counts
+and look up the wanted ranks, so that no task has to hold a whole group.
 """
 
 from __future__ import annotations
@@ -14,9 +12,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
+from pyspark.sql.window import Window, WindowSpec
 
 from tabprep.operators.aggregates import attach_row
+from tabprep.sources.sinks import materialize
 
 
 def _keep_nonnull(df: DataFrame, *cols: str) -> DataFrame:
@@ -27,20 +26,6 @@ def _keep_nonnull(df: DataFrame, *cols: str) -> DataFrame:
     return df.where(cond)
 
 
-def quantiles_in_memory(df: DataFrame, col: str, ps: Sequence[float], by: Sequence[str] = (),
-                        p_col: str = "p", value_col: str = "value") -> DataFrame:
-    """Exact, linearly interpolated quantiles in long form: one row per group and p.
-
-    Spark's ``percentile`` holds each group's distinct values in one task;
-    use it for groups of bounded size, :func:`quantiles` otherwise.
-    """
-    arr = F.percentile(F.col(col).cast("double"), F.array(*[F.lit(float(p)) for p in ps]))
-    agg = _keep_nonnull(df, col).groupBy(*by).agg(arr.alias("__q"))
-    out = agg.select(*by, F.posexplode("__q").alias("__i", value_col))
-    ps_arr = F.array(*[F.lit(float(p)) for p in ps])
-    return out.select(*by, F.element_at(ps_arr, F.col("__i") + 1).alias(p_col), value_col)
-
-
 def approx_quantiles(df: DataFrame, col: str, ps: Sequence[float], accuracy: int = 10000,
                      p_col: str = "p", value_col: str = "value") -> DataFrame:
     """Quantiles from a mergeable sketch: rank error within 1/accuracy of n.
@@ -73,16 +58,17 @@ def _describe(df: DataFrame, col: str, keys: Sequence[str]) -> DataFrame:
                       (F.col("q3") - F.col("q1")).alias("iqr"))
 
 
-def describe_numeric(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (),
-                     name_col: str = "column_name") -> DataFrame:
-    """count, mean, sample std, min, q1, median, q3, max, iqr per column (and group).
+def describe_numeric(df: DataFrame, cols: Sequence[str], name_col: str = "column_name") -> DataFrame:
+    """count, mean, sample std, min, q1, median, q3, max, iqr per column.
 
-    The columns are unpivoted to (column, value) first, so all of them are
-    summarised by one aggregate with one shuffle.
+    A column without values has count 0 and nulls. All columns are summarised
+    in one pass, their quartiles in another.
     """
-    long = df.select(*by, *[F.col(c).cast("double").alias(c) for c in cols])
-    long = long.unpivot(list(by), list(cols), name_col, "__v")
-    return _describe(long, "__v", [*by, name_col])
+    numbers = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    moments = numbers.agg(F.array(*[F.struct(F.lit(c).alias(name_col), *describe_aggs(c)) for c in cols]).alias("__m"))
+    q = quartiles(numbers.unpivot([], list(cols), name_col, "__v"), "__v", [name_col])
+    return moments.select(F.inline("__m")).join(q, name_col, "left").select(
+        name_col, "count", "mean", "std", "min", "q1", "median", "q3", "max", (F.col("q3") - F.col("q1")).alias("iqr"))
 
 
 def describe_by(df: DataFrame, col: str, by: Sequence[str]) -> DataFrame:
@@ -91,14 +77,20 @@ def describe_by(df: DataFrame, col: str, by: Sequence[str]) -> DataFrame:
 
 
 def describe_text(df: DataFrame, cols: Sequence[str], name_col: str = "column_name") -> DataFrame:
-    """count, unique, top and freq per text column, over non-null values."""
-    long = df.select(*[F.col(c).cast("string").alias(c) for c in cols]).unpivot(
-        [], list(cols), name_col, "__v").where(F.col("__v").isNotNull())
+    """count, unique, top and freq per text column, over non-null values.
+
+    A column without values has count and unique 0, and no top or freq.
+    """
+    texts = df.select(*[F.col(c).cast("string").alias(c) for c in cols])
+    long = texts.unpivot([], list(cols), name_col, "__v").where(F.col("__v").isNotNull())
     per_value = long.groupBy(name_col, "__v").agg(F.count(F.lit(1)).alias("__n"))
-    return per_value.groupBy(name_col).agg(
-        F.sum("__n").alias("count"), F.count(F.lit(1)).alias("unique"),
+    found = per_value.groupBy(name_col).agg(
+        F.count(F.lit(1)).alias("unique"),
         F.max_by(F.col("__v"), F.struct(F.col("__n"), F.col("__v"))).alias("top"),
         F.max("__n").alias("freq"))
+    counts = texts.agg(F.array(*[F.struct(F.lit(c).alias(name_col), F.count(c).alias("count")) for c in cols]).alias("__c"))
+    return counts.select(F.inline("__c")).join(found, name_col, "left").select(
+        name_col, "count", F.coalesce("unique", F.lit(0)).alias("unique"), "top", "freq")
 
 
 def iqr_fences(df: DataFrame, col: str, by: Sequence[str] = (), coeff: float = 1.5,
@@ -133,13 +125,14 @@ def box_stats(df: DataFrame, col: str, by: Sequence[str] = (), coeff: float = 1.
     """Quartiles, median, iqr and observed whiskers per group.
 
     Whiskers are the most extreme values inside the fences: one pass for the
-    quartiles, a join of the (small) per-group fences back onto the rows and
-    one conditional min/max aggregate.
+    quartiles, a join of the (small) per-group fences onto the distinct values
+    and one conditional min/max aggregate.
     """
     x = F.col(col).cast("double")
     src = _keep_nonnull(df, col, *by).select(*by, x.alias("__x"))
     q = quartiles(src, "__x", by).withColumn("iqr", F.col("q3") - F.col("q1"))
-    joined = attach_row(src, q) if not by else src.join(q, list(by), "inner")
+    values = src.distinct()
+    joined = attach_row(values, q) if not by else values.join(q, list(by), "inner")
     lo = F.col("q1") - coeff * F.col("iqr")
     hi = F.col("q3") + coeff * F.col("iqr")
     wh = joined.groupBy(*by, "q1", "median", "q3", "iqr").agg(
@@ -298,86 +291,44 @@ def linear_fit(df: DataFrame, x: str, y: str) -> DataFrame:
                       F.when(ok & (F.col("__sy") > 0), F.col("__r")).alias("r"))
 
 
-def bounded_quantiles(df: DataFrame, col: str, ps: Sequence[float], by: Sequence[str] = (),
-                      accuracy: int = 100_000, p_col: str = "p", value_col: str = "value") -> DataFrame:
-    """Exact, linearly interpolated quantiles with memory bounded by ``accuracy``.
-
-    Spark's exact ``percentile`` keeps every distinct value of a group in one
-    task; for a continuous column over a large table that does not fit.
-    Groups with fewer than ``accuracy`` rows still use it (at most
-    ``accuracy`` values each); one small job finds the largest group first,
-    so inputs made only of small groups take that path alone. Larger groups
-    take two passes:
-
-    1. a mergeable sketch (``percentile_approx``, rank error at most
-       n/accuracy) brackets each wanted rank between two values;
-    2. one pass counts, per group and p, the rows below the bracket and the
-       rows per distinct value inside it (about 8n/accuracy values at most);
-       a running count over those finds the values at ranks floor(p(n-1))
-       and the next one, which are interpolated.
+def quantiles(df: DataFrame, col: str, ps: Sequence[float], by: Sequence[str] = (),
+              p_col: str = "p", value_col: str = "value") -> DataFrame:
+    """Exact, linearly interpolated quantiles in long form: one row per group and p.
 
-    Ties collapse to one (value, count) row, so a value held by a third of
-    the rows costs one row. A bracket that misses its rank (the sketch bound
-    rules this out) fails the job instead of returning a wrong value.
+    Rows are reduced to one count per group and distinct value, so ties cost
+    nothing further. The counts are stored range-partitioned by group and
+    value; from the totals per partition follows which partitions hold the
+    wanted ranks, and only those are counted through. A group of any size is
+    thus spread over as many partitions as it needs. Groups without values,
+    or with a null key, have no rows.
     """
     by = list(by)
-    eps = 4.0 / accuracy
-    x = F.col(col).cast("double")
-    src = _keep_nonnull(df, col, *by).select(*by, x.alias("__x"))
-    counts = src.groupBy(*by).agg(F.count(F.lit(1)).alias("__n"))
-    largest = counts.agg(F.max("__n")).first()[0]
-    if largest is None or largest < accuracy:
-        return quantiles_in_memory(src, "__x", ps, by, p_col, value_col)
-
-    def attach(frame: DataFrame, groups: DataFrame) -> DataFrame:
-        return attach_row(frame, groups) if not by else frame.join(groups, by, "inner")
-
-    small = attach(src, counts.where(F.col("__n") < accuracy).select(*by) if by else
-                   counts.where(F.col("__n") < accuracy).select(F.lit(1).alias("__one")))
-    if not by:
-        small = small.drop("__one")
-    exact = quantiles_in_memory(small, "__x", ps, by, p_col, value_col)
-
-    big = attach(src, counts.where(F.col("__n") >= accuracy))
-    bounds = []
-    for p in ps:
-        bounds += [max(0.0, p - eps), min(1.0, p + eps)]
-    sk = big.groupBy(*by, "__n").agg(
-        F.percentile_approx("__x", F.array(*[F.lit(b) for b in bounds]), accuracy).alias("__b"))
-    ps_arr = F.array(*[F.lit(float(p)) for p in ps])
-    sk = sk.select(*by, "__n", F.posexplode(F.arrays_zip(
-        ps_arr.alias("p"),
-        F.array(*[F.col("__b")[2 * i] for i in range(len(ps))]).alias("lo"),
-        F.array(*[F.col("__b")[2 * i + 1] for i in range(len(ps))]).alias("hi"))).alias("__i", "__s"))
-    sk = sk.select(*by, "__n", "__i", F.col("__s.p").alias(p_col), F.col("__s.lo").alias("__lo"),
-                   F.col("__s.hi").alias("__hi"))
-    joined = attach(big.drop("__n"), sk)
-    keys = [*by, "__i", p_col, "__n", "__lo", "__hi"]
-    below = joined.groupBy(*keys).agg(F.count_if(F.col("__x") < F.col("__lo")).alias("__below"))
-    inside = (joined.where((F.col("__x") >= F.col("__lo")) & (F.col("__x") <= F.col("__hi")))
-              .groupBy(*by, "__i", "__x").agg(F.count(F.lit(1)).alias("__c")))
-    w = Window.partitionBy(*by, "__i").orderBy("__x").rowsBetween(Window.unboundedPreceding, 0)
-    inside = inside.withColumn("__cum", F.sum("__c").over(w))
-    cand = below.join(inside, [*by, "__i"], "left")
-    k = F.col(p_col) * (F.col("__n") - 1)
-    f = F.floor(k)
-    rank_hi = F.least(f + 1, F.col("__n") - 1)
-    reach = F.col("__below") + F.col("__cum")
-    picked = cand.groupBy(*keys, "__below").agg(
-        F.min(F.when(reach > f, F.col("__x"))).alias("__vf"),
-        F.min(F.when(reach > rank_hi, F.col("__x"))).alias("__vc"),
-        F.max("__cum").alias("__in"))
-    ok = (F.col("__below") <= f) & (F.col("__below") + F.coalesce(F.col("__in"), F.lit(0)) > rank_hi)
-    value = F.col("__vf") + (k - f) * (F.col("__vc") - F.col("__vf"))
-    checked = F.when(ok, value).otherwise(
-        F.raise_error(F.lit("bounded_quantiles: sketch bracket missed its rank")).cast("double"))
-    return exact.unionByName(picked.select(*by, p_col, checked.alias(value_col)))
-
-
-def quantiles(df: DataFrame, col: str, ps: Sequence[float], by: Sequence[str] = (),
-              p_col: str = "p", value_col: str = "value") -> DataFrame:
-    """Exact, linearly interpolated quantiles in long form, with bounded memory."""
-    return bounded_quantiles(df, col, ps, by, p_col=p_col, value_col=value_col)
+    counts = (_keep_nonnull(df, col, *by).groupBy(*by, F.col(col).cast("double").alias("__x"))
+              .agg(F.count(F.lit(1)).alias("__c")))
+    counts = materialize(counts.repartitionByRange(*by, "__x").withColumn("__part", F.spark_partition_id()),
+                         "value_counts")
+
+    def running(within: WindowSpec, amount: str) -> Column:
+        return F.coalesce(F.sum(amount).over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    def wanted(first: Column, count: Column, ranks: str | Column) -> Column:
+        """The entries of ``ranks`` that need a value among the ``count`` ones from rank ``first`` on."""
+        return F.filter(ranks, lambda r: (F.floor(r["at"]) < first + count) & (F.ceil(r["at"]) >= first))
+
+    parts = counts.groupBy(*by, "__part").agg(F.sum("__c").alias("__in"))
+    parts = parts.withColumns({"__before": running(Window.partitionBy(*by).orderBy("__part"), "__in"),
+                               "__n": F.sum("__in").over(Window.partitionBy(*by))})
+    ranks = F.array(*[F.struct(F.lit(float(p)).alias("p"), (F.lit(float(p)) * (F.col("__n") - 1)).alias("at"))
+                      for p in ps])
+    parts = parts.select(*by, "__part", "__before", wanted(F.col("__before"), F.col("__in"), ranks).alias("__ranks"))
+
+    rows = counts.join(parts.where(F.size("__ranks") > 0), [*by, "__part"])
+    rows = rows.withColumn("__first", F.col("__before") + running(Window.partitionBy(*by, "__part").orderBy("__x"), "__c"))
+    hits = rows.select(*by, "__x", F.explode(wanted(F.col("__first"), F.col("__c"), "__ranks")).alias("__r"))
+    low, high = F.min("__x"), F.max("__x")
+    share = F.first(F.col("__r.at") - F.floor("__r.at"))
+    return hits.groupBy(*by, F.col("__r.p").alias(p_col)).agg(
+        F.when(low == high, low).otherwise(low + share * (high - low)).alias(value_col))
 
 
 def quartiles(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:

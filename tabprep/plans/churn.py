@@ -100,13 +100,15 @@ def density_profiles(df: DataFrame, widths=DENSITY_WIDTHS, by: str = "churn") ->
     feats = list(widths)
     wmap = F.create_map(*[x for f in feats for x in (F.lit(f), F.lit(float(widths[f])))])
     long = (df.select(F.col(by).cast("int").alias(by), *[F.col(f).cast("double").alias(f) for f in feats])
-            .unpivot([by], feats, "feature", "__x").where(F.col("__x").isNotNull()))
+            .unpivot([by], feats, "feature", "__x"))
+    groups = long.select("feature", by).where(F.col(by).isNotNull()).distinct()
+    long = long.where(F.col("__x").isNotNull())
     rng = long.groupBy("feature").agg(F.min("__x").alias("__min"), F.max("__x").alias("__max"))
     rng = rng.withColumn("__w", F.element_at(wmap, F.col("feature")))
     rng = rng.withColumn("__lo", F.col("__min").cast("long").cast("double"))
     rng = rng.withColumn("__nb", F.floor((F.bround(F.col("__max"), 0) + 1 - F.col("__lo")) / F.col("__w")).cast("int"))
     rng = rng.where(F.col("__nb") >= 1).select("feature", "__w", "__lo", "__nb")
-    joined = long.join(rng, "feature", "inner")
+    joined = long.join(F.broadcast(rng), "feature", "inner")  # one row per feature
     last_edge = F.col("__lo") + F.col("__nb") * F.col("__w")
     x = F.col("__x")
     idx = (F.when((x < F.col("__lo")) | (x > last_edge), F.lit(None))
@@ -114,7 +116,6 @@ def density_profiles(df: DataFrame, widths=DENSITY_WIDTHS, by: str = "churn") ->
            .otherwise(F.floor((x - F.col("__lo")) / F.col("__w")).cast("int")))
     counts = (joined.withColumn("bin_index", idx).where(F.col("bin_index").isNotNull())
               .groupBy("feature", by, "bin_index").agg(F.count(F.lit(1)).alias("rows")))
-    groups = long.select("feature", by).where(F.col(by).isNotNull()).distinct()
     grid = rng.join(groups, "feature", "inner").select(
         "feature", by, "__w", "__lo",
         F.explode(F.sequence(F.lit(0), F.col("__nb") - 1)).alias("bin_index"))

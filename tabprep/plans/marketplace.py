@@ -305,14 +305,14 @@ def build_score_scale_audit(reviews: DataFrame, threshold: int = 10, divisor: in
 def build_empty_orders_audit(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Closed orders with no items, and how many such orders share their status.
 
-    The per-status totals are a grouped count joined back (a handful of rows,
-    broadcast at run time), not a window: a window partitioned by status would
+    The per-status totals are a grouped count joined back (one row for each of
+    the two closed statuses, broadcast), not a window: a window partitioned by status would
     put each status, possibly most of the data, in one task.
     """
     empty = (closed_orders(orders).select("order_id", "order_status")
              .join(items.select("order_id"), "order_id", "left_anti"))
     per_status = empty.groupBy("order_status").agg(F.count(F.lit(1)).alias("empty_in_status"))
-    return empty.join(per_status, "order_status", "inner").select(
+    return empty.join(F.broadcast(per_status), "order_status", "inner").select(
         "order_id", "order_status", "empty_in_status")
 
 
@@ -340,7 +340,7 @@ def build_order_cost_audit(orders: DataFrame, items: DataFrame) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("orders"), F.avg(c.cast("double")).alias("avg_cost"),
             F.min(c).alias("min_cost"), F.max(c).alias("max_cost")]
     aggs += [F.count_if(rule(c)).alias(name) for name, rule in COST_BANDS.items()]
-    median = quantiles(costs, "cost", [0.5], value_col="median_cost").select("median_cost")
+    median = quantiles(costs, "cost", [0.5]).agg(F.max("value").alias("median_cost"))
     out = attach_row(costs.agg(*aggs), median)
     return out.select("orders", "avg_cost", "median_cost", "min_cost", "max_cost", *COST_BANDS)
 

@@ -1,50 +1,27 @@
--- The customer feature mart, written with separate user-grain aggregates that are joined at the end.
-WITH closed AS (
-  SELECT o.order_id, o.order_status, o.order_purchase_ts, u.user_id, u.region
-  FROM ecom_orders o JOIN ecom_users u ON o.buyer_id = u.buyer_id
-  WHERE o.order_status IN ('Доставлено', 'Отменено')
-), top_regions AS (
-  SELECT region FROM closed GROUP BY region
-  ORDER BY COUNT(*) DESC, region ASC NULLS LAST LIMIT 3
-), scoped AS (
-  SELECT * FROM closed WHERE region IN (SELECT region FROM top_regions) AND user_id IS NOT NULL
-), activity AS (
-  SELECT user_id, region, MIN(order_purchase_ts) AS first_order_ts, MAX(order_purchase_ts) AS last_order_ts,
-         CAST(date_diff('day', CAST(MIN(order_purchase_ts) AS DATE), CAST(MAX(order_purchase_ts) AS DATE)) AS INTEGER) AS lifetime
-  FROM scoped GROUP BY user_id, region
-), rating AS (
-  SELECT order_id,
-         AVG(CASE WHEN review_score > 5 THEN review_score // 10 ELSE review_score END)::DOUBLE AS order_score
-  FROM order_reviews GROUP BY order_id
-), ratings AS (
-  SELECT s.user_id, s.region, COUNT(DISTINCT s.order_id)::BIGINT AS total_orders,
-         AVG(r.order_score) AS avg_order_rating, COUNT(r.order_score)::BIGINT AS num_orders_with_rating,
-         COUNT(DISTINCT s.order_id) FILTER (WHERE s.order_status = 'Отменено')::BIGINT AS num_canceled_orders
-  FROM scoped s LEFT JOIN rating r ON r.order_id = s.order_id GROUP BY s.user_id, s.region
-), cost AS (
-  SELECT order_id, SUM(price + delivery_cost) AS cost FROM order_items GROUP BY order_id
-), pay AS (
-  SELECT order_id, MAX(payment_installments) > 1 AS is_installment,
-         BOOL_OR(payment_type = 'промокод') AS is_promo,
-         BOOL_OR(payment_type = 'денежный перевод' AND payment_sequential IN (1, 2)) AS has_money_transfer
-  FROM order_payments GROUP BY order_id
-), money AS (
-  SELECT s.user_id, s.region,
-         SUM(c.cost) FILTER (WHERE s.order_status = 'Доставлено')::DECIMAL(38,2) AS total_order_costs,
-         AVG(c.cost::DOUBLE) FILTER (WHERE s.order_status = 'Доставлено') AS avg_order_cost,
-         COUNT(DISTINCT s.order_id) FILTER (WHERE p.is_installment)::BIGINT AS num_installment_orders,
-         COUNT(DISTINCT s.order_id) FILTER (WHERE p.is_promo)::BIGINT AS num_orders_with_promo,
-         CAST(BOOL_OR(p.has_money_transfer) AS INTEGER) AS used_money_transfer,
-         CAST(BOOL_OR(p.is_installment) AS INTEGER) AS used_installments,
-         CAST(BOOL_OR(s.order_status = 'Отменено') AS INTEGER) AS used_cancel
-  FROM scoped s LEFT JOIN cost c ON c.order_id = s.order_id LEFT JOIN pay p ON p.order_id = s.order_id
-  GROUP BY s.user_id, s.region
+-- The customer feature mart: closed orders with their rating, cost and payment facts, then one grouping.
+WITH busiest AS (
+  SELECT region FROM ecom_orders JOIN ecom_users USING (buyer_id)
+  WHERE order_status IN ('Доставлено', 'Отменено')
+  GROUP BY region ORDER BY count(*) DESC, region NULLS LAST LIMIT 3
+), order_facts AS (
+  SELECT user_id, region, order_purchase_ts AS bought, order_status = 'Отменено' AS cancelled,
+    (SELECT avg(if(review_score > 5, review_score // 10, review_score))
+     FROM order_reviews r WHERE r.order_id = o.order_id) AS stars,
+    (SELECT sum(price + delivery_cost) FROM order_items i WHERE i.order_id = o.order_id) AS cost,
+    (SELECT max(payment_installments) > 1 FROM order_payments p WHERE p.order_id = o.order_id) AS in_parts,
+    (SELECT bool_or(payment_type = 'промокод') FROM order_payments p WHERE p.order_id = o.order_id) AS with_code,
+    (SELECT bool_or(payment_type = 'денежный перевод' AND payment_sequential BETWEEN 1 AND 2)
+     FROM order_payments p WHERE p.order_id = o.order_id) AS by_transfer
+  FROM ecom_orders o JOIN ecom_users USING (buyer_id)
+  WHERE order_status IN ('Доставлено', 'Отменено') AND user_id IS NOT NULL AND region IN (FROM busiest)
 )
-SELECT a.user_id, a.region, a.first_order_ts, a.last_order_ts, a.lifetime, r.total_orders,
-       r.avg_order_rating, r.num_orders_with_rating, r.num_canceled_orders,
-       r.num_canceled_orders::DOUBLE / r.total_orders AS canceled_orders_ratio,
-       m.total_order_costs, m.avg_order_cost, m.num_installment_orders, m.num_orders_with_promo,
-       m.used_money_transfer, m.used_installments, m.used_cancel
-FROM activity a
-JOIN ratings r USING (user_id, region)
-JOIN money m USING (user_id, region)
+SELECT user_id, region, min(bought) AS first_order_ts, max(bought) AS last_order_ts,
+  (max(bought)::DATE - min(bought)::DATE)::INTEGER AS lifetime,
+  count(*) AS total_orders, avg(stars) AS avg_order_rating, count(stars) AS num_orders_with_rating,
+  count(*) FILTER (cancelled) AS num_canceled_orders, avg(cancelled::INTEGER) AS canceled_orders_ratio,
+  sum(cost) FILTER (NOT cancelled)::DECIMAL(38, 2) AS total_order_costs,
+  avg(cost::DOUBLE) FILTER (NOT cancelled) AS avg_order_cost,
+  count(*) FILTER (in_parts) AS num_installment_orders, count(*) FILTER (with_code) AS num_orders_with_promo,
+  bool_or(by_transfer)::INTEGER AS used_money_transfer, bool_or(in_parts)::INTEGER AS used_installments,
+  bool_or(cancelled)::INTEGER AS used_cancel
+FROM order_facts GROUP BY user_id, region

@@ -463,12 +463,13 @@ def venue_rating_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def price_distance_crosstab(v: DataFrame) -> DataFrame:
-    """Share of each price class among the priced venues of each distance class."""
+    """Share of each price class among the priced venues of each distance class; ``other`` is any further label."""
     from tabprep.operators.aggregates import crosstab
 
-    names = ["low", "medium", "above_medium", "high"]
-    priced = v.where(F.col("price").isNotNull() & F.col("distance").isNotNull())
-    return crosstab(priced, "distance", "price", list(PRICE_ORDER), names, normalize=True)
+    priced = v.where(F.col("price").isNotNull()).withColumn(
+        "price", F.when(F.col("price").isin(*PRICE_ORDER), F.col("price")).otherwise("other"))
+    names = ["low", "medium", "above_medium", "high", "other"]
+    return crosstab(priced, "distance", "price", [*PRICE_ORDER, "other"], names, normalize=True)
 
 
 def venue_price_distance_crosstab(spark: SparkSession, base_dir: str) -> DataFrame:

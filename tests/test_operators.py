@@ -215,17 +215,16 @@ def test_filters_ranking_and_subset_stats(spark):
     assert (sub.x_max, sub.x_max_subset) == (3.0, 3.0)
 
 
-def test_bounded_quantiles_take_the_bracket_path_exactly(spark):
-    from tabprep.operators.stats import bounded_quantiles
+def test_quantiles_of_tied_and_continuous_values(spark):
     rng = np.random.default_rng(5)
     n = 30000
     # a third of the values tie at zero, the rest are continuous
     pdf = pd.DataFrame({"g": rng.integers(0, 2, n), "x": np.where(rng.random(n) < 0.33, 0.0, rng.gamma(2, 50, n))})
     ps = [0.0, 0.25, 0.5, 0.75, 0.99, 1.0]
-    got = bounded_quantiles(spark.createDataFrame(pdf), "x", ps, ["g"], accuracy=1000).toPandas()
+    got = quantiles(spark.createDataFrame(pdf), "x", ps, ["g"]).toPandas()
     for (g, p), v in got.set_index(["g", "p"])["value"].items():
         assert math.isclose(v, pdf.loc[pdf.g == g, "x"].quantile(p), rel_tol=1e-12, abs_tol=1e-12)
-    glob = bounded_quantiles(spark.createDataFrame(pdf), "x", ps, accuracy=1000).toPandas()
+    glob = quantiles(spark.createDataFrame(pdf), "x", ps).toPandas()
     for p, v in zip(glob["p"], glob["value"]):
         assert math.isclose(v, pdf["x"].quantile(p), rel_tol=1e-12, abs_tol=1e-12)
 
@@ -243,14 +242,13 @@ def test_nan_becomes_null(spark):
     assert [r.x for r in nan_to_null(df).collect()] == [None, 1.0]
 
 
-def test_bounded_quantiles_mix_small_and_large_groups(spark):
-    from tabprep.operators.stats import bounded_quantiles
+def test_quantiles_mix_small_and_large_groups(spark):
     rng = np.random.default_rng(9)
     small = pd.DataFrame({"g": "small", "x": rng.integers(0, 5, 50).astype(float)})
     large = pd.DataFrame({"g": "large", "x": np.round(rng.normal(10, 3, 5000), 1)})
     pdf = pd.concat([small, large], ignore_index=True)
     ps = [0.1, 0.5, 0.9]
-    got = bounded_quantiles(spark.createDataFrame(pdf), "x", ps, ["g"], accuracy=1000).toPandas()
+    got = quantiles(spark.createDataFrame(pdf), "x", ps, ["g"]).toPandas()
     assert len(got) == 6
     for (g, p), v in got.set_index(["g", "p"])["value"].items():
         assert math.isclose(v, pdf.loc[pdf.g == g, "x"].quantile(p), rel_tol=1e-12, abs_tol=1e-12)
