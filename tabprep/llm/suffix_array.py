@@ -7,6 +7,10 @@ the prefix, then the words after it. Neighbours in that order share the longest
 continuations; the match is extended to the right and to the left word by word,
 and stands if it has ``least`` words.
 
+The best partner is a neighbour unless a match lies partly before and partly
+after the prefix. Where three or more different surroundings share a prefix, each
+window of ``least`` words around it is therefore looked up as well.
+
 The sort is a range partitioning in which equal suffixes may fall in different
 partitions, so that a passage found in most texts is spread over tasks. The
 border rows of the partitions, two each, are compared afterwards.
@@ -22,7 +26,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabprep.llm.anchors import may_repeat, repeated_anchors, segments
@@ -94,8 +99,24 @@ def _matches(rows: pa.RecordBatch, least: int) -> dict[str, np.ndarray]:
     return {"this": this, "other": other, "start": at[this] - left, "end": at[this] + PREFIX + right}
 
 
+def _crowded(rows: pa.RecordBatch) -> np.ndarray:
+    """One suffix for each of the surroundings of a prefix that has three or more, or that other batches may have too."""
+    prefix = rows.column("prefix").to_numpy()
+    new_prefix = np.append(True, prefix[1:] != prefix[:-1])
+    new = new_prefix.copy()
+    for name in ("after", "before"):
+        words = rows.column(name)
+        new[1:] |= pc.not_equal(words[1:], words[:-1]).to_numpy(zero_copy_only=False)
+    group = np.cumsum(new_prefix) - 1
+    crowded = np.bincount(group[new]) > 2
+    crowded[[0, -1]] = True
+    return np.flatnonzero(new & crowded[group])
+
+
 def _as_batch(rows: pa.RecordBatch, found: dict, part: int, border: list[int]) -> pa.RecordBatch:
-    this, n = pa.array(found["this"]), len(border)
+    """Matches, then the suffixes at a partition's border, then those of crowded prefixes, which have no ``part``."""
+    this, crowd = pa.array(found["this"]), _crowded(rows)
+    n = len(border) + len(crowd)
     nothing = pa.nulls(n, pa.int64())
 
     def column(values: pa.Array) -> pa.Array:
@@ -105,11 +126,32 @@ def _as_batch(rows: pa.RecordBatch, found: dict, part: int, border: list[int]) -
     return pa.RecordBatch.from_arrays([
         column(rows.column("doc_id").take(this)), column(rows.column("key").take(this)),
         column(pa.array(found["start"], pa.int64())), column(pa.array(found["end"], pa.int64())),
-        column(rows.column("doc_id").take(pa.array(found["other"]))), pa.array([part] * (len(this) + n), pa.int32()),
-        pa.concat_arrays([pa.nulls(len(this), whole.type), whole.take(pa.array(border, pa.int64()))])],
+        column(rows.column("doc_id").take(pa.array(found["other"]))),
+        pa.concat_arrays([pa.array([part] * (len(this) + len(border)), pa.int32()), pa.nulls(len(crowd), pa.int32())]),
+        pa.concat_arrays([pa.nulls(len(this), whole.type), whole.take(pa.array(np.append(border, crowd).astype(np.int64)))])],
         names=["doc_id", "key", "start", "end", "other", "part", "suffix"])
 
 
+def _around_prefix(suffixes: DataFrame, least: int) -> DataFrame:
+    """Matches of suffixes in any window of ``least`` words that holds the prefix: ``doc_id, key, start, end, other``."""
+    ahead, behind = F.col("ahead"), F.lit(least - PREFIX) - F.col("ahead")
+
+    def inside(side: str, n: Column) -> Column:
+        return (n == 0) | (F.substring(side, 4 * n - 3, F.lit(4)) != F.lit(bytes(4)))
+
+    place = F.struct("doc_id", "key", "at")
+    windows = suffixes.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(least - PREFIX)))).where(
+        inside("before", ahead) & inside("after", behind)).select(
+        "prefix", F.xxhash64("ahead", F.substring("before", F.lit(1), 4 * ahead), F.substring("after", F.lit(1), 4 * behind)).alias(
+            "window"), "ahead", place.alias("place"))
+    shared = windows.groupBy("prefix", "window").agg(F.min("place").alias("low"), F.max("place").alias("high")).where("low <> high")
+    return windows.join(shared, ["prefix", "window"]).groupBy("place").agg(
+        F.max("ahead").alias("most"), F.min("ahead").alias("fewest"),
+        F.min(F.when(F.col("place") == F.col("low"), F.col("high.doc_id")).otherwise(F.col("low.doc_id"))).alias("other")).select(
+        "place.doc_id", "place.key", (F.col("place.at") - F.col("most")).alias("start"),
+        (F.col("place.at") - F.col("fewest") + least).alias("end"), "other")
+
+
 def repeated_passages(docs: DataFrame, least: int = LEAST) -> DataFrame:
     """``doc_id``, ``start_word``, ``end_word`` (exclusive) and ``other_doc_id`` of each passage that repeats.
 
@@ -132,7 +174,7 @@ def repeated_passages(docs: DataFrame, least: int = LEAST) -> DataFrame:
     ordered = suffixes(docs, least).repartitionByRange("prefix", "after", "before", "key", "at").sortWithinPartitions(
         "prefix", "after", "before", "key", "at")
     found = materialize(ordered.mapInArrow(compare, _MATCH), "suffix_matches")
-    borders = found.where("suffix is not null").select("part", "suffix.*").orderBy(
+    borders = found.where("suffix is not null and part is not null").select("part", "suffix.*").orderBy(
         "part", "prefix", "after", "before", "key", "at").drop("part").toArrow().combine_chunks()
     across = []
     for rows in borders.to_batches():
@@ -141,7 +183,8 @@ def repeated_passages(docs: DataFrame, least: int = LEAST) -> DataFrame:
         across += [(ids[a], keys[a], int(s), int(e), ids[b]) for a, b, s, e in zip(m["this"], m["other"], m["start"], m["end"])]
     columns = "doc_id long, key long, start long, end long, other long"
     spans = found.where("suffix is null").select("doc_id", "key", "start", "end", "other").unionByName(
-        docs.sparkSession.createDataFrame(across, columns))
+        docs.sparkSession.createDataFrame(across, columns)).unionByName(
+        _around_prefix(found.where("suffix is not null and part is null").select("suffix.*"), least))
     spans = spans.groupBy("doc_id", "key", "start", "end").agg(F.min("other").alias("other"))
 
     text = Window.partitionBy("doc_id", "key").orderBy("start", "end")

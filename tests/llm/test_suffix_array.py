@@ -27,5 +27,18 @@ def test_finds_all_repeated_passages(spark):
     assert all(r.end_word - r.start_word >= 50 and r.other_doc_id is not None for r in rows)
 
 
+def test_finds_matches_split_around_a_shared_core(spark):
+    """Texts share 44 words; some of them also share a few words before and a few after, in all proportions."""
+    rng = random.Random(3)
+    docs = []
+    for i in range(400):
+        ahead, behind = ([f"{side}{x}" for x in range(7)] for side in (f"a{rng.randrange(12)}x", f"b{rng.randrange(12)}x"))
+        own = [f"o{i}x{j}" for j in range(20)]
+        docs.append(own[:10] + ahead[rng.randrange(8):] + [f"c{j}" for j in range(44)] + behind[:rng.randrange(8)] + own[10:])
+    table = spark.createDataFrame([(i, " ".join(d)) for i, d in enumerate(docs)], "doc_id long, text string")
+    rows = repeated_passages(table.repartition(5)).collect()
+    assert {(r.doc_id, j) for r in rows for j in range(r.start_word, r.end_word)} == covered(docs, 50)
+
+
 def test_empty_table(spark):
     assert repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
