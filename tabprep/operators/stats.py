@@ -144,16 +144,18 @@ def box_stats(df: DataFrame, col: str, by: Sequence[str] = (), coeff: float = 1.
 def histogram(df: DataFrame, col: str, bins: int, by: Sequence[str] = ()) -> DataFrame:
     """Equal-width counts over each group's [min, max]; the last bin is closed.
 
-    Empty bins are listed; when min = max one bin holds every value.
+    Empty bins are listed; when min = max one bin holds every value. Rows are
+    reduced to one count per group and distinct value before they meet the
+    ranges, so a large group isn't moved whole.
     """
     x = F.col(col).cast("double")
-    src = _keep_nonnull(df, col, *by).select(*by, x.alias("__x"))
+    src = _keep_nonnull(df, col, *by).groupBy(*by, x.alias("__x")).agg(F.count(F.lit(1)).alias("__c"))
     rng = src.groupBy(*by).agg(F.min("__x").alias("__lo"), F.max("__x").alias("__hi"))
     rng = rng.withColumn("__w", (F.col("__hi") - F.col("__lo")) / bins)
     joined = attach_row(src, rng) if not by else src.join(rng, list(by), "inner")
     idx = F.when(F.col("__w") == 0, F.lit(0)).otherwise(
         F.least(F.floor((F.col("__x") - F.col("__lo")) / F.col("__w")), F.lit(bins - 1))).cast("int")
-    counts = joined.groupBy(*by, idx.alias("bin_index")).agg(F.count(F.lit(1)).alias("rows"))
+    counts = joined.groupBy(*by, idx.alias("bin_index")).agg(F.sum("__c").alias("rows"))
     nbins = F.when(F.col("__w") == 0, F.lit(1)).otherwise(F.lit(bins))
     grid = rng.select(*by, "__lo", "__w", F.explode(F.sequence(F.lit(0), nbins - 1)).alias("bin_index"))
     out = grid.join(counts, [*by, "bin_index"], "left")

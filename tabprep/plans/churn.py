@@ -13,7 +13,7 @@ Gaussian kernel density, and phi_k associations.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabprep.operators.aggregates import attach_row, crosstab, per_group_sample
@@ -217,3 +217,39 @@ def churn_score_histograms(spark: SparkSession, base_dir: str, bins: int = 20) -
     """Equal-width histogram of credit scores per churn group, each over the group's own range."""
     df = stored_churn(spark, base_dir).withColumn("churn", F.col("churn").cast("int"))
     return histogram(df, "score", bins, ["churn"])
+
+
+def churn_rate_by_age(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Churn rate at each age in whole years, beside the overall rate."""
+    df = stored_churn(spark, base_dir)
+    per = df.groupBy(F.col("age").cast("int").alias("age")).agg(
+        F.count(F.lit(1)).alias("clients"), F.avg("churn").alias("churn_rate"))
+    return attach_row(per, df.agg(F.avg("churn").alias("overall_rate")))
+
+
+def churn_age_histograms(spark: SparkSession, base_dir: str, bins: int = 37) -> DataFrame:
+    """Client ages per churn group in equal-width bins over the group's own range, as counts and densities."""
+    df = stored_churn(spark, base_dir).withColumn("churn", F.col("churn").cast("int"))
+    group = Window.partitionBy("churn")  # one row per bin
+    width = (F.max("bin_hi").over(group) - F.min("bin_lo").over(group)) / bins
+    return histogram(df, "age", bins, ["churn"]).withColumn(
+        "density", F.try_divide(F.col("rows").cast("double"), F.sum("rows").over(group) * width))
+
+
+def combined_segments(df: DataFrame) -> DataFrame:
+    """Clients and churn rate for each combination of values of any of the segment features.
+
+    A feature that a segment leaves open is null. Clients are counted once per
+    full combination; only those counts are added up over the open features.
+    """
+    features = ["city", "gender", "age_from", "products", "loyalty", "is_balance"]
+    full = df.withColumn("age_from", F.floor(F.col("age") / 10) * 10).select(
+        "churn", "city", "gender", *[F.col(c).cast("int").alias(c) for c in features[2:]]).groupBy(*features).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("churn").alias("left"))
+    return full.cube(*features).agg(F.sum("n").alias("clients"), F.sum("left").alias("churned")).withColumn(
+        "churn_rate", F.col("churned") / F.col("clients"))
+
+
+def churn_combined_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Churn rate of every combined client segment, to find groups worth a retention offer."""
+    return combined_segments(stored_churn(spark, base_dir))

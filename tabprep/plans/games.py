@@ -23,8 +23,8 @@ from tabprep.functions.numeric import cut
 from tabprep.operators.aggregates import attach_row, frequency_report
 from tabprep.operators.cleaning import dedup_best, duplicate_rows, impute_group_mean, row_loss
 from tabprep.operators.profiling import missing_report, numeric_text_profile
-from tabprep.operators.schema import parse_typed_text, snake_case_columns
-from tabprep.sources.sinks import stored_table
+from tabprep.operators.schema import DECIMAL_TEXT, parse_typed_text, snake_case_columns
+from tabprep.sources.sinks import materialize, stored_table
 from tabprep.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -221,3 +221,69 @@ def value_profile(games: DataFrame, col: str) -> DataFrame:
 def games_rating_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every rating code of the parsed raw catalogue with its rows and percent, null included."""
     return value_profile(parse_games(load_raw(spark, base_dir)), "rating")
+
+
+def platform_lifetime(games: DataFrame) -> DataFrame:
+    """First and last release year and number of years with a release, per platform."""
+    return games.where(F.col("platform").isNotNull()).groupBy("platform").agg(
+        F.min("year_of_release").cast("bigint").alias("first_year"),
+        F.max("year_of_release").cast("bigint").alias("last_year"),
+        F.count_distinct("year_of_release").alias("active_years"))
+
+
+def best_platform_pooled(games: DataFrame) -> DataFrame:
+    """Platform with the best mean over critic scores and tenfold user scores together (no scores count as 0)."""
+    zero = F.lit(0)
+    scores = F.count("critic_score") + F.count("user_score")
+    total = F.coalesce(F.sum("critic_score"), zero) + 10 * F.coalesce(F.sum("user_score"), zero)
+    means = games.where(F.col("platform").isNotNull()).groupBy("platform").agg(
+        F.coalesce(F.try_divide(total.cast("double"), scores), F.lit(0.0)).alias("avg_score"), scores.alias("scores"))
+    return means.orderBy(F.desc("avg_score"), "platform").limit(1)
+
+
+def raw_values(raw: DataFrame) -> DataFrame:
+    """Every text of the catalogue columns with its rows and percent, and whether it is a number."""
+    columns = ["platform", "year_of_release", "genre", "na_sales", "eu_sales", "jp_sales", "other_sales",
+               "critic_score", "user_score", "rating"]
+    value = F.ltrim("value")
+    long = raw.select(*columns).unpivot([], columns, "column_name", "value").withColumn(
+        "value", F.when(~value.isin("", *USUAL_NULL_MARKERS), value))
+    counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
+    return attach_row(counts, raw.agg(F.count(F.lit(1)).alias("__n"))).select(
+        "column_name", "value", "rows", F.bround(100.0 * F.col("rows") / F.col("__n"), 2).alias("percent"),
+        F.when(~F.col("column_name").isin("platform", "genre", "rating"),
+               F.regexp_like("value", F.lit(DECIMAL_TEXT))).alias("is_number"))
+
+
+def value_report(values: DataFrame, coeff: float = 1.5) -> DataFrame:
+    """Per column of ``raw_values``: distinct and missing values; range, mean, median and fences of its numbers."""
+    number = F.when(F.col("is_number"), F.col("value").try_cast("double"))
+    q = F.percentile(number, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("rows"))
+    report = values.groupBy("column_name").agg(
+        F.count("value").alias("distinct_values"),
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("rows"))), F.lit(0)).alias("missing"),
+        F.min(number).alias("min_value"), F.max(number).alias("max_value"),
+        F.try_divide(F.sum(number * F.col("rows")), F.sum(F.when(number.isNotNull(), F.col("rows")))).alias("mean_value"),
+        q.alias("q"))
+    margin = coeff * (F.col("q")[2] - F.col("q")[0])
+    return report.select("*", F.col("q")[1].alias("median_value"),
+                         F.greatest("min_value", F.col("q")[0] - margin).alias("left_fence"),
+                         F.least("max_value", F.col("q")[2] + margin).alias("right_fence")).drop("q")
+
+
+def games_platform_lifetime(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First and last release year and active years per platform, to pick the current ones for a forecast."""
+    return platform_lifetime(stored_clean_games(spark, base_dir))
+
+
+def games_best_platform_pooled(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The platform with the best mean over critic and user scores together."""
+    return best_platform_pooled(stored_clean_games(spark, base_dir))
+
+
+def games_value_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every raw value per catalogue column, to spot code variants and hidden missing values; logs a line per column."""
+    values = materialize(raw_values(load_raw(spark, base_dir)), "games_value_profile")
+    for line in value_report(values).collect():  # ten columns
+        log.info("games_value_profile: %s", line.asDict())
+    return values

@@ -487,3 +487,46 @@ def audit_unpaid_delivered(spark: SparkSession, base_dir: str) -> DataFrame:
     """Delivered orders without a payment row."""
     t = load_tables(spark, base_dir)
     return build_unpaid_delivered_audit(t["ecom_orders"], t["order_payments"])
+
+
+def build_month_profile(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Closed orders, share of cancellations and cost of delivered orders per purchase month."""
+    closed = closed_orders(orders).select(
+        "order_id", "order_status", F.trunc("order_purchase_ts", "month").alias("month"))
+    cost = F.when(F.col("order_status") == DELIVERED, F.col("cost"))
+    return closed.join(order_costs(items), "order_id", "left").groupBy("month").agg(
+        F.count(F.lit(1)).alias("closed_orders"),
+        F.avg((F.col("order_status") == CANCELLED).cast("int")).alias("cancelled_share"),
+        F.sum(cost).cast("decimal(38,2)").alias("total_order_costs"), F.avg(cost.cast("double")).alias("avg_order_cost"))
+
+
+def build_retention(users: DataFrame, orders: DataFrame) -> DataFrame:
+    """Users of each first-order month who order again so many months later.
+
+    Orders are reduced to the months of each buyer account before accounts are
+    joined to their users, so an account with very many orders is one row there.
+    """
+    months = closed_orders(orders).groupBy("buyer_id").agg(
+        F.collect_set(F.trunc("order_purchase_ts", "month")).alias("months"))
+    known = users.where(F.col("user_id").isNotNull()).select("buyer_id", "user_id")
+    active = known.join(months, "buyer_id").groupBy("user_id").agg(
+        F.array_distinct(F.flatten(F.collect_set("months"))).alias("months")).select(
+        F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+    since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
+    counts = active.groupBy("cohort_month", since).agg(F.count(F.lit(1)).alias("active_users"))
+    # Every user is active in the cohort's own month.
+    size = F.max("active_users").over(Window.partitionBy("cohort_month"))
+    return counts.select("cohort_month", "months_since", size.alias("cohort_users"), "active_users",
+                         (F.col("active_users") / size).alias("retention"))
+
+
+def order_delivery_month_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Closed orders, their cost and cancellations per purchase month: the seasons behind the cohort report."""
+    t = load_tables(spark, base_dir)
+    return build_month_profile(t["ecom_orders"], t["order_items"])
+
+
+def user_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many users of each monthly cohort order again in later months."""
+    t = load_tables(spark, base_dir)
+    return build_retention(t["ecom_users"], t["ecom_orders"])

@@ -492,3 +492,14 @@ def venue_seat_histograms(spark: SparkSession, base_dir: str, bins: int = 20) ->
     """Per category, an equal-width histogram of seats in 20 bins over the category's own range."""
     v = stored_venues(spark, base_dir).where(F.col("category").isNotNull())
     return histogram(v, "seats", bins, ["category"])
+
+
+def typical_seats(v: DataFrame) -> DataFrame:
+    """Rounded mean of seats per category over venues that aren't unusually large."""
+    return (size_class(v, "seats", "category").where(F.col("category").isNotNull() & (F.col("size_class") < 2))
+            .groupBy("category").agg(F.bround(F.avg("seats"), 0).cast("int").alias("typical_seats")))
+
+
+def venue_typical_seats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typical number of seats per venue category."""
+    return typical_seats(stored_venues(spark, base_dir))

@@ -39,6 +39,7 @@ from pyspark.sql import functions as F
 
 from tabprep.plans import marketplace as mkt
 from tabprep.session import new_location
+from tabprep.sources.tables import table_path
 
 TABLES = ("ecom_users", "ecom_orders", "order_items", "order_payments", "order_reviews")
 CHILD_TABLES = ("order_items", "order_payments", "order_reviews")
@@ -360,9 +361,16 @@ def run_refresh(spark: SparkSession, sources: Mapping[str, tuple[str, str]], sta
     return writer.start(), refresh
 
 
+def table_files(spark: SparkSession, base_dir: str, table: str) -> tuple[str, str]:
+    """Folder and file pattern of a stored table, which is one file or a folder of part files."""
+    path = table_path(base_dir, table)
+    fs, place, _ = _fs(spark, path)
+    return (path, "*.parquet") if fs.getFileStatus(place).isDirectory() else (base_dir, f"{table}.parquet")
+
+
 def user_features_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the five tables under ``base_dir`` into a fresh incremental mart and return it."""
-    sources = {t: (base_dir, f"{t}.parquet") for t in TABLES}
+    sources = {t: table_files(spark, base_dir, t) for t in TABLES}
     state_dir = new_location(spark, "user_features_refresh")
     query, refresh = run_refresh(spark, sources, state_dir)
     query.awaitTermination()

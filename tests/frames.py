@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import decimal
 import glob
 import math
@@ -38,6 +39,8 @@ def _norm(v):
         return v.to_pydatetime().replace(tzinfo=None)
     if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):
         return tuple(_norm(x) for x in (v.tolist() if hasattr(v, "tolist") else v))
+    if type(v) is datetime.date:  # DuckDB's data frames hold dates as timestamps at midnight
+        return datetime.datetime(v.year, v.month, v.day)
     if isinstance(v, bool):
         return int(v)
     return v
