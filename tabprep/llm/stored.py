@@ -7,14 +7,19 @@ from pyspark.sql import DataFrame
 from tabprep.sources.sinks import materialize
 
 BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+FILE_ROWS = "spark.sql.files.maxRecordsPerFile"
 
 
-def materialize_texts(df: DataFrame, name: str, rows: int = 1000) -> DataFrame:
-    """``materialize`` with at most ``rows`` texts at once in a Python worker's memory."""
+def materialize_texts(df: DataFrame, name: str, rows: int = 1000, file_rows: int | None = None) -> DataFrame:
+    """``materialize`` with at most ``rows`` texts at once in a Python worker's memory, and ``file_rows`` rows in a file."""
     conf = df.sparkSession.conf
-    before = conf.get(BATCH_ROWS)
-    conf.set(BATCH_ROWS, str(min(rows, int(before)) if int(before) > 0 else rows))
+    before = {key: conf.get(key) for key in (BATCH_ROWS, FILE_ROWS)}
+    most = int(before[BATCH_ROWS])
+    conf.set(BATCH_ROWS, str(min(rows, most) if most > 0 else rows))
+    if file_rows:
+        conf.set(FILE_ROWS, str(file_rows))
     try:
         return materialize(df, name)
     finally:
-        conf.set(BATCH_ROWS, before)
+        for key, value in before.items():
+            conf.set(key, value)
