@@ -28,6 +28,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
 HIDDEN = frozenset("head script style template noscript title iframe noembed noframes object audio video canvas svg math "
                    "datalist select".split())
+#: The only elements that can stand in a head; anything else, or text, begins the body.
+IN_HEAD = frozenset("base basefont bgsound link meta title noscript noframes style script template".split())
 BLOCKS = frozenset("address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure "
                    "footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tr ul "
                    "caption".split())
@@ -70,9 +72,14 @@ def parse(html: str) -> Element:
             if path[i].tag in within:
                 return
 
+    def text(s: str):
+        if path[-1].tag == "head" and s.strip(" \t\n\f\r"):
+            path.pop()
+        path[-1].children.append(unescape(s))
+
     while token := _TOKEN.search(html, at):
         if token.start() > at:
-            path[-1].children.append(unescape(html[at:token.start()]))
+            text(html[at:token.start()])
         at = token.end()
         if not token[2]:
             continue
@@ -84,6 +91,8 @@ def parse(html: str) -> Element:
             continue
         if tag == "html":
             continue
+        if path[-1].tag == "head" and tag not in IN_HEAD:
+            path.pop()
         if tag in _P_ENDS:
             close(("p",), ("td", "th", "li", "div", "table", "button"))
         if tag in IMPLIED:
@@ -99,7 +108,7 @@ def parse(html: str) -> Element:
         elif tag not in VOID:
             path.append(element)
     if at < len(html):
-        path[-1].children.append(unescape(html[at:]))
+        text(html[at:])
     return root
 
 

@@ -21,6 +21,12 @@ def test_broken_and_empty_pages():
     assert page_text("<p hidden>x</p><p>y") == "y"
 
 
+def test_body_begins_without_its_tag():
+    assert page_text("<head><title>T</title><p>Text") == "Text"
+    assert page_text("<html><head>\n<meta charset=utf-8><title>T</title>\nbare <b>text</b>") == "bare text"
+    assert page_text("<head><style>p{}</style><div>early</div><title>T</title></head><body>late") == "early\nlate"
+
+
 def test_every_visible_word_stays():
     rng = random.Random(8)
     tags = ["p", "div", "ul", "li", "table", "tr", "td", "b", "span", "h2", "ol", "dl", "dd", "/p", "/div", "/ul", "/li",
