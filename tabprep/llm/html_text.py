@@ -26,8 +26,8 @@ from tabprep.sources.tables import read_table
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is raw text up to their own end tag.
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
-HIDDEN = frozenset("head script style template noscript title iframe noembed noframes object audio video canvas svg math "
-                   "datalist select".split())
+HIDDEN = frozenset("head script style template noscript title iframe noembed noframes object audio video canvas svg annotation "
+                   "annotation-xml datalist select".split())
 #: The only elements that can stand in a head; anything else, or text, begins the body.
 IN_HEAD = frozenset("base basefont bgsound link meta title noscript noframes style script template".split())
 BLOCKS = frozenset("address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure "
@@ -44,8 +44,8 @@ IMPLIED = {
 }
 _P_ENDS = BLOCKS - {"body", "html", "li", "dt", "dd", "tr", "caption", "legend", "summary"}
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
-_HIDING = re.compile(r"""(?:^|\s)(?:hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|style\s*=\s*(?:"[^"]*?|'[^']*?)"""
-                     r"""(?:display\s*:\s*none|visibility\s*:\s*hidden))""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+)))?""")
+_MAY_HIDE = re.compile("hidden|style|katex-mathml", re.I)
 _SPACE = re.compile(r"[ \t\n\f\r]+")
 
 
@@ -169,8 +169,22 @@ def _table(table: Element, depth: int) -> list[str]:
     return out
 
 
+def _hides(attributes: str) -> bool:
+    """Whether an element's own attributes keep it off the screen; ``aria-hidden`` doesn't."""
+    values: dict[str, str] = {}
+    for name, *value in _ATTRIBUTE.findall(attributes):
+        values.setdefault(name.lower(), unescape("".join(value)))
+    style = {}
+    for rule in values.get("style", "").lower().split(";"):
+        name, _, value = rule.partition(":")
+        style[name.strip()] = value.replace("!important", "").strip()
+    # KaTeX writes each formula twice and shows only the copy that isn't in this class.
+    return ("hidden" in values or style.get("display") == "none" or style.get("visibility") == "hidden"
+            or "katex-mathml" in values.get("class", "").split())
+
+
 def _shown(e: Element) -> bool:
-    return e.tag not in HIDDEN and not (e.attributes and _HIDING.search(e.attributes))
+    return e.tag not in HIDDEN and not (_MAY_HIDE.search(e.attributes) and _hides(e.attributes))
 
 
 def _render(nodes: list, depth: int) -> list[str]:

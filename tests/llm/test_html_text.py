@@ -27,6 +27,22 @@ def test_body_begins_without_its_tag():
     assert page_text("<head><style>p{}</style><div>early</div><title>T</title></head><body>late") == "early\nlate"
 
 
+def test_only_hiding_attributes_hide():
+    for shown in ('class="nav hidden md:block"', 'title="The hidden cost"', 'aria-hidden="true"', "data-hidden", "data-style='display:none'",
+                  'title="a style=\'display:none\'"'):
+        assert page_text(f"<p {shown}>x</p>") == "x", shown
+    for gone in ("hidden", "HIDDEN=''", 'id=a hidden', "style=display:none", 'style="color:red; Display : none !important"',
+                 "style='visibility:hidden'"):
+        assert page_text(f"<p {gone}>x</p>y") == "y", gone
+
+
+def test_formulas_are_shown_once():
+    formula = '<math><semantics><mrow><mi>x</mi><mo>=</mo><mn>1</mn></mrow><annotation encoding="application/x-tex">x=1</annotation></semantics></math>'
+    assert page_text(f"<p>If {formula} then") == "If x=1 then"
+    katex = f'<span class="katex"><span class="katex-mathml">{formula}</span><span class="katex-html" aria-hidden="true">x=1</span></span>'
+    assert page_text(f"<p>If {katex} then") == "If x=1 then"
+
+
 def test_every_visible_word_stays():
     rng = random.Random(8)
     tags = ["p", "div", "ul", "li", "table", "tr", "td", "b", "span", "h2", "ol", "dl", "dd", "/p", "/div", "/ul", "/li",
