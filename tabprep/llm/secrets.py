@@ -1,6 +1,6 @@
 """Find secrets in texts: known formats by pattern, others by how random they look.
 
-A run of key-like characters that no pattern claims is scored by two Markov
+A run of key-like characters, or what patterns leave of it, is scored by two Markov
 models of its characters: one of random strings, one of ordinary identifiers.
 Each gives the probability of a character after the one before it; a run is a
 secret where the random model explains it better by ``MIN_SCORE`` nats.
@@ -36,6 +36,7 @@ MIN_SCORE = 12.0
 #: About so many texts give the ordinary identifiers that the model is fitted on.
 SAMPLE_TEXTS = 20_000
 _N = len(ALPHABET) + 1
+_SPANS = "array<struct<start:int,kind:int,end:int,value:string>>"
 
 
 def matches(text: Column, pattern: str, group: int, least: int, kind: str) -> Column:
@@ -63,13 +64,27 @@ def matches(text: Column, pattern: str, group: int, least: int, kind: str) -> Co
                   ).otherwise(F.array().cast(f"array<{span}>"))
 
 
+def _rest(run: Column, known: Column) -> Column:
+    """The parts of a run outside all ``known`` spans, which are sorted; single characters are left out."""
+    def part(start: Column, end: Column) -> Column:
+        return F.when(end - start > 1, F.array(F.struct(
+            start.alias("start"), run["kind"].alias("kind"), end.alias("end"),
+            F.substring(run["value"], start - run["start"] + 1, end - start).alias("value")))).otherwise(F.array()).cast(_SPANS)
+
+    begin = F.struct(run["start"].alias("at"), F.array().cast(_SPANS).alias("parts"))
+    touching = F.filter(known, lambda x: (x["start"] < run["end"]) & (run["start"] < x["end"]))
+    return F.when(F.size(touching) == 0, F.array(run)).otherwise(F.aggregate(touching, begin, lambda acc, x: F.struct(
+        F.greatest(acc["at"], x["end"]).alias("at"), F.concat(acc["parts"], part(acc["at"], x["start"])).alias("parts")),
+        lambda acc: F.concat(acc["parts"], part(acc["at"], run["end"]))))
+
+
 def _spans(text: Column) -> Column:
     """``known`` spans found by pattern, sorted, and ``open`` spans apart from them for the models to judge."""
     content = F.coalesce(text, F.lit(""))
     known = F.concat(*[matches(content, *PATTERNS[kind], kind) for kind in PATTERNS])
     free = matches(content, CANDIDATE, 0, 16, RANDOM)
-    return let(known, lambda k: F.struct(F.sort_array(k).alias("known"), F.filter(free, lambda s: ~F.exists(
-        k, lambda x: (x["start"] < s["end"]) & (s["start"] < x["end"]))).alias("open")))
+    return let(F.sort_array(known), lambda k: F.struct(
+        k.alias("known"), F.flatten(F.transform(free, lambda run: _rest(run, k))).alias("open")))
 
 
 def scan(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
