@@ -16,17 +16,20 @@ inversion runs in a vectorised pandas UDF.
 
 from __future__ import annotations
 
+import functools
 import itertools
+import math
 import sys
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 from pyspark import cloudpickle
+from pyspark.sql.window import Window
 
 from tabprep.operators.aggregates import attach_row
 
@@ -35,52 +38,42 @@ from tabprep.operators.aggregates import attach_row
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 GRID_EDGE = 5.0
-_QUAD_POINTS = 2000
+# Angles and weights of a Gauss-Legendre rule on panels that narrow towards a right angle.
+_PANELS = np.pi / 2 * np.append(1 - 0.5 ** np.arange(14), 1.0)
 
 
 def _norm_cdf(z: np.ndarray) -> np.ndarray:
-    """Standard normal CDF through erf (Abramowitz and Stegun 7.1.26, |error| < 1.5e-7)."""
-    x = np.abs(z) / np.sqrt(2.0)
-    t = 1.0 / (1.0 + 0.3275911 * x)
-    poly = t * (0.254829592 + t * (-0.284496736 + t * (1.421413741 + t * (-1.453152027 + t * 1.061405429))))
-    erf = 1.0 - poly * np.exp(-x * x)
-    return 0.5 * (1.0 + np.sign(z) * erf)
-
-
-def bivariate_normal_table(rho: float, rows: int, cols: int) -> np.ndarray:
-    """Cell probabilities of a standard bivariate normal with correlation ``rho``
-    on a uniform ``rows`` x ``cols`` grid over [-5, 5]^2 (renormalised to 1)."""
-    x_edges = np.linspace(-GRID_EDGE, GRID_EDGE, rows + 1)
-    y_edges = np.linspace(-GRID_EDGE, GRID_EDGE, cols + 1)
-    s = np.sqrt(max(1.0 - rho * rho, 1e-24))
-    h = (2 * GRID_EDGE) / _QUAD_POINTS
-    x = -GRID_EDGE + h * (np.arange(_QUAD_POINTS) + 0.5)
-    pdf = np.exp(-0.5 * x * x) / np.sqrt(2 * np.pi) * h
-    cdf_y = _norm_cdf((y_edges[None, :] - rho * x[:, None]) / s)
-    py_given_x = np.diff(cdf_y, axis=1)
-    row_of = np.clip(np.searchsorted(x_edges, x, side="right") - 1, 0, rows - 1)
-    table = np.zeros((rows, cols))
-    np.add.at(table, row_of, pdf[:, None] * py_given_x)
-    return table / table.sum()
-
-
-def table_chi2(p: np.ndarray) -> float:
-    """Pearson chi-square per observation of a probability table against independence."""
-    a = p.sum(axis=1, keepdims=True)
-    b = p.sum(axis=0, keepdims=True)
-    e = a * b
-    mask = e > 0
-    return float(((p - e) ** 2 / np.where(mask, e, 1.0))[mask].sum())
-
-
-_B_ONE: dict[tuple[int, int], float] = {}
-
-
-def _b_one(rows: int, cols: int) -> float:
-    key = (rows, cols)
-    if key not in _B_ONE:
-        _B_ONE[key] = table_chi2(bivariate_normal_table(1.0, rows, cols))
-    return _B_ONE[key]
+    return np.array([0.5 * math.erfc(-v / math.sqrt(2)) for v in z])
+
+
+def normal_table(rho: float, rows: int, cols: int) -> np.ndarray:
+    """Probabilities of the ``rows`` x ``cols`` cells that equal intervals cut from [-5, 5]^2, under the standard
+    bivariate normal distribution with correlation ``rho``.
+
+    The distribution function at the corners is the independent one plus an integral over the
+    correlation's angle (Drezner and Wesolowsky, 1990).
+    """
+    x, y = np.linspace(-GRID_EDGE, GRID_EDGE, rows + 1), np.linspace(-GRID_EDGE, GRID_EDGE, cols + 1)
+    h, k = x[:, None, None], y[None, :, None]
+    at, weight = np.polynomial.legendre.leggauss(16)
+    edges = np.minimum(_PANELS, math.asin(min(rho, 1.0)))
+    edges = edges[:np.argmax(edges) + 1]
+    half = np.diff(edges)[:, None] / 2
+    angle, weight = (edges[:-1, None] + half * (at + 1)).ravel(), (half * weight).ravel()
+    spread = np.exp(-(h * h + k * k - 2 * h * k * np.sin(angle)) / (2 * np.cos(angle) ** 2)) @ weight / (2 * np.pi)
+    return np.diff(np.diff(np.outer(_norm_cdf(x), _norm_cdf(y)) + spread, axis=0), axis=1)
+
+
+def normal_chi2(rho: float, rows: int, cols: int) -> float:
+    """Chi-square per observation of the normal table with correlation ``rho`` against the one without."""
+    free = np.outer(np.diff(_norm_cdf(np.linspace(-GRID_EDGE, GRID_EDGE, rows + 1))),
+                    np.diff(_norm_cdf(np.linspace(-GRID_EDGE, GRID_EDGE, cols + 1))))
+    return float(((normal_table(rho, rows, cols) - free) ** 2 / free).sum())
+
+
+@functools.lru_cache(maxsize=4096)
+def _largest_chi2(rows: int, cols: int) -> float:
+    return normal_chi2(1.0, rows, cols)
 
 
 def phik_from_chi2(chi2: float, n: float, rows: int, cols: int) -> float | None:
@@ -97,18 +90,15 @@ def phik_from_chi2(chi2: float, n: float, rows: int, cols: int) -> float | None:
     chi2_max = n * (min(rows, cols) - 1)
     if chi2 <= pedestal or chi2_max <= pedestal:
         return 0.0
-    target = min((chi2 - pedestal) / (chi2_max - pedestal), 1.0)
-    b_one = _b_one(rows, cols)
-    if b_one <= 0:
-        return None
+    wanted = min((chi2 - pedestal) / (chi2_max - pedestal), 1.0) * _largest_chi2(rows, cols)
     lo, hi = 0.0, 1.0
-    for _ in range(34):
+    for _ in range(40):
         mid = 0.5 * (lo + hi)
-        if table_chi2(bivariate_normal_table(mid, rows, cols)) / b_one < target:
+        if normal_chi2(mid, rows, cols) < wanted:
             lo = mid
         else:
             hi = mid
-    return 0.5 * (lo + hi)
+    return hi
 
 
 @pandas_udf(DoubleType())
@@ -218,6 +208,36 @@ def target_association(df: DataFrame, target: str, cols: Sequence[str],
     all_cols = [target] + [c for c in cols if c != target]
     stats = pair_phik(df, all_cols, interval_cols, bins, pairs=[(0, j) for j in range(1, len(all_cols))])
     ranked = stats.select(F.col("var_y").alias("feature"), "phik", "n")
-    from pyspark.sql.window import Window
     w = Window.orderBy(F.col("phik").desc_nulls_last(), F.col("feature"))
     return ranked.withColumn("rank", F.row_number().over(w).cast("int"))
+
+
+def association_by_group(df: DataFrame, group: str, target: str, features: Sequence[str],
+                         interval_cols: Sequence[str], bins: int = 10) -> DataFrame:
+    """phi_k of ``target`` with each feature inside each group: ``group``, ``feature``, ``phi_k``.
+
+    Intervals are cut over their range in the group. All groups and features are counted in one pass over the
+    table, which leaves at most one row per group, feature, target value and bin or category.
+    """
+    def text(c: str) -> Column:
+        return F.col(c).cast("double").cast("string") if c in interval_cols else F.col(c).cast("string")
+
+    long = df.select(group, target, *[text(c).alias(c) for c in features]).unpivot([group, target], list(features), "feature", "value")
+    counts = long.groupBy(group, target, "feature", "value").agg(F.count(F.lit(1)).alias("n_ab"))
+    of = Window.partitionBy(group, "feature")
+    is_interval = F.col("feature").isin(list(interval_cols))
+    x = F.when(is_interval, F.col("value")).cast("double")
+    found = counts.where(F.col("value").isNotNull() & F.col(target).isNotNull()).withColumns(
+        {"x": x, "lo": F.min(x).over(of), "hi": F.max(x).over(of)})
+    place = F.when(F.col("hi") == F.col("lo"), 0).otherwise(
+        F.least(F.floor((F.col("x") - F.col("lo")) * bins / F.nullif(F.col("hi") - F.col("lo"), F.lit(0.0))), F.lit(bins - 1)))
+    cells = found.withColumn("b", F.when(is_interval, place.cast("string")).otherwise(F.col("value"))).groupBy(
+        group, "feature", target, "b").agg(F.sum("n_ab").alias("n_ab"))
+    cells = cells.withColumns({"n_a": F.sum("n_ab").over(Window.partitionBy(group, "feature", target)),
+                               "n_b": F.sum("n_ab").over(Window.partitionBy(group, "feature", "b"))})
+    n = F.sum("n_ab")
+    tables = cells.groupBy(group, "feature").agg(
+        n.cast("double").alias("n"), F.count_distinct(target).alias("rows"), F.count_distinct("b").alias("cols"),
+        (n * (F.sum(F.col("n_ab") / F.col("n_a") * F.col("n_ab") / F.col("n_b")) - 1)).alias("chi2"))
+    phi = tables.select(group, "feature", F.nanvl(phik_udf("chi2", "n", "rows", "cols"), F.lit(None)).alias("phi_k"))
+    return counts.select(group, "feature").distinct().join(phi, [group, "feature"], "left")

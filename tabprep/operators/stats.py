@@ -241,6 +241,44 @@ def kde(df: DataFrame, col: str, by: str, points: int = 1000, bin_width: float |
                        (F.col("__k") / (F.col("__n") * F.col("__h"))).alias("density"))
 
 
+def smooth_density(df: DataFrame, col: str, by: Sequence[str], points: int = 1000, steps: int = 32,
+                   reach: int = 5) -> DataFrame:
+    """Gaussian kernel density per group for values that hardly ever repeat, within 0.1% of the curve's peak.
+
+    Same bandwidth and grid as :func:`kde`. Values are shared out between the two nearest of evenly spaced
+    nodes, ``steps`` to a bandwidth, so their number no longer matters. Each grid point then adds up the nodes
+    within ``reach`` bandwidths: nodes and points are joined on stretches of that length.
+    Groups with fewer than two values, or equal ones only, have no rows.
+    """
+    by = list(by)
+    values = _keep_nonnull(df, col, *by).groupBy(*by, F.col(col).cast("double").alias("__x")).agg(F.count(F.lit(1)).alias("__c"))
+    rows = _keep_nonnull(df, col, *by).groupBy(*by).agg(
+        F.count(F.lit(1)).alias("__n"), F.stddev_samp(F.col(col).cast("double")).alias("__s"),
+        F.min(F.col(col).cast("double")).alias("__lo"), F.max(F.col(col).cast("double")).alias("__hi"))
+    curves = rows.where((F.col("__n") >= 2) & (F.col("__hi") > F.col("__lo"))).withColumn(
+        "__h", F.col("__s") * F.pow("__n", F.lit(-0.2))).drop("__s")
+    at = (F.col("__x") - F.col("__lo")) / F.col("__h") * steps
+    near = values.join(curves, by).withColumns({"__node": F.floor(at), "__up": at - F.floor(at)})
+    near = near.groupBy(*by, "__node").agg(F.sum(F.col("__c") * (1 - F.col("__up"))).alias("__low"),
+                                           F.sum(F.col("__c") * F.col("__up")).alias("__high"))
+    nodes = near.select(*by, F.inline(F.array(
+        F.struct(F.col("__node"), F.col("__low").alias("__w")),
+        F.struct((F.col("__node") + 1).alias("__node"), F.col("__high").alias("__w"))))).groupBy(*by, "__node").agg(
+        F.sum("__w").alias("__w")).withColumn("__stretch", F.floor(F.col("__node") / (steps * reach)))
+    span = F.col("__hi") - F.col("__lo")
+    grid = curves.select(*by, "__n", "__h", "__lo", span.alias("__r"), F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point_index"))
+    grid = grid.withColumn("x", F.col("__lo") + F.col("__r") * (2 * F.col("point_index") / F.lit(points - 1) - 0.5))
+    place = (F.col("x") - F.col("__lo")) / F.col("__h")
+    own = F.floor(place / reach)
+    asked = grid.select(*by, "point_index", place.alias("__at"), F.explode(F.sequence(own - 1, own + 1)).alias("__stretch"))
+    z = F.col("__at") - F.col("__node") / steps
+    sums = asked.join(nodes, [*by, "__stretch"]).groupBy(*by, "point_index").agg(
+        F.sum(F.col("__w") * F.exp(-0.5 * z * z)).alias("__k"))
+    return grid.join(sums, [*by, "point_index"], "left").select(
+        *by, F.col("point_index").cast("int"), "x",
+        (F.coalesce("__k", F.lit(0.0)) / (F.col("__n") * F.col("__h") * math.sqrt(2 * math.pi))).alias("density"))
+
+
 def shape_moments(df: DataFrame, col: str) -> DataFrame:
     """n, bias-corrected sample skewness and excess kurtosis (as pandas computes them)."""
     x = F.col(col).cast("double")
@@ -280,6 +318,29 @@ def pearson_with(df: DataFrame, target: str, features: Sequence[str],
         name_col, F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"), r.alias("pearson_r"))
 
 
+def _pearson(x: Column, y: Column) -> Column:
+    """Pearson r as an aggregate; null, not an error, if a side is constant."""
+    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))))
+
+
+def correlation_matrix(df: DataFrame, cols: Sequence[str], names: tuple[str, str] = ("feature_a", "feature_b")) -> DataFrame:
+    """Pearson r of every ordered pair of columns, each over the rows that have both, and their number n.
+
+    One aggregate holds the moments of all pairs. r is null when n < 2 or a side is constant in these rows.
+    """
+    x = {c: F.col(c).cast("double") for c in cols}
+
+    def pair(a: str, b: str) -> Column:
+        left, right = F.when(x[b].isNotNull(), x[a]), F.when(x[a].isNotNull(), x[b])
+        varied = (F.min(left) < F.max(left)) & (F.min(right) < F.max(right))
+        r = F.lit(1.0) if a == b else _pearson(left, right)
+        return F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.count(left).alias("n"), F.when(varied, r).alias("pearson_r"))
+
+    pairs = df.agg(F.array(*[pair(a, b) for i, a in enumerate(cols) for b in cols[i:]]).alias("__p")).select(F.inline("__p"))
+    both = pairs.unionByName(pairs.where("a <> b").select(F.col("b").alias("a"), F.col("a").alias("b"), "n", "pearson_r"))
+    return both.select(F.col("a").alias(names[0]), F.col("b").alias(names[1]), "n", "pearson_r")
+
+
 def linear_fit(df: DataFrame, x: str, y: str) -> DataFrame:
     """n, least-squares slope and intercept of y on x, and Pearson r."""
     xs, ys = F.col(x).cast("double"), F.col(y).cast("double")

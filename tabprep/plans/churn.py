@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabprep.operators.aggregates import attach_row, crosstab, per_group_sample
-from tabprep.operators.association import phik_matrix, target_association
+from tabprep.operators.association import association_by_group, phik_matrix, target_association
 from tabprep.operators.schema import downcast_integers, integral_bounds, nan_to_null, snake_case_columns
-from tabprep.operators.stats import describe_numeric, histogram, kde, outlier_rows
+from tabprep.operators.stats import describe_numeric, histogram, kde, outlier_rows, smooth_density
 from tabprep.sources.sinks import assert_unique, stored_table
 from tabprep.sources.tables import read_table
 
@@ -253,3 +253,17 @@ def combined_segments(df: DataFrame) -> DataFrame:
 def churn_combined_segments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Churn rate of every combined client segment, to find groups worth a retention offer."""
     return combined_segments(stored_churn(spark, base_dir))
+
+
+def churn_segment_phik(spark: SparkSession, base_dir: str) -> DataFrame:
+    """phi_k of churn with each client feature inside each city, to see whether an effect holds everywhere."""
+    features = [c for c in PHIK_FEATURES if c not in ("city", "churn")]
+    return association_by_group(stored_churn(spark, base_dir), "city", "churn", features, [c for c in features if c != "gender"])
+
+
+def churn_value_densities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Density curves of balance, salary and credit score for churned and staying clients."""
+    features = ["balance", "estimated_salary", "score"]
+    long = stored_churn(spark, base_dir).select(F.col("churn").cast("int").alias("churn"), *[
+        F.col(c).cast("double").alias(c) for c in features]).unpivot(["churn"], features, "feature", "value")
+    return smooth_density(long, "value", ["feature", "churn"])

@@ -18,12 +18,14 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tabprep.functions.numeric import cut
 from tabprep.operators.aggregates import attach_row, frequency_report
 from tabprep.operators.cleaning import dedup_best, duplicate_rows, impute_group_mean, row_loss
 from tabprep.operators.profiling import missing_report, numeric_text_profile
 from tabprep.operators.schema import DECIMAL_TEXT, parse_typed_text, snake_case_columns
+from tabprep.sources.csv import csv_text
 from tabprep.sources.sinks import materialize, stored_table
 from tabprep.sources.tables import read_table
 
@@ -133,8 +135,12 @@ def load_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     Column names are snake-cased (``Year of Release`` -> ``year_of_release``),
     so the cleaning steps apply unchanged.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).option("escape", '"').csv(path)
-    return snake_case_columns(raw)
+    return snake_case_columns(csv_text(spark, path))
+
+
+def import_games(spark: SparkSession, path: str) -> DataFrame:
+    """The typed catalogue from its CSV export: a row per record, texts unchanged but for leading blanks and null tokens."""
+    return parse_games(load_raw_csv(spark, path))
 
 
 def clean_games_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -287,3 +293,22 @@ def games_value_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     for line in value_report(values).collect():  # ten columns
         log.info("games_value_profile: %s", line.asDict())
     return values
+
+
+def market_sales(games: DataFrame) -> DataFrame:
+    """Sales per market, year and platform, their share of the market's year, and the platform's year before."""
+    markets = ["na", "eu", "jp", "other"]
+    sold = {m: F.coalesce(f"{m}_sales", F.lit(0.0)) for m in markets}
+    rows = games.where(F.col("year_of_release").isNotNull() & F.col("platform").isNotNull()).groupBy(
+        "year_of_release", "platform").agg(F.count(F.lit(1)).alias("games"), *[F.sum(x).alias(m) for m, x in sold.items()])
+    rows = rows.withColumn("all", sum((F.col(m) for m in markets), F.lit(0.0))).unpivot(
+        ["year_of_release", "platform", "games"], [*markets, "all"], "market", "sales")
+    total = F.sum("sales").over(Window.partitionBy("market", "year_of_release"))
+    before = Window.partitionBy("market", "platform").orderBy("year_of_release").rangeBetween(-1, -1)
+    return rows.select("market", "year_of_release", "platform", "games", "sales", F.try_divide("sales", total).alias("market_share"),
+                       F.max("sales").over(before).alias("previous_sales"))
+
+
+def games_market_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Copies sold per market, release year and platform, to see which platforms grow and which fade."""
+    return market_sales(stored_clean_games(spark, base_dir))

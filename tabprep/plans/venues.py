@@ -31,7 +31,7 @@ from tabprep.operators.cleaning import (dedup_audit, dedup_best, dedup_positiona
                                         impute_group_median, impute_nearest_class, row_loss, size_class)
 from tabprep.operators.profiling import missing_report, table_info
 from tabprep.operators.schema import nan_to_null
-from tabprep.operators.stats import (box_stats, describe_by, describe_text, histogram, kde, linear_fit,
+from tabprep.operators.stats import (correlation_matrix, box_stats, describe_by, describe_text, histogram, kde, linear_fit,
                                      outlier_rows, pearson_with, shape_moments)
 from tabprep.sources.sinks import assert_row_count, assert_unique, stored_table
 from tabprep.sources.tables import read_table
@@ -503,3 +503,8 @@ def typical_seats(v: DataFrame) -> DataFrame:
 def venue_typical_seats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typical number of seats per venue category."""
     return typical_seats(stored_venues(spark, base_dir))
+
+
+def venue_correlation_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pearson correlation of every pair of numeric venue features, each over the venues that have both."""
+    return correlation_matrix(stored_venues(spark, base_dir), ["rating", *SEAT_FEATURES])

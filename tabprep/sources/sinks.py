@@ -42,6 +42,12 @@ def source_state(spark: SparkSession, source: str) -> tuple:
     return tuple(files.agg(F.count("*"), F.bit_xor("file")).first())
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on any file system that Spark reads."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def stored_table(spark: SparkSession, name: str, source: str | None,
                  build: Callable[[], DataFrame]) -> DataFrame:
     """The table ``name`` built from ``source``, stored until the files of ``source`` change.

@@ -1,4 +1,5 @@
 import os
+import tempfile
 
 import pytest
 
@@ -8,7 +9,8 @@ from tabprep.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(master="local[8]", app_name="tabprep-tests", shuffle_partitions=8,
-                            extra={"spark.driver.memory": "8g"})
+                            extra={"spark.driver.memory": "8g",
+                                   "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="warehouse-")})
     yield session
 
 

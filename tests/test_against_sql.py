@@ -8,7 +8,9 @@ from tests.jobs import job
 
 # Statements that only serve as building blocks of others.
 HELPERS = {"games_parsed", "games_before_dedup", "games_clean_scores", "venues_normalised"}
-NAMES = [n for n in result_sql_names() if n not in HELPERS]
+# Compared within a stated error elsewhere.
+APPROXIMATE = {"churn_value_densities"}
+NAMES = [n for n in result_sql_names() if n not in HELPERS | APPROXIMATE]
 
 
 @pytest.mark.parametrize("name", NAMES)
