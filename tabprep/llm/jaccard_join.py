@@ -6,21 +6,23 @@ the union. Put the shingles of all texts in any one order: the first few of each
 set, its prefix, then have a shingle in common for every pair that links. The
 join uses this under ``ORDERS`` different orders at once.
 
-1. Texts with equal sets become one class. Its shingle hashes are sampled by value, one
-   in ``SAMPLED``; all orders begin with the sampled ones, so only these are shuffled.
-2. The sampled shingles are counted over all classes, and rarer ones come first. A
-   shingle of one class only links nothing, so most texts, being mostly their own, have
-   no shared shingle in their prefix and drop out here.
-3. The orders differ in how they break ties between equally rare shingles. Pairs must meet in the
-   prefixes under the first order and overlap in those under the others.
-4. Remaining pairs are verified on the full shingle sets.
-
-Groups are not paired up. First each class meets the class that shares most of its prefix
-and is itself the most connected; classes that are then still in
-different groups, yet pass the filters, meet each other. No filter loses a link.
-
-A null or blank text has an empty set and links with nothing. Rows that repeat an id count
-as one document with several texts. Other columns are ignored.
+1. Texts with equal sets become one class. A first order begins with a sample of the
+   shingles, one in ``SAMPLED`` by hash, those of a single class foremost. Such a
+   shingle links nothing, so most texts, being mostly their own, have no shared
+   shingle in their prefix and drop out, although only the sample is shuffled.
+2. The whole sets of the remaining classes are ordered by how many of these classes have a shingle.
+   ``ORDERS`` orders break ties between equally rare shingles differently. Pairs must meet in the
+   prefixes under the first of them. Then, under every order, what they share in the
+   prefixes and could at most share behind them must suffice for a link.
+3. Pairs that pass are verified on the full sets.
+
+Groups are not paired up. First each class meets the one that shares most of its prefix among
+the best connected; classes that are then still in different groups, yet pass the
+filters, meet each other. No filter loses a link.
+
+A null or blank text has an empty set and links with nothing. Rows that repeat an id are separate
+documents, each with its own text; rows without an id can link others, and take the smallest id of
+their group if it has one. Other columns are ignored.
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabprep.llm.components import components
-from tabprep.llm.near_duplicates import confirmed, shingle_sets
+from tabprep.llm.near_duplicates import shingle_sets
 from tabprep.llm.stored import materialize_texts
 from tabprep.llm.words import chunks, mix, signed
 from tabprep.sources.sinks import materialize
@@ -41,8 +43,6 @@ from tabprep.sources.tables import read_table
 
 ORDERS = 3
 SAMPLED = 3
-_SET = ["set_a", "set_b", "n_shingles"]
-_COLUMNS = "doc_id long, n_shingles long, set_a long, set_b long, own long, tokens array<long>"
 
 
 def prefix_size(n: int | Column, percent: int) -> int | Column:
@@ -51,8 +51,18 @@ def prefix_size(n: int | Column, percent: int) -> int | Column:
     return n - (F.floor(least) if isinstance(n, Column) else least) + 1
 
 
-def shingled(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per row its set's size and hashes, and the shingles that can be in its prefix under any of the orders.
+def _lists(values: list[np.ndarray]) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, values)]), pa.int32()),
+                                    pa.array(signed(np.concatenate(values))))
+
+
+def _node(s: np.ndarray) -> int:
+    """A hash of a whole set, which names its class."""
+    return int(signed(mix(mix(s).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(s))))[0])
+
+
+def sampled_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Per row its set's size and class, and the shingles that can be in its prefix under the first order.
 
     These are the sampled ones, ``own`` in number if they fill the prefix. In a small set they may not; the
     smallest other hashes then complete it, and ``own`` is null.
@@ -60,94 +70,131 @@ def shingled(docs: DataFrame, words: int, percent: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             sets = list(shingle_sets(chunk.column("text"), words))
-            marks, own, tokens = np.zeros((len(sets), 2), dtype=np.uint64), [], []
-            for i, s in enumerate(sets):
-                marks[i] = mix(s).sum(dtype=np.uint64), np.bitwise_xor.reduce(mix(~s)) if len(s) else 0
+            own, tokens = [], []
+            for s in sets:
                 sampled = s % np.uint64(SAMPLED) == 0
                 first, short = s[sampled], prefix_size(len(s), percent) - int(sampled.sum())
                 own.append(None if short > 0 else len(first))
-                tokens.append(signed(np.concatenate([first, s[~sampled][:short]]) if short > 0 else first))
-            ends = np.cumsum([0, *map(len, tokens)])
+                tokens.append(np.concatenate([first, s[~sampled][:short]]) if short > 0 else first)
             yield pa.RecordBatch.from_arrays([
-                chunk.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(signed(marks[:, 0])),
-                pa.array(signed(marks[:, 1])), pa.array(own, pa.int64()),
-                pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(tokens)))],
-                names=["doc_id", *("n_shingles", "set_a", "set_b", "own", "tokens")])
+                chunk.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(map(_node, sets), pa.int64()),
+                pa.array(own, pa.int64()), _lists(tokens)], names=["doc_id", "n", "node", "own", "tokens"])
+
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+        cut, "doc_id long, n long, node long, own long, tokens array<long>")
+
+
+def whole_sets(docs: DataFrame, classes: DataFrame, words: int) -> DataFrame:
+    """``node``, ``n`` and all shingles of each of the ``classes``, read from the document that stands for it."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            sets = list(shingle_sets(chunk.column("text"), words))
+            yield pa.RecordBatch.from_arrays([pa.array(map(_node, sets), pa.int64()), _lists(sets)], names=["node", "tokens"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(cut, _COLUMNS)
+    ids = classes.select(F.col("doc_id").alias("id")).distinct()
+    sets = docs.join(ids, F.col("doc_id").cast("long").eqNullSafe(F.col("id")), "left_semi").select("text").mapInArrow(
+        cut, "node long, tokens array<long>")
+    # Ids that repeat, or are null, bring other texts along.
+    return sets.join(classes.select("node"), "node", "left_semi").groupBy("node").agg(
+        F.first("tokens").alias("tokens")).select("node", F.size("tokens").cast("long").alias("n"), "tokens")
 
 
-def prefixes(classes: DataFrame, percent: int) -> DataFrame:
-    """``node``, ``n`` and the shared shingles of its prefix under each order, where there are any."""
-    tokens = classes.select("node", F.explode("tokens").alias("token")).repartition("token")
-    shared = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("classes")).where("classes > 1")
-    lists = tokens.join(shared, "token").groupBy("node").agg(F.collect_list(F.struct("classes", "token")).alias("shared"))
-    # Before them in every order come the sampled shingles that no other class has.
-    left = prefix_size(F.col("n"), percent) - (F.col("own") - F.size("shared"))
+def shared_tokens(sets: DataFrame) -> DataFrame:
+    """``node``, ``token`` and ``classes``, the number of classes that have it, of all shingles of more than one."""
+    tokens = sets.select("node", F.explode("tokens").alias("token")).repartition("token")
+    return tokens.join(tokens.groupBy("token").agg(F.count(F.lit(1)).alias("classes")).where("classes > 1"), "token")
+
+
+def linkable(classes: DataFrame, percent: int) -> DataFrame:
+    """The classes with a shared shingle in their prefix under the first order."""
+    shared = shared_tokens(classes).groupBy("node").agg(F.count(F.lit(1)).alias("shared"))
+    return classes.drop("tokens").join(shared, "node").where(
+        F.col("own").isNull() | (prefix_size(F.col("n"), percent) > F.col("own") - F.col("shared")))
+
+
+def prefixes(sets: DataFrame, percent: int) -> DataFrame:
+    """``node``, ``n``, the number ``most`` of its shared shingles, and those in its prefix under each order.
+
+    For links with sets that are no smaller, the first ``core`` of them will do.
+    """
+    lists = shared_tokens(sets).groupBy("node").agg(F.collect_list(F.struct("classes", "token")).alias("shared"))
+    most = F.size("shared").cast("long")
+    left = prefix_size(F.col("n"), percent) - (F.col("n") - most)
+    core = most + 1 - F.ceil(F.col("n") * 2 * percent / F.lit(100 + percent))
 
     def under(order: int) -> Column:
         ranked = F.array_sort(F.transform("shared", lambda s: F.struct(
             s["classes"], F.xxhash64(s["token"], F.lit(order)), s["token"].alias("token"))))
-        first = F.when(F.col("own").isNull(), ranked).otherwise(F.slice(ranked, 1, F.greatest(left, F.lit(0)).cast("int")))
-        return F.transform(first, lambda s: s["token"]).alias(f"prefix_{order}")
+        return F.transform(F.slice(ranked, 1, left.cast("int")), lambda s: s["token"]).alias(f"prefix_{order}")
+
+    return sets.select("node", "n").join(lists, "node").where(left > 0).select(
+        "node", "n", most.alias("most"), core.alias("core"), *[under(i) for i in range(ORDERS)])
+
 
-    return classes.drop("tokens").join(lists, "node").where(F.col("own").isNull() | (left > 0)).select(
-        "node", "n", *[under(i) for i in range(ORDERS)])
+def enough(x: str, y: str, percent: int) -> Column:
+    """Whether two classes would link if each shared with the other all that it shares with any."""
+    return (100 + percent) * F.least(f"{x}.most", f"{y}.most") >= percent * (F.col(f"{x}.n") + F.col(f"{y}.n"))
 
 
-def _filtered(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose prefixes also meet under the other orders."""
-    rest = [f"prefix_{i}" for i in range(1, ORDERS)]
-    x, y = (sets.select(F.col("node").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in rest]) for side in "ab")
-    out = pairs.join(x, "a").join(y, "b")
-    for c in rest:
-        out = out.where(F.arrays_overlap(f"a_{c}", f"b_{c}"))
-    return out.select(pairs.columns)
+def verified(pairs: DataFrame, found: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose prefixes overlap enough under all orders and whose full sets do."""
+    orders = [f"prefix_{i}" for i in range(ORDERS)]
+    x, y = (found.select(F.col("node").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in ("n", *orders)]) for side in "ab")
+    met = pairs.select("a", "b").join(x, "a").join(y, "b")
+    # Behind the prefix that ends first, at most the rest of its own set can be shared.
+    n = F.greatest("a_n", "b_n")
+    behind = n - prefix_size(n, percent)
+    for c in orders:
+        common = F.size(F.array_intersect(f"a_{c}", f"b_{c}"))
+        met = met.where((100 + percent) * (common + behind) >= percent * (F.col("a_n") + F.col("b_n")))
+    met = materialize(met.select("a", "b"), "candidate_pairs")
+    x, y = (sets.select(F.col("node").alias(side), F.col("tokens").alias(f"{side}_tokens")) for side in "ab")
+    common = F.size(F.array_intersect("a_tokens", "b_tokens"))
+    return materialize(met.join(x, "a").join(y, "b").where(
+        (100 + percent) * common >= percent * (F.size("a_tokens") + F.size("b_tokens"))).select("a", "b"), "links")
 
 
-def _links(sets: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+def _links(found: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Verified pairs (a, b) of classes that connect every group."""
-    rows = sets.select("node", "n", F.explode("prefix_0").alias("token"))
+    rows = found.select("node", "n", "most", "core", F.posexplode("prefix_0").alias("at", "token")).withColumn(
+        "core", F.col("at") < F.col("core")).drop("at")
     sizes = rows.groupBy("token").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     rows = materialize(rows.join(sizes, "token"), "prefix_tokens")
     met = rows.groupBy("node").agg(F.sum("size").alias("met"))
-    rows = materialize(rows.join(met, "node").select("token", "node", "n", "met"), "prefix_tokens")
-    hubs = rows.groupBy("token").agg(F.max(F.struct("met", "node", "n")).alias("hub"))
-
-    def alike(n: Column, m: Column) -> Column:
-        return 100 * F.least(n, m) >= percent * F.greatest(n, m)
-
-    pairs = rows.join(hubs, "token").where((F.col("node") != F.col("hub.node")) & alike(F.col("n"), F.col("hub.n"))).groupBy(
-        F.col("hub.node").alias("a"), F.col("node").alias("b")).agg(F.count(F.lit(1)).alias("common"))
-    best = _filtered(pairs, sets).groupBy("b").agg(F.max(F.struct("common", "a"))["a"].alias("a"))
-    links = confirmed(best, docs, words, percent)
+    rows = materialize(rows.join(met, "node").select("token", "node", "n", "most", "core", "met"), "prefix_tokens")
+    hubs = rows.groupBy("token").agg(F.max(F.struct("met", "node", "n", "most")).alias("y"))
+    pairs = rows.alias("x").join(hubs, "token").where((F.col("x.node") != F.col("y.node")) & enough("x", "y", percent)).groupBy(
+        F.col("x.node").alias("b"), F.col("y.node").alias("a")).agg(F.count(F.lit(1)).alias("common"))
+    links = verified(pairs.groupBy("b").agg(F.max(F.struct("common", "a"))["a"].alias("a")), found, sets, percent)
 
     group = components(links).withColumnRenamed("node", "of")
     placed = rows.join(group, F.col("node") == F.col("of"), "left").select(
-        "token", "node", "n", F.coalesce("component", "node").alias("component"))
+        "token", "node", "n", "most", "core", F.coalesce("component", "node").alias("component"))
     # Where the classes that share a shingle lie in several groups, those outside the first look for partners.
     split = placed.groupBy("token").agg(F.min("component").alias("main"), F.max("component").alias("last")).where(
         "main < last").drop("last")
     placed = materialize(placed.join(split, "token"), "open_tokens")
-    x, y = placed.where("component <> main").alias("x"), placed.alias("y")
-    more = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.component") != F.col("y.component"))
-                  & alike(F.col("x.n"), F.col("y.n")))
+    more = placed.where("component <> main").alias("x").join(placed.alias("y"), (F.col("x.token") == F.col("y.token")) & (
+        F.col("x.component") != F.col("y.component")) & enough("x", "y", percent) & F.when(
+            F.col("x.n") <= F.col("y.n"), F.col("x.core")).otherwise(F.col("y.core")))
     more = more.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
-    return links.unionByName(confirmed(_filtered(more, sets), docs, words, percent))
+    return links.unionByName(verified(more, found, sets, percent))
 
 
 def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to, of every row."""
-    rows = materialize_texts(shingled(docs, words, percent), "shingles")
-    classes = materialize(rows.where("n_shingles > 0").groupBy(*_SET).agg(
-        F.min("doc_id").alias("node"), F.first("own").alias("own"), F.first("tokens").alias("tokens")).where(
-        F.col("node").isNotNull()).withColumnRenamed("n_shingles", "n"), "classes")
-    sets = materialize(prefixes(classes, percent), "prefixes")
-    group = components(_links(sets, docs, words, percent))
-    named = classes.select("set_a", "set_b", F.col("n").alias("n_shingles"), "node").join(group, "node", "left").select(
-        *_SET, F.coalesce("component", "node").alias("component_id"))
-    return rows.select("doc_id", *_SET).join(named, _SET, "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    rows = materialize_texts(sampled_sets(docs, words, percent), "shingles")
+    classes = rows.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), *[
+        F.first(c).alias(c) for c in ("n", "own", "tokens")])
+    left = materialize(linkable(classes, percent), "linkable")
+    sets = materialize_texts(whole_sets(docs, left, words), "whole_sets")
+    group = components(_links(materialize(prefixes(sets, percent), "prefixes"), sets, percent))
+    ids = rows.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("least"))
+    named = ids.join(group, "node", "left").select("node", "least", F.coalesce("component", "node").alias("component"))
+    least = named.groupBy("component").agg(F.min("least").alias("component_id"))
+    named = materialize(named.join(least, "component").select("node", "component_id"), "named_classes")
+    return rows.select("doc_id", "n", "node").join(named, "node", "left").select(
+        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def document_links(spark: SparkSession, base_dir: str) -> DataFrame:
