@@ -32,6 +32,7 @@ from pyspark import cloudpickle
 from pyspark.sql.window import Window
 
 from tabprep.operators.aggregates import attach_row
+from tabprep.sources.sinks import materialize
 
 # The inversion runs in Python workers; shipping this module's functions by
 # value lets workers run it without the package being installed on them.
@@ -224,14 +225,16 @@ def association_by_group(df: DataFrame, group: str, target: str, features: Seque
 
     long = df.select(group, target, *[text(c).alias(c) for c in features]).unpivot([group, target], list(features), "feature", "value")
     counts = long.groupBy(group, target, "feature", "value").agg(F.count(F.lit(1)).alias("n_ab"))
-    of = Window.partitionBy(group, "feature")
     is_interval = F.col("feature").isin(list(interval_cols))
     x = F.when(is_interval, F.col("value")).cast("double")
-    found = counts.where(F.col("value").isNotNull() & F.col(target).isNotNull()).withColumns(
-        {"x": x, "lo": F.min(x).over(of), "hi": F.max(x).over(of)})
-    place = F.when(F.col("hi") == F.col("lo"), 0).otherwise(
-        F.least(F.floor((F.col("x") - F.col("lo")) * bins / F.nullif(F.col("hi") - F.col("lo"), F.lit(0.0))), F.lit(bins - 1)))
-    cells = found.withColumn("b", F.when(is_interval, place.cast("string")).otherwise(F.col("value"))).groupBy(
+    given = F.col("value").isNotNull() & F.col(target).isNotNull()
+    # Stored, so that Spark knows how few rows these are and leaves the counts where they lie.
+    spans = materialize(counts.groupBy(group, "feature").agg(
+        F.min(F.when(given, x)).alias("lo"), F.max(F.when(given, x)).alias("hi")), "feature_spans")
+    width = F.nullif(F.col("hi") - F.col("lo"), F.lit(0.0))
+    place = F.coalesce(F.least(F.floor((x - F.col("lo")) * bins / width), F.lit(bins - 1)), F.lit(0))
+    cells = counts.where(given).join(spans, [group, "feature"]).withColumn(
+        "b", F.when(is_interval, place.cast("string")).otherwise(F.col("value"))).groupBy(
         group, "feature", target, "b").agg(F.sum("n_ab").alias("n_ab"))
     cells = cells.withColumns({"n_a": F.sum("n_ab").over(Window.partitionBy(group, "feature", target)),
                                "n_b": F.sum("n_ab").over(Window.partitionBy(group, "feature", "b"))})
@@ -240,4 +243,4 @@ def association_by_group(df: DataFrame, group: str, target: str, features: Seque
         n.cast("double").alias("n"), F.count_distinct(target).alias("rows"), F.count_distinct("b").alias("cols"),
         (n * (F.sum(F.col("n_ab") / F.col("n_a") * F.col("n_ab") / F.col("n_b")) - 1)).alias("chi2"))
     phi = tables.select(group, "feature", F.nanvl(phik_udf("chi2", "n", "rows", "cols"), F.lit(None)).alias("phi_k"))
-    return counts.select(group, "feature").distinct().join(phi, [group, "feature"], "left")
+    return spans.select(group, "feature").join(phi, [group, "feature"], "left")

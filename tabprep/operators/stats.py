@@ -255,8 +255,9 @@ def smooth_density(df: DataFrame, col: str, by: Sequence[str], points: int = 100
     rows = _keep_nonnull(df, col, *by).groupBy(*by).agg(
         F.count(F.lit(1)).alias("__n"), F.stddev_samp(F.col(col).cast("double")).alias("__s"),
         F.min(F.col(col).cast("double")).alias("__lo"), F.max(F.col(col).cast("double")).alias("__hi"))
-    curves = rows.where((F.col("__n") >= 2) & (F.col("__hi") > F.col("__lo"))).withColumn(
-        "__h", F.col("__s") * F.pow("__n", F.lit(-0.2))).drop("__s")
+    # Stored, so that Spark knows how few rows these are and leaves the values where they lie.
+    curves = materialize(rows.where((F.col("__n") >= 2) & (F.col("__hi") > F.col("__lo"))).withColumn(
+        "__h", F.col("__s") * F.pow("__n", F.lit(-0.2))).drop("__s"), "density_curves")
     at = (F.col("__x") - F.col("__lo")) / F.col("__h") * steps
     near = values.join(curves, by).withColumns({"__node": F.floor(at), "__up": at - F.floor(at)})
     near = near.groupBy(*by, "__node").agg(F.sum(F.col("__c") * (1 - F.col("__up"))).alias("__low"),

@@ -27,9 +27,13 @@ PARENTS = {"ecom_orders": ("buyer_id", "ecom_users"), "order_items": ("order_id"
 _COPIES = 10_000
 
 
-def mark_orphans(df: DataFrame, key: str, parents: DataFrame) -> DataFrame:
-    """``df`` with a ``reason`` for rows whose ``key`` is null or not among the parents' keys."""
-    known = parents.select(F.col(key).alias("__key")).where("__key is not null").distinct()
+def parent_keys(parents: DataFrame, key: str) -> DataFrame:
+    """The distinct keys, stored: a join with them can then split the rows of a key that very many children share."""
+    return materialize(parents.select(F.col(key).alias("__key")).where("__key is not null").distinct(), "parent_keys")
+
+
+def mark_orphans(df: DataFrame, key: str, known: DataFrame) -> DataFrame:
+    """``df`` with a ``reason`` for rows whose ``key`` is null or not among the ``known`` ones."""
     return df.join(known, F.col(key) == F.col("__key"), "left").withColumn(
         "reason", F.when(F.col("__key").isNull(), NO_PARENT)).drop("__key")
 
@@ -55,9 +59,10 @@ def quarantine(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
     The stored tables are partitioned by ``reason``, so reading the kept or the rejected rows reads no others.
     """
+    known = {parent: parent_keys(tables[parent], key) for key, parent in set(PARENTS.values())}
     out = {}
     for name, (key, parent) in PARENTS.items():
-        marked = mark_orphans(tables[name], key, tables[parent])
+        marked = mark_orphans(tables[name], key, known[parent])
         out[name] = materialize(mark_repeats(marked) if name == "order_payments" else marked, f"checked_{name}",
                                 partition_by=["reason"])
     return out

@@ -1,325 +1,128 @@
 """Keep the customer feature mart current while the five input tables grow.
 
-The five tables are read as Structured Streaming file sources and unioned
-into one stream, so one micro-batch carries the new rows of every table and
-one checkpoint tracks all source offsets. Each micro-batch (``foreachBatch``):
-
-1. lands its new rows under ``landed/batch=<id>/landing=<copy>/bucket=<n>``,
-   each table bucketed by the key it is looked up by (buyer accounts and
-   orders are kept in two copies, one per lookup key);
-2. updates the closed-order count per region: new orders against all users,
-   plus earlier orders against new users, so each order is counted once,
-   when the later of the order and its buyer account arrives;
-3. picks the three busiest regions from those counts (a handful of rows);
-4. finds the users whose rows can change: buyers of new orders, owners of
-   orders that got new items, payments or reviews, new buyer accounts, and
-   every user of a region that entered the top three;
-5. rebuilds those users' rows from the landed rows, reading only the buckets
-   their keys hash to, and writes a new mart version: the previous version minus
-   the affected users and minus regions that left the top three, plus the
-   rebuilt rows. The mart is stored by bucket of ``user_id`` and only the
-   buckets holding affected users are rewritten; a small manifest records
-   which version holds each bucket.
-
-Every write goes to a path named by the batch id and is overwritten on
-replay, and every read takes the newest completed version older than the
-batch, so a batch that is re-run after a failure gives the same result:
-the source offsets in the checkpoint make the input exactly-once and the
-batch-named writes make the output idempotent.
+The five tables are read as Structured Streaming file sources and unioned into one
+stream, so one micro-batch carries the new rows of every table and one
+checkpoint tracks all source offsets. The state is three ordinary Parquet tables,
+partitioned by micro-batch:
+
+* ``accounts``: the buyer accounts that arrived;
+* ``order_parts``: what the batch's rows say about each order, whichever table they come from;
+* ``user_changes``: how the batch changed the totals of each user and region.
+
+A micro-batch writes its accounts and order parts, finds the orders they touch, and compares
+these orders with and without the batch's rows. An order counts once its own row and its
+buyer's account are both there, in whatever order they arrive. The mart adds up
+the changes per user and region and keeps the busiest regions, so rows of a region enter or
+leave it by themselves.
+
+A batch that is repeated after a failure writes its own partitions again and reads
+only older ones, so no row is lost or counted twice.
 """
 
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabprep.functions.dates import date_span
+from tabprep.functions.numeric import rescale_score
 from tabprep.plans import marketplace as mkt
 from tabprep.session import new_location
 from tabprep.sources.tables import table_path
 
 TABLES = ("ecom_users", "ecom_orders", "order_items", "order_payments", "order_reviews")
-CHILD_TABLES = ("order_items", "order_payments", "order_reviews")
 TABLE_TAG = "__table"
+#: How facts about one order from several batches combine.
+ORDER_FACTS = {"buyer_id": F.max, "order_status": F.max, "order_purchase_ts": F.max, "cost": F.sum, "scores": F.sum,
+               "reviews": F.sum, "installments": F.max, "promo": F.max, "transfer": F.max}
+#: How changes to one user's totals combine.
+USER_TOTALS = {"first_order_ts": F.min, "last_order_ts": F.max, "total_orders": F.sum, "ratings": F.sum,
+               "num_orders_with_rating": F.sum, "num_canceled_orders": F.sum, "costs": F.sum, "priced_orders": F.sum,
+               "num_installment_orders": F.sum, "num_orders_with_promo": F.sum, "used_money_transfer": F.max,
+               "used_installments": F.max}
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    conf = spark._jsparkSession.sessionState().newHadoopConf()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf), p, jvm
+def combined(df: DataFrame, keys: list[str], rules: Mapping) -> DataFrame:
+    return df.groupBy(*keys).agg(*[rule(c).alias(c) for c, rule in rules.items()])
 
 
-def completed_versions(spark: SparkSession, path: str) -> list[int]:
-    """Batch ids of the completed versions (``v=<id>`` folders holding ``_SUCCESS``)."""
-    fs, root, jvm = _fs(spark, path)
-    if not fs.exists(root):
-        return []
-    out = []
-    for status in fs.listStatus(root):
-        m = re.fullmatch(r"v=(\d+)", status.getPath().getName())
-        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(m.group(1)))
-    return sorted(out)
+def order_parts(batch: DataFrame) -> DataFrame:
+    """The facts about each order in rows of any of its four tables; columns of other tables are null."""
+    early_transfer = (F.col("payment_type") == mkt.MONEY_TRANSFER) & F.col("payment_sequential").isin(1, 2)
+    facts = batch.select(
+        "order_id", "buyer_id", "order_status", "order_purchase_ts", (F.col("price") + F.col("delivery_cost")).alias("cost"),
+        rescale_score(F.col("review_score")).cast("double").alias("scores"),
+        F.col("review_score").isNotNull().cast("long").alias("reviews"), F.col("payment_installments").alias("installments"),
+        (F.col("payment_type") == mkt.PROMO_CODE).cast("int").alias("promo"), early_transfer.cast("int").alias("transfer"))
+    return combined(facts, ["order_id"], ORDER_FACTS)
 
 
-# Landed copies of the input: (landing name, source table, bucketing key). Buyer
-# accounts are kept twice and orders twice so each lookup below reads only the
-# buckets of its keys; the extra copies are narrow.
-LANDINGS = (
-    ("users_by_buyer", "ecom_users", "buyer_id"),
-    ("users_by_user", "ecom_users", "user_id"),
-    ("orders_by_buyer", "ecom_orders", "buyer_id"),
-    ("orders_by_id", "ecom_orders", "order_id"),
-    ("order_items", "order_items", "order_id"),
-    ("order_payments", "order_payments", "order_id"),
-    ("order_reviews", "order_reviews", "order_id"),
-)
+def counted(parts: DataFrame, accounts: DataFrame, sign: int) -> DataFrame:
+    """What each closed order with a known buyer adds to its user's totals, or takes away if ``sign`` is -1.
 
+    Times and flags only ever grow towards their final value, so taking an order away leaves them.
+    """
+    orders = mkt.closed_orders(combined(parts, ["order_id"], ORDER_FACTS)).join(
+        accounts.select("buyer_id", "user_id", "region"), "buyer_id")
 
-def _columns(table: str) -> list[str]:
-    return [c.split()[0] for c in mkt.INPUT_SCHEMAS[table].split(", ")]
+    def number(condition: Column) -> Column:
+        return sign * F.coalesce(condition, F.lit(False)).cast("long")
 
-
-def _wide_schema() -> str:
-    """Every input column once (shared names have one type), for the landed rows of all tables."""
-    seen, out = set(), []
-    for table in TABLES:
-        for field in mkt.INPUT_SCHEMAS[table].split(", "):
-            name = field.split()[0]
-            if name not in seen:
-                seen.add(name)
-                out.append(field)
-    return ", ".join(out)
-
-
-def bucket_of(col: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
-
-
-MART_SCHEMA = ("user_id STRING, region STRING, first_order_ts TIMESTAMP_NTZ, last_order_ts TIMESTAMP_NTZ, "
-               "lifetime INT, total_orders BIGINT, avg_order_rating DOUBLE, num_orders_with_rating BIGINT, "
-               "num_canceled_orders BIGINT, canceled_orders_ratio DOUBLE, total_order_costs DECIMAL(38,2), "
-               "avg_order_cost DOUBLE, num_installment_orders BIGINT, num_orders_with_promo BIGINT, "
-               "used_money_transfer INT, used_installments INT, used_cancel INT")
-
-
-def written_buckets(spark: SparkSession, path: str) -> list[int]:
-    """Bucket numbers of the ``bucket=<n>`` folders under ``path``."""
-    fs, root, _ = _fs(spark, path)
-    if not fs.exists(root):
-        return []
-    out = []
-    for status in fs.listStatus(root):
-        m = re.fullmatch(r"bucket=(\d+)", status.getPath().getName())
-        if m:
-            out.append(int(m.group(1)))
-    return out
+    paid = F.when(F.col("order_status") == mkt.DELIVERED, F.col("cost"))
+    many = F.col("installments") > 1
+    return orders.select(
+        "user_id", "region", F.col("order_purchase_ts").alias("first_order_ts"), F.col("order_purchase_ts").alias("last_order_ts"),
+        F.lit(sign).cast("long").alias("total_orders"), (sign * F.try_divide("scores", "reviews")).alias("ratings"),
+        number(F.col("reviews") > 0).alias("num_orders_with_rating"),
+        number(F.col("order_status") == mkt.CANCELLED).alias("num_canceled_orders"), (sign * paid).cast("decimal(38,2)").alias("costs"),
+        number(paid.isNotNull()).alias("priced_orders"), number(many).alias("num_installment_orders"),
+        number(F.col("promo") == 1).alias("num_orders_with_promo"), F.col("transfer").alias("used_money_transfer"),
+        many.cast("int").alias("used_installments"))
 
 
 class MartRefresh:
-    """State and per-batch logic of the incremental mart.
-
-    ``state_dir`` holds the landed input rows, the region counts and the mart
-    versions; it must be shared storage on a cluster. Landed rows are stored
-    under ``batch=<id>/landing=<copy>/bucket=<hash of key>``, so a lookup by a set of keys
-    reads only the buckets those keys hash to (partition pruning), and a
-    micro-batch that touches few users reads little of the history.
-    """
+    """The state tables under ``state_dir``, which must be shared storage on a cluster, and the work of one micro-batch."""
 
-    def __init__(self, spark: SparkSession, state_dir: str, k_regions: int = 3, buckets: int = 16):
+    def __init__(self, spark: SparkSession, state_dir: str, k_regions: int = 3):
         self.spark = spark
         self.state_dir = state_dir
         self.k = k_regions
-        self.buckets = buckets
-        self.keys = {name: key for name, _, key in LANDINGS}
-        self.sources = {name: table for name, table, _ in LANDINGS}
-        self.history = True
-
-    def path(self, *parts: str) -> str:
-        return os.path.join(self.state_dir, *parts)
-
-    # ---------------------------------------------------------- reads
-
-    def landed(self, landing: str, batch_id: int, only_new: bool = False, before: bool = False,
-               keys: DataFrame | None = None) -> DataFrame:
-        """Landed rows up to ``batch_id`` (or only its own, or only earlier ones).
-
-        With ``keys`` (a one-column frame of key values) only their buckets
-        are read and only matching rows are kept.
-        """
-        root = self.path("landed")
-        df = (self.spark.read.schema(f"{_wide_schema()}, batch BIGINT, landing STRING, bucket INT")
-              .option("basePath", root).parquet(root).where(F.col("landing") == landing))
-        df = df.select(*_columns(self.sources[landing]), "batch", "bucket")
-        if only_new:
-            df = df.where(F.col("batch") == batch_id)
-        elif before:
-            df = df.where(F.col("batch") < batch_id)
-        else:
-            df = df.where(F.col("batch") <= batch_id)
-        if keys is not None:
-            key = self.keys[landing]
-            values = keys.select(F.col(keys.columns[0]).alias(key)).where(F.col(key).isNotNull()).distinct()
-            if self.history:
-                # At most ``buckets`` small integers reach the driver.
-                hit = [r[0] for r in values.select(bucket_of(key, self.buckets)).distinct().collect()]
-                df = df.where(F.col("bucket").isin(hit))
-            df = df.join(values, key, "left_semi")
-        return df.drop("batch", "bucket")
-
-    def version_before(self, name: str, batch_id: int) -> int | None:
-        done = [v for v in completed_versions(self.spark, self.path(name)) if v < batch_id]
-        return done[-1] if done else None
-
-    def read_version(self, name: str, version: int) -> DataFrame:
-        return self.spark.read.parquet(self.path(name, f"v={version}"))
-
-    def manifest(self, version: int | None) -> dict[int, int]:
-        """Mart bucket -> the batch whose version holds it (at most ``buckets`` rows)."""
-        if version is None:
-            return {}
-        rows = self.read_version("manifest", version).collect()
-        return {r["bucket"]: r["version"] for r in rows}
-
-    def read_mart(self, manifest: dict[int, int], buckets: set[int] | None = None) -> DataFrame:
-        """The mart rows of ``buckets`` (all by default) as the manifest places them."""
-        frames = [self.spark.read.schema(MART_SCHEMA).parquet(self.path("mart", f"v={v}", f"bucket={b}"))
-                  for b, v in sorted(manifest.items()) if buckets is None or b in buckets]
-        if not frames:
-            return self.spark.createDataFrame([], MART_SCHEMA)
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
 
-    def current_mart(self) -> DataFrame:
-        """The newest completed mart."""
-        done = completed_versions(self.spark, self.path("manifest"))
-        if not done:
-            raise ValueError(f"no completed mart version under {self.path('manifest')}")
-        return self.read_mart(self.manifest(done[-1]))
-
-    # ---------------------------------------------------------- one batch
-
-    def land(self, batch: DataFrame, batch_id: int) -> None:
-        """Write the batch's rows of every landing in one job, one file per (landing, bucket)."""
-        parts = [batch.where(F.col(TABLE_TAG) == table)
-                 .select(*_columns(table), F.lit(landing).alias("landing"),
-                         bucket_of(key, self.buckets).alias("bucket"))
-                 for landing, table, key in LANDINGS]
-        rows = parts[0]
-        for p in parts[1:]:
-            rows = rows.unionByName(p, allowMissingColumns=True)
-        (rows.repartition("landing", "bucket").write.mode("overwrite").partitionBy("landing", "bucket")
-         .parquet(self.path("landed", f"batch={batch_id}")))
-
-    def region_counts(self, batch_id: int) -> DataFrame:
-        """Closed orders per region after this batch, from the previous counts and a delta.
-
-        The delta joins new orders to all buyer accounts and earlier orders to
-        new accounts, so every order is counted once, when the later of the
-        order and its account arrives.
-        """
-        users_new = self.landed("users_by_buyer", batch_id, only_new=True)
-        orders_new = self.landed("orders_by_buyer", batch_id, only_new=True)
-        users_for_new = self.landed("users_by_buyer", batch_id, keys=orders_new.select("buyer_id"))
-        orders_for_new = self.landed("orders_by_buyer", batch_id, before=True, keys=users_new.select("buyer_id"))
-        delta = (mkt.closed_orders_with_users(users_for_new, orders_new).select("region")
-                 .unionByName(mkt.closed_orders_with_users(users_new, orders_for_new).select("region"))
-                 .groupBy("region").agg(F.count(F.lit(1)).alias("closed_orders")))
-        prev = self.version_before("regions", batch_id)
-        if prev is not None:
-            delta = delta.unionByName(self.read_version("regions", prev))
-        counts = delta.groupBy("region").agg(F.sum("closed_orders").alias("closed_orders"))
-        counts.write.mode("overwrite").parquet(self.path("regions", f"v={batch_id}"))
-        return self.read_version("regions", batch_id)
-
-    def top(self, counts: DataFrame | None) -> list:
-        if counts is None:
-            return []
-        rows = (counts.orderBy(F.col("closed_orders").desc(), F.col("region").asc_nulls_last())
-                .limit(self.k).collect())
-        return [r["region"] for r in rows]
-
-    def affected_users(self, batch_id: int, entering: list) -> DataFrame:
-        """Users whose mart rows can change in this batch, stored for the batch."""
-        keys = [self.landed("users_by_buyer", batch_id, only_new=True).select("user_id")]
-        new_orders = self.landed("orders_by_buyer", batch_id, only_new=True).select("buyer_id")
-        keys.append(self.landed("users_by_buyer", batch_id, keys=new_orders).select("user_id"))
-        child_ids = None
-        for t in CHILD_TABLES:
-            ids = self.landed(t, batch_id, only_new=True).select("order_id")
-            child_ids = ids if child_ids is None else child_ids.unionByName(ids)
-        touched = self.landed("orders_by_id", batch_id, keys=child_ids).select("buyer_id")
-        keys.append(self.landed("users_by_buyer", batch_id, keys=touched).select("user_id"))
-        if entering:
-            regions = [r for r in entering if r is not None]
-            keys.append(self.landed("users_by_user", batch_id).where(F.col("region").isin(*regions))
-                        .select("user_id"))
-        out = keys[0]
-        for k in keys[1:]:
-            out = out.unionByName(k)
-        out = out.where(F.col("user_id").isNotNull()).distinct()
-        out.write.mode("overwrite").parquet(self.path("affected", f"batch={batch_id}"))
-        return self.spark.read.parquet(self.path("affected", f"batch={batch_id}"))
-
-    def rebuild(self, batch_id: int, affected: DataFrame, regions: list) -> DataFrame:
-        """Mart rows of the affected users, from the buckets their keys hash to."""
-        users = self.landed("users_by_user", batch_id, keys=affected.select("user_id"))
-        orders = self.landed("orders_by_buyer", batch_id, keys=users.select("buyer_id"))
-        ids = orders.select("order_id")
-        children = {t: self.landed(t, batch_id, keys=ids) for t in CHILD_TABLES}
-        region_df = self.spark.createDataFrame([(r,) for r in regions], "region STRING")
-        return mkt.build_user_features(users, orders, children["order_items"], children["order_payments"],
-                                       children["order_reviews"], regions=region_df)
+    def write(self, df: DataFrame, name: str, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(os.path.join(self.state_dir, name, f"batch={batch_id}"))
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(os.path.join(self.state_dir, name))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            self.land(batch, batch_id)
-        finally:
-            batch.unpersist()
-        prev_regions = self.version_before("regions", batch_id)
-        # Without an earlier version every landed row is this batch's, so
-        # key lookups need no bucket pruning.
-        self.history = prev_regions is not None
-        before = self.top(self.read_version("regions", prev_regions) if prev_regions is not None else None)
-        now = self.top(self.region_counts(batch_id))
-        leaving = [r for r in before if r not in now]
-        entering = [r for r in now if r not in before]
-        affected = self.affected_users(batch_id, entering)
-        rebuilt = self.rebuild(batch_id, affected, now)
-        self.write_mart(batch_id, affected, rebuilt, leaving)
-
-    def write_mart(self, batch_id: int, affected: DataFrame, rebuilt: DataFrame, leaving: list) -> None:
-        """Rewrite only the mart buckets this batch touches, then publish a manifest.
-
-        The mart is stored by bucket of ``user_id``. A bucket is touched when
-        it holds an affected user, or by every batch in which a region leaves
-        the top three. Untouched buckets stay where the previous manifest
-        points; the new manifest is written last, so a reader sees either the
-        old or the new mart, never a half-written one.
-        """
-        prev = self.manifest(self.version_before("manifest", batch_id))
-        touched = {r[0] for r in affected.select(bucket_of("user_id", self.buckets)).distinct().collect()}
-        if leaving:
-            touched |= set(prev)
-        kept = self.read_mart(prev, touched).join(affected, "user_id", "left_anti")
-        if leaving:
-            kept = kept.where(~F.col("region").isin(*[r for r in leaving if r is not None]))
-        rows = kept.unionByName(rebuilt.select(*mkt.MART_COLUMNS))
-        target = self.path("mart", f"v={batch_id}")
-        (rows.withColumn("bucket", bucket_of("user_id", self.buckets)).repartition("bucket")
-         .write.mode("overwrite").partitionBy("bucket").parquet(target))
-        written = set(written_buckets(self.spark, target))
-        manifest = {b: v for b, v in prev.items() if b not in touched}
-        manifest.update({b: batch_id for b in written})
-        (self.spark.createDataFrame(sorted(manifest.items()), "bucket INT, version BIGINT").coalesce(1)
-         .write.mode("overwrite").parquet(self.path("manifest", f"v={batch_id}")))
+        """Add the rows of one micro-batch to the state."""
+        new, past = F.col("batch") == batch_id, F.col("batch") < batch_id
+        self.write(batch.where(F.col(TABLE_TAG) == "ecom_users").select("buyer_id", "user_id", "region"), "accounts", batch_id)
+        self.write(order_parts(batch.where(F.col(TABLE_TAG) != "ecom_users")), "order_parts", batch_id)
+        accounts, parts = self.read("accounts").where(new | past), self.read("order_parts").where(new | past)
+        # Orders with new rows, and earlier orders of new accounts.
+        ids = parts.where(new).select("order_id").unionByName(
+            parts.join(accounts.where(new).select("buyer_id"), "buyer_id", "left_semi").select("order_id")).distinct()
+        touched = parts.join(ids, "order_id", "left_semi")
+        changes = counted(touched, accounts, 1).unionByName(counted(touched.where(past), accounts.where(past), -1))
+        self.write(combined(changes, ["user_id", "region"], USER_TOTALS), "user_changes", batch_id)
+
+    def current_mart(self) -> DataFrame:
+        """One row per user and region of the busiest regions, over all rows that have arrived."""
+        totals = combined(self.read("user_changes"), ["user_id", "region"], USER_TOTALS).where("total_orders > 0")
+        regions = totals.groupBy("region").agg(F.sum("total_orders").alias("__orders")).orderBy(
+            F.col("__orders").desc(), F.col("region").asc_nulls_last()).limit(self.k)
+        rows = totals.where(F.col("user_id").isNotNull()).join(F.broadcast(regions.select("region")), "region", "left_semi")
+        return rows.withColumns({
+            "lifetime": date_span(F.col("first_order_ts"), F.col("last_order_ts")),
+            "avg_order_rating": F.try_divide("ratings", "num_orders_with_rating"),
+            "canceled_orders_ratio": F.col("num_canceled_orders") / F.col("total_orders"),
+            "total_order_costs": F.when(F.col("priced_orders") > 0, F.col("costs")).cast("decimal(38,2)"),
+            "avg_order_cost": F.try_divide(F.col("costs").cast("double"), F.col("priced_orders")),
+            "used_cancel": (F.col("num_canceled_orders") > 0).cast("int")}).select(*mkt.MART_COLUMNS)
 
 
 def input_streams(spark: SparkSession, sources: Mapping[str, tuple[str, str]],
@@ -364,8 +167,9 @@ def run_refresh(spark: SparkSession, sources: Mapping[str, tuple[str, str]], sta
 def table_files(spark: SparkSession, base_dir: str, table: str) -> tuple[str, str]:
     """Folder and file pattern of a stored table, which is one file or a folder of part files."""
     path = table_path(base_dir, table)
-    fs, place, _ = _fs(spark, path)
-    return (path, "*.parquet") if fs.getFileStatus(place).isDirectory() else (base_dir, f"{table}.parquet")
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder = place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory()
+    return (path, "*.parquet") if folder else (base_dir, f"{table}.parquet")
 
 
 def user_features_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
