@@ -183,10 +183,12 @@ def _links(found: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to, of every row."""
-    rows = materialize_texts(sampled_sets(docs, words, percent), "shingles")
-    classes = rows.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), *[
+    # The texts are read twice, since a stored sample would take as much room as the texts.
+    sampled = sampled_sets(docs, words, percent)
+    rows = materialize_texts(sampled.select("doc_id", "n", "node"), "text_classes")
+    classes = sampled.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), *[
         F.first(c).alias(c) for c in ("n", "own", "tokens")])
-    left = materialize(linkable(classes, percent), "linkable")
+    left = materialize_texts(linkable(classes, percent), "linkable")
     sets = materialize_texts(whole_sets(docs, left, words), "whole_sets")
     group = components(_links(materialize(prefixes(sets, percent), "prefixes"), sets, percent))
     ids = rows.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("least"))
