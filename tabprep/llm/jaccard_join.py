@@ -43,6 +43,8 @@ from tabprep.sources.tables import read_table
 
 ORDERS = 3
 SAMPLED = 3
+#: The first order compares shorter hashes, which take less room. Equal ones of unlike shingles only let more texts pass.
+_KEPT_BITS = ~np.uint64((1 << 16) - 1)
 
 
 def prefix_size(n: int | Column, percent: int) -> int | Column:
@@ -75,7 +77,7 @@ def sampled_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 sampled = s % np.uint64(SAMPLED) == 0
                 first, short = s[sampled], prefix_size(len(s), percent) - int(sampled.sum())
                 own.append(None if short > 0 else len(first))
-                tokens.append(np.concatenate([first, s[~sampled][:short]]) if short > 0 else first)
+                tokens.append((np.concatenate([first, s[~sampled][:short]]) if short > 0 else first) & _KEPT_BITS)
             yield pa.RecordBatch.from_arrays([
                 chunk.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(map(_node, sets), pa.int64()),
                 pa.array(own, pa.int64()), _lists(tokens)], names=["doc_id", "n", "node", "own", "tokens"])
@@ -91,7 +93,8 @@ def whole_sets(docs: DataFrame, classes: DataFrame, words: int) -> DataFrame:
             sets = list(shingle_sets(chunk.column("text"), words))
             yield pa.RecordBatch.from_arrays([pa.array(map(_node, sets), pa.int64()), _lists(sets)], names=["node", "tokens"])
 
-    ids = classes.select(F.col("doc_id").alias("id")).distinct()
+    # Stored by themselves: where they are few, Spark then sends them to the texts instead of moving all texts.
+    ids = materialize(classes.select(F.col("doc_id").alias("id")).distinct(), "linkable_ids")
     sets = docs.join(ids, F.col("doc_id").cast("long").eqNullSafe(F.col("id")), "left_semi").select("text").mapInArrow(
         cut, "node long, tokens array<long>")
     # Ids that repeat, or are null, bring other texts along.
@@ -183,12 +186,10 @@ def _links(found: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to, of every row."""
-    # The texts are read twice, since a stored sample would take as much room as the texts.
-    sampled = sampled_sets(docs, words, percent)
-    rows = materialize_texts(sampled.select("doc_id", "n", "node"), "text_classes")
-    classes = sampled.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), *[
+    rows = materialize_texts(sampled_sets(docs, words, percent), "shingles")
+    classes = rows.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), *[
         F.first(c).alias(c) for c in ("n", "own", "tokens")])
-    left = materialize_texts(linkable(classes, percent), "linkable")
+    left = materialize(linkable(classes, percent), "linkable")
     sets = materialize_texts(whole_sets(docs, left, words), "whole_sets")
     group = components(_links(materialize(prefixes(sets, percent), "prefixes"), sets, percent))
     ids = rows.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("least"))
