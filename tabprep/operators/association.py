@@ -16,7 +16,6 @@ inversion runs in a vectorised pandas UDF.
 
 from __future__ import annotations
 
-import functools
 import itertools
 import math
 import sys
@@ -72,9 +71,13 @@ def normal_chi2(rho: float, rows: int, cols: int) -> float:
     return float(((normal_table(rho, rows, cols) - free) ** 2 / free).sum())
 
 
-@functools.lru_cache(maxsize=4096)
+_LARGEST: dict[tuple[int, int], float] = {}
+
+
 def _largest_chi2(rows: int, cols: int) -> float:
-    return normal_chi2(1.0, rows, cols)
+    if (rows, cols) not in _LARGEST:
+        _LARGEST[rows, cols] = normal_chi2(1.0, rows, cols)
+    return _LARGEST[rows, cols]
 
 
 def phik_from_chi2(chi2: float, n: float, rows: int, cols: int) -> float | None:
