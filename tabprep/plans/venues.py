@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tabprep.functions.numeric import cut
+from tabprep.functions.opening_hours import WEEK_HOURS, open_hours
 from tabprep.functions.text import contains_flag, keyword_class, normalize_text, range_midpoint, text_length_score, text_prefix
 from tabprep.operators.aggregates import (attach_row, band_counts, compare_subset_stats, frequency_report, group_mode,
                                           per_group_sample,
@@ -272,6 +273,22 @@ def bill_kinds(v: DataFrame) -> DataFrame:
     return v.groupBy(text_prefix(F.col("avg_bill"), ":").alias("kind")).agg(F.count(F.lit(1)).alias("rows"))
 
 
+def hourly_openings(v: DataFrame) -> DataFrame:
+    """Venues open at each full hour of the week per district, beside those whose hours can be read.
+
+    Venues are first counted per district and text, so each text is read once per district.
+    """
+    texts = v.where(F.col("district").isNotNull()).groupBy("district", "hours").agg(F.count(F.lit(1)).alias("n"))
+    slots = texts.withColumn("open", open_hours(F.col("hours"))).withColumn(
+        "slot", F.explode(F.sequence(F.lit(0), F.lit(WEEK_HOURS - 1))))
+    n = F.col("n")
+    return slots.groupBy("district", "slot").agg(
+        F.sum(F.when(F.array_contains("open", F.col("slot")), n).otherwise(0)).alias("open_venues"),
+        F.sum(F.when(F.col("open").isNotNull(), n).otherwise(0)).alias("known_venues")).select(
+        "district", (F.floor(F.col("slot") / 24) + 1).cast("int").alias("weekday"), (F.col("slot") % 24).alias("hour"),
+        "open_venues", "known_venues")
+
+
 # ---------------------------------------------------------------- jobs: (spark, base_dir) -> DataFrame
 
 
@@ -508,3 +525,8 @@ def venue_typical_seats(spark: SparkSession, base_dir: str) -> DataFrame:
 def venue_correlation_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pearson correlation of every pair of numeric venue features, each over the venues that have both."""
     return correlation_matrix(stored_venues(spark, base_dir), ["rating", *SEAT_FEATURES])
+
+
+def venue_open_hours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many venues are open at every hour of the week in each district, to find times with little competition."""
+    return hourly_openings(stored_venues(spark, base_dir))
