@@ -1,5 +1,6 @@
 import random
 import re
+import time
 
 from tabprep.llm.html_text import extract_text, page_text
 
@@ -53,6 +54,39 @@ def test_every_visible_word_stays():
         assert sorted(re.findall(r"w\d+", page_text("".join(parts)))) == want, "".join(parts)
 
 
+def test_pictures_forms_and_inherited_visibility():
+    assert page_text("<p>a<svg><title>no</title><defs><text>no</text></defs><text>Q1</text><text>Q2</text></svg>") == "a\nQ1\nQ2"
+    assert page_text("Size <select><option>S<option selected>M<option>L</select> left") == "Size M left"
+    assert page_text("<select><optgroup><option>S</option><option>M</option></optgroup></select>") == "S"
+    assert page_text("<select multiple><option>S<option>M</select>") == "S M"
+    assert page_text("<textarea>a &amp; b <i></textarea>") == "a & b <i>"
+    assert page_text("<div style='visibility:hidden'>no<p style='visibility: visible'>yes <b>too</b></p>no</div>") == "yes too"
+
+
+def test_quotes_in_tags():
+    assert page_text("<p title='a > b' class=\"x>y\">t</p>") == "t"
+    assert page_text("<p title=it's>one</p><p>it's") == "one\n\nit's"
+    assert page_text("<a href=\"x>one</a><b>two</b>") == "onetwo"
+
+
+def test_cells_that_are_too_long_to_align():
+    long = "word " * 20 + "end"
+    page = f"<table><tr><td>a<td>{long}<td>b<tr><td>abc<td>d<td>{long}<tr><td>x<br>y<td>z</table>"
+    assert page_text(page) == f"a\n{long}\nb\nabc  d  {long}\nx\ny\nz"
+
+
+def test_time_and_result_stay_in_proportion():
+    # Markup made up to be as slow or as wide as possible.
+    pages = ["<a " * 300_000, "<a =\">\" " * 100_000, "<ul>" * 200_000, "<b>" * 200_000 + "</i>" * 200_000, "x<b>" * 200_000,
+             "<p><button>" + "<ul>" * 100_000, "<ul><li>x" * 100_000, "<!--" * 200_000, "< " * 300_000,
+             "<table>" + "<tr><td>a<td>b" * 5_000 + f"<tr><td>{'w' * 20_000}<td>b</table>",
+             "<table><tr>" + f"<td>{'w' * 40}" * 500 + "<tr>" + "<td>" * 500 + "x<br>" * 5_000 + "</table>"]
+    for page in pages:
+        start = time.process_time()
+        text = page_text(page)
+        assert time.process_time() - start < 10 and len(text) < 12 * len(page), page[:20]
+
+
 def test_table(spark):
     pages = spark.createDataFrame([(1, "<p>a", "x"), (1, None, "x"), (None, "b", None)], "page_id long, html string, text string")
     assert sorted((str(r.page_id), r.text) for r in extract_text(pages).collect()) == [("1", ""), ("1", "a"), ("None", "b")]
