@@ -32,7 +32,8 @@ def materialize(df: DataFrame, name: str, path: str | None = None,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
-    return spark.read.parquet(target)
+    # A partitioned table without rows has no file to read the columns from.
+    return (spark.read.schema(df.schema) if partition_by else spark.read).parquet(target)
 
 
 def source_state(spark: SparkSession, source: str) -> tuple:
