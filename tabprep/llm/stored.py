@@ -2,24 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tabprep.sources.sinks import materialize
 
 BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
-FILE_ROWS = "spark.sql.files.maxRecordsPerFile"
 
 
-def materialize_texts(df: DataFrame, name: str, rows: int = 1000, file_rows: int | None = None) -> DataFrame:
-    """``materialize`` with at most ``rows`` texts at once in a Python worker's memory, and ``file_rows`` rows in a file."""
-    conf = df.sparkSession.conf
-    before = {key: conf.get(key) for key in (BATCH_ROWS, FILE_ROWS)}
-    most = int(before[BATCH_ROWS])
-    conf.set(BATCH_ROWS, str(min(rows, most) if most > 0 else rows))
-    if file_rows:
-        conf.set(FILE_ROWS, str(file_rows))
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
+    """Jobs started inside hand at most ``rows`` rows at once to a Python worker."""
+    before = spark.conf.get(BATCH_ROWS)
+    spark.conf.set(BATCH_ROWS, str(min(rows, int(before)) if int(before) > 0 else rows))
     try:
-        return materialize(df, name)
+        yield
     finally:
-        for key, value in before.items():
-            conf.set(key, value)
+        spark.conf.set(BATCH_ROWS, before)
+
+
+def materialize_texts(df: DataFrame, name: str, rows: int = 1000, partition_by: Sequence[str] = ()) -> DataFrame:
+    """``materialize`` with at most ``rows`` texts at once in a Python worker's memory."""
+    with small_batches(df.sparkSession, rows):
+        return materialize(df, name, partition_by=partition_by)
