@@ -10,12 +10,13 @@ are never sorted, and raising a target only ever adds documents.
 Sources are ordered by code point, a null source last, and weigh 1, 2, 3,
 repeating. The targets share all words by weight; none exceeds ``most`` times
 its source's size, and what is cut there goes to the others by weight. Null or
-blank texts have size 0 and are taken at no cost. Repeated rows count as rows.
+blank texts have size 0 and are taken at no cost. Repeated rows count as rows and
+are taken equally often. The number comes from the id, or from the text without one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabprep.llm.columns import count_words
@@ -79,33 +80,49 @@ def thresholds(numbered: DataFrame, budgets: DataFrame) -> DataFrame:
     return found.select("source", (F.col("prefix") + with_it).alias("below"))
 
 
-def mix_sources(docs: DataFrame, most: int = MOST, key: str = "doc_id", text: str = "text",
-                source: str = "source") -> DataFrame:
-    """Each document's ``size``, its source's size and target, and ``copies``: how often the mix takes it."""
-    number = F.shiftrightunsigned(F.xxhash64(F.col(key).cast("string")), 64 - DIGIT_BITS * DIGITS)
-    numbered = materialize(docs.select(F.col(key).alias(key), F.col(source).alias("source"),
-                                       count_words(F.col(text)).alias("size"), number.alias("number")), "mix_sizes")
+def _number(key: str, text: str) -> Column:
+    """The document's pseudo-random number."""
+    name = F.coalesce(F.col(key).cast("string"), F.col(text))
+    return F.shiftrightunsigned(F.xxhash64(name), 64 - DIGIT_BITS * DIGITS)
+
+
+def _copies(most: int) -> Column:
+    """How often the mix takes a document with this ``number``, under its source's plan."""
+    return F.least(F.lit(most), F.col("whole") + (F.col("number") < F.col("below")).cast("long")).cast("long")
+
+
+def _plan(numbered: DataFrame, most: int) -> DataFrame:
+    """One row per source ``of``: size, target, and the ``whole`` copies of each document with one more ``below`` a number."""
     share = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     targets = materialize(source_targets(numbered, most).withColumn("whole", F.floor(share).cast("long")), "mix_targets")
     below = thresholds(numbered, targets.select(
         "source", (F.col("target") - F.col("whole") * F.col("source_size")).alias("rest")))
-    plan = targets.join(below.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop(
+    return targets.join(below.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop(
         "of").withColumnRenamed("source", "of")
-    return (numbered.join(plan, F.col("source").eqNullSafe(F.col("of")))
-            .select(key, "source", "size", "source_size", "target",
-                    F.least(F.lit(most), F.col("whole") + (F.col("number") < F.col("below")).cast("long"))
-                    .cast("long").alias("copies")))
+
+
+def _numbered(docs: DataFrame, key: str, text: str, source: str) -> DataFrame:
+    return materialize(docs.select(F.col(key).alias("key"), F.col(source).alias("source"), count_words(F.col(text)).alias("size"),
+                                   _number(key, text).alias("number")), "mix_sizes")
+
+
+def mix_sources(docs: DataFrame, most: int = MOST, key: str = "doc_id", text: str = "text",
+                source: str = "source") -> DataFrame:
+    """Each document's ``size``, its source's size and target, and ``copies``: how often the mix takes it."""
+    numbered = _numbered(docs, key, text, source)
+    return numbered.join(_plan(numbered, most), F.col("source").eqNullSafe(F.col("of"))).select(
+        F.col("key").alias(key), "source", "size", "source_size", "target", _copies(most).alias("copies"))
 
 
 def mixed_documents(docs: DataFrame, most: int = MOST) -> DataFrame:
     """The rows of the mix with the columns of ``docs``: each document as often as the mix takes it.
 
-    A row without ``doc_id`` can't be followed through the mix and is left out.
+    Documents meet only their source's plan, so their texts aren't shuffled.
     """
-    copies = mix_sources(docs, most).select(F.col("doc_id").alias("__id"), "copies").where("copies > 0").groupBy(
-        "__id").agg(F.max("copies").alias("__copies"))
-    return (docs.join(copies, F.col("doc_id") == F.col("__id"))
-            .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies")))).select(*[docs[c] for c in docs.columns]))
+    plan = _plan(_numbered(docs, "doc_id", "text", "source"), most)
+    rows = docs.select(F.struct("*").alias("row"), _number("doc_id", "text").alias("number"), F.col("source").alias("source"))
+    return rows.join(plan, F.col("source").eqNullSafe(F.col("of"))).select(
+        "row", F.explode(F.array_repeat(F.lit(0), _copies(most).cast("int")))).select("row.*")
 
 
 def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:

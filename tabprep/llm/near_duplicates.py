@@ -187,10 +187,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """One document of each group of near duplicates, with its columns unchanged.
 
-    Of rows that repeat the kept id all stay. Rows without an id stay.
+    Ids may be missing or repeated: a row is told apart by a hash of its id and text, of which the group's smallest
+    stays. Of rows that repeat both, one stays. Rows without words stay, once for each id.
     """
-    dropped = near_duplicates(docs, words, percent).where("not kept").select(F.col("doc_id").alias("__id")).distinct()
-    return docs.join(dropped, F.col("doc_id") == F.col("__id"), "left_anti")
+    name = F.xxhash64("doc_id", "text")
+    found = near_duplicates(docs.select(name.alias("doc_id"), "text"), words, percent)
+    found = materialize(found.groupBy("doc_id").agg(F.bool_and("kept").alias("kept"), F.count("*").alias("n")).where(
+        "not kept or n > 1").withColumnRenamed("doc_id", "name"), "not_kept_once")
+    rows = docs.select(F.struct("*").alias("row"), name.alias("name"))
+    repeated = rows.join(found.where("kept"), "name", "left_semi").groupBy("name").agg(F.first("row").alias("row"))
+    return rows.join(found, "name", "left_anti").select("row.*").unionByName(repeated.select("row.*"))
 
 
 def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -51,3 +52,12 @@ def test_empty_and_blank_tables(spark):
     assert [(r.size, r.target) for r in mix_sources(blank).collect()] == [(0, 0.0), (0, 0.0)]
     one = spark.createDataFrame([(1, "a b", "s", None), (1, "a b", "s", None)], SCHEMA)
     assert [(r.size, r.target, r.copies) for r in mix_sources(one).collect()] == [(2, 4.0, 1)] * 2
+
+
+def test_rows_without_an_id_and_clashing_columns(spark):
+    rows = [(None if i % 3 else i, f"text {i}", "ab"[i % 2], i) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, number long")
+    taken = Counter(r.number for r in mixed_documents(docs).collect())
+    by_source = [sum(2 * n for i, n in taken.items() if i % 2 == k) for k in (0, 1)]
+    assert abs(by_source[0] - 400) <= 2 and abs(by_source[1] - 800) <= 2
+    assert any(i % 3 for i in taken)

@@ -60,6 +60,9 @@ def test_groups_match_comparing_all_pairs(spark):
 
 def test_odd_rows(spark):
     text = " ".join(map(str, range(40)))
-    docs = spark.createDataFrame([(1, text), (1, text), (None, text), (None, "alone here"), (2, None), (3, text)], "doc_id long, text string")
-    assert sorted(str(r.doc_id) for r in keep_one_of_each(docs).collect()) == ["1", "1", "2", "None", "None"]
+    rows = [(1, text), (1, text), (None, text), (None, "alone here"), (None, "alone here"), (2, None), (2, None), (3, text), (3, "other words")]
+    docs = spark.createDataFrame([(*r, "n") for r in rows], "doc_id long, text string, name string")
+    kept = [(r.doc_id, r.text) for r in keep_one_of_each(docs).collect()]
+    assert [t for _, t in kept].count(text) == 1 and len(kept) == 4
+    assert {(None, "alone here"), (2, None), (3, "other words")} < set(kept)
     assert keep_one_of_each(docs.limit(0)).count() == 0
