@@ -181,7 +181,8 @@ def test_market_sales_match_pandas(spark, data_root, scale):
 
 def test_reports_are_reused_until_a_source_changes(spark, sf0001, tmp_path):
     for name in ("ecom_users", "ecom_orders", "order_items", "order_payments", "order_reviews"):
-        shutil.copy(os.path.join(sf0001, f"{name}.parquet"), tmp_path)
+        # Without the file's mode: the source may be read-only.
+        shutil.copyfile(os.path.join(sf0001, f"{name}.parquet"), tmp_path / f"{name}.parquet")
     later = spark.newSession()
     listed = {r.table_name: r.rows for r in job("marketplace_reports")(spark, str(tmp_path)).collect()}
     first = store_reports(later, str(tmp_path))
