@@ -18,7 +18,9 @@ join uses this under ``ORDERS`` different orders at once.
 
 Groups are not paired up. First each class meets the one that shares most of its prefix among
 the best connected; classes that are then still in different groups, yet pass the
-filters, meet each other. No filter loses a link.
+filters, meet each other. Where many share a shingle, as near copies of one text do, they
+meet by their differences from one of them instead, of which most have few in common. No
+filter loses a link.
 
 A null or blank text has an empty set and links with nothing. Rows that repeat an id are separate
 documents, each with its own text; rows without an id can link others, and take the smallest id of
@@ -43,6 +45,8 @@ from tabprep.sources.tables import read_table
 
 ORDERS = 3
 SAMPLED = 3
+#: So many classes with a common shingle are compared pair by pair; more of them by their differences.
+PAIRED = 32
 #: The first order compares shorter hashes, which take less room. Equal ones of unlike shingles only let more texts pass.
 _KEPT_BITS = ~np.uint64((1 << 16) - 1)
 
@@ -157,6 +161,39 @@ def verified(pairs: DataFrame, found: DataFrame, sets: DataFrame, percent: int)
         (100 + percent) * common >= percent * (F.size("a_tokens") + F.size("b_tokens"))).select("a", "b"), "links")
 
 
+def alike(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that connect all ``members`` (``main``, ``node``, ``n``, ``component``) of a ``main`` that link.
+
+    The smallest member is the measure of the others. Two sets differ in what only one of them has apart from it. So
+    two that link share many of these differences, or have so few that they also link with the member ``near`` it.
+    """
+    whole = 100 + percent
+    measure = members.groupBy("main").agg(F.min(F.struct("n", "node"))["node"].alias("measure"))
+    own, other = sets.select("node", "tokens"), sets.select(F.col("node").alias("measure"), F.col("tokens").alias("measured"))
+    apart = members.join(measure, "main").join(own, "node").join(other, "measure").select(
+        "main", "node", "component", "n", F.concat(F.array_except("tokens", "measured"), F.array_except("measured", "tokens")).alias("apart"))
+    # Two link if ``far`` of both is at most 2 * whole for each difference that they share.
+    apart = materialize(apart.withColumn("far", whole * F.size("apart") - (100 - percent) * F.col("n")).drop("n"), "differences")
+    near = apart.groupBy("main").agg(F.min(F.struct("far", "node", "component")).alias("near"))
+    inside = F.col("component") == F.col("near.component")
+    outer = apart.join(near, "main").where(~inside).groupBy("main").agg(F.min("far").alias("outer"))
+    apart = apart.join(near.join(outer, "main"), "main")
+    certain = apart.where(~inside & (F.col("far") + F.col("near.far") <= 0)).select(
+        F.least("node", "near.node").alias("a"), F.greatest("node", "near.node").alias("b"))
+
+    least = F.greatest(F.lit(1), F.ceil((F.col("far") + F.when(inside, F.col("outer")).otherwise(F.col("near.far"))) / (2 * whole)))
+    rows = apart.select("main", "node", "component", "far", least.alias("least"), F.explode("apart").alias("token"))
+    common = rows.groupBy("main", "token").agg(F.count(F.lit(1)).alias("classes")).where("classes > 1")
+    lists = rows.join(common, ["main", "token"]).groupBy("main", "node", "component", "far", "least").agg(
+        F.array_sort(F.collect_list(F.struct("classes", "token"))).alias("shared")).where(F.size("shared") >= F.col("least"))
+    first = F.slice("shared", F.lit(1), (F.size("shared") - F.col("least") + 1).cast("int"))
+    rows = materialize(lists.select("main", "node", "component", "far", F.size("shared").alias("size"), F.posexplode(first).alias("at", "s")).select(
+        "main", "node", "component", "far", (F.col("size") - F.col("at")).alias("left"), F.col("s.token").alias("token")), "shared_differences")
+    met = rows.alias("x").join(rows.alias("y"), (F.col("x.main") == F.col("y.main")) & (F.col("x.token") == F.col("y.token")) & (
+        F.col("x.component") < F.col("y.component")) & (2 * whole * F.least("x.left", "y.left") >= F.col("x.far") + F.col("y.far")))
+    return certain.unionByName(met.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")))
+
+
 def _links(found: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Verified pairs (a, b) of classes that connect every group."""
     rows = found.select("node", "n", "most", "core", F.posexplode("prefix_0").alias("at", "token")).withColumn(
@@ -174,13 +211,16 @@ def _links(found: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     placed = rows.join(group, F.col("node") == F.col("of"), "left").select(
         "token", "node", "n", "most", "core", F.coalesce("component", "node").alias("component"))
     # Where the classes that share a shingle lie in several groups, those outside the first look for partners.
-    split = placed.groupBy("token").agg(F.min("component").alias("main"), F.max("component").alias("last")).where(
-        "main < last").drop("last")
-    placed = materialize(placed.join(split, "token"), "open_tokens")
+    split = placed.groupBy("token").agg(F.min("component").alias("main"), F.max("component").alias("last"),
+                                          F.count(F.lit(1)).alias("classes")).where("main < last").drop("last")
+    every = materialize(placed.join(split, "token"), "open_tokens")
+    placed = every.where(F.col("classes") <= PAIRED)
     more = placed.where("component <> main").alias("x").join(placed.alias("y"), (F.col("x.token") == F.col("y.token")) & (
         F.col("x.component") != F.col("y.component")) & enough("x", "y", percent) & F.when(
             F.col("x.n") <= F.col("y.n"), F.col("x.core")).otherwise(F.col("y.core")))
-    more = more.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+    more = more.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
+    crowded = every.where(F.col("classes") > PAIRED).select("main", "node", "n", "component").distinct()
+    more = more.unionByName(alike(crowded, sets, percent)).distinct()
     return links.unionByName(verified(more, found, sets, percent))
 
 

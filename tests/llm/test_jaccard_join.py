@@ -1,5 +1,6 @@
 import random
 
+from tabprep.llm import jaccard_join
 from tabprep.llm.jaccard_join import similar_texts
 from tests.llm.test_near_duplicates import groups, shingles
 
@@ -44,3 +45,24 @@ def test_odd_rows(spark):
     got = sorted(((r.doc_id, r.n_shingles, r.component_id) for r in similar_texts(docs).collect()), key=str)
     assert got == sorted([(1, 36, 1), (1, 36, 1), (None, 36, 1), (None, 1, None), (2, 0, 2), (3, 36, 1)], key=str)
     assert similar_texts(docs.limit(0)).count() == 0
+
+
+def test_near_copies_that_link_with_few_are_not_all_compared(spark, monkeypatch):
+    """Texts made up for the test: copies of one text with three new words each, some of them in the same places."""
+    rng, compared = random.Random(5), []
+    base = [f"w{i}" for i in range(150)]
+
+    def edited(places, name):
+        return " ".join(f"{name}_{i}" if i in places else w for i, w in enumerate(base))
+
+    texts = [edited(rng.sample(range(5, 145), 3), i) for i in range(150)]
+    for i in range(60):
+        place = rng.randrange(10, 130)
+        texts.append(edited([place, place + rng.randrange(1, 9), rng.randrange(5, 145)], rng.choice([f"x{i}", "same"])))
+    rows = list(enumerate(texts))
+    verify = jaccard_join.verified
+    monkeypatch.setattr(jaccard_join, "verified", lambda pairs, *rest: compared.append(pairs.count()) or verify(pairs, *rest))
+    got = similar_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = exact_groups(rows, 5)[1]
+    assert {r.doc_id: r.component_id for r in got} == want and 20 < len(set(want.values())) < len(rows) - 20
+    assert sum(compared) < 10 * len(rows)
