@@ -33,7 +33,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabprep.llm.components import components
@@ -182,18 +182,29 @@ def alike(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         F.least("node", "near.node").alias("a"), F.greatest("node", "near.node").alias("b"))
 
     least = F.greatest(F.lit(1), F.ceil((F.col("far") + F.when(inside, F.col("outer")).otherwise(F.col("near.far"))) / (2 * whole)))
-    rows = apart.select("main", "node", "component", "far", least.alias("least"), F.explode("apart").alias("token"))
-    common = rows.groupBy("main", "token").agg(F.count(F.lit(1)).alias("classes")).where("classes > 1")
-    lists = rows.join(common, ["main", "token"]).groupBy("main", "node", "component", "far", "least").agg(
+    rows = apart.select("main", "node", "component", "far", least.alias("least"), F.explode("apart").alias("token")).withColumn(
+        "classes", F.count(F.lit(1)).over(Window.partitionBy("main", "token"))).where("classes > 1")
+    lists = rows.groupBy("main", "node", "component", "far", "least").agg(
         F.array_sort(F.collect_list(F.struct("classes", "token"))).alias("shared")).where(F.size("shared") >= F.col("least"))
     first = F.slice("shared", F.lit(1), (F.size("shared") - F.col("least") + 1).cast("int"))
     rows = materialize(lists.select("main", "node", "component", "far", F.size("shared").alias("size"), F.posexplode(first).alias("at", "s")).select(
         "main", "node", "component", "far", (F.col("size") - F.col("at")).alias("left"), F.col("s.token").alias("token")), "shared_differences")
-    met = rows.alias("x").join(rows.alias("y"), (F.col("x.main") == F.col("y.main")) & (F.col("x.token") == F.col("y.token")) & (
-        F.col("x.component") < F.col("y.component")) & (2 * whole * F.least("x.left", "y.left") >= F.col("x.far") + F.col("y.far")))
+    # Of two, the one less ``far`` meets the other by the first of its differences alone.
+    closer = rows.where(whole * F.col("left") >= F.col("far"))
+    met = rows.alias("x").join(closer.alias("y"), (F.col("x.main") == F.col("y.main")) & (F.col("x.token") == F.col("y.token")) & (
+        F.col("x.component") != F.col("y.component")) & (F.struct("x.far", "x.node") > F.struct("y.far", "y.node")) & (2 * whole * F.least("x.left", "y.left") >= F.col("x.far") + F.col("y.far")))
     return certain.unionByName(met.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")))
 
 
+def crowds(members: DataFrame) -> DataFrame:
+    """The ``members`` (``main``, ``node``, ``n``, ``component``), with one ``main`` where several have mostly the same classes."""
+    first = members.groupBy("node").agg(F.min("main").alias("first"))
+    shares = members.join(first, "node").groupBy("main", "first").agg(F.count(F.lit(1)).alias("classes"))
+    into = shares.groupBy("main").agg(F.max(F.struct("classes", "first")).alias("most"), F.sum("classes").alias("size")).select(
+        "main", F.when(F.col("most.classes") * 2 > F.col("size"), F.col("most.first")).otherwise(F.col("main")).alias("crowd"))
+    return members.join(into, "main").select(F.col("crowd").alias("main"), "node", "n", "component").distinct()
+
+
 def _links(found: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Verified pairs (a, b) of classes that connect every group."""
     rows = found.select("node", "n", "most", "core", F.posexplode("prefix_0").alias("at", "token")).withColumn(
@@ -220,7 +231,7 @@ def _links(found: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             F.col("x.n") <= F.col("y.n"), F.col("x.core")).otherwise(F.col("y.core")))
     more = more.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
     crowded = every.where(F.col("classes") > PAIRED).select("main", "node", "n", "component").distinct()
-    more = more.unionByName(alike(crowded, sets, percent)).distinct()
+    more = more.unionByName(alike(crowds(crowded), sets, percent)).distinct()
     return links.unionByName(verified(more, found, sets, percent))
 
 

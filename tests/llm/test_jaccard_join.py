@@ -66,3 +66,18 @@ def test_near_copies_that_link_with_few_are_not_all_compared(spark, monkeypatch)
     want = exact_groups(rows, 5)[1]
     assert {r.doc_id: r.component_id for r in got} == want and 20 < len(set(want.values())) < len(rows) - 20
     assert sum(compared) < 10 * len(rows)
+
+
+def test_near_copies_that_share_many_shingles_are_compared_once(spark, monkeypatch):
+    """Texts made up for the test: copies of one text with three new words each."""
+    rng, seen = random.Random(6), []
+    base = [f"w{i}" for i in range(150)]
+    rows = []
+    for i in range(200):
+        places = rng.sample(range(5, 145), 3)
+        rows.append((i, " ".join(f"{i}_{j}" if j in places else w for j, w in enumerate(base))))
+    alike = jaccard_join.alike
+    monkeypatch.setattr(jaccard_join, "alike", lambda members, *rest: seen.extend(members.collect()) or alike(members, *rest))
+    got = similar_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == exact_groups(rows, 5)[1]
+    assert 100 < len(seen) == len({r.node for r in seen})
